@@ -1,0 +1,23 @@
+"""Approximate aggregates with bounded error and bounded memory.
+
+Both are mergeable sketches evaluated as partial aggregates before the
+shuffle: HyperLogLog++ for distinct counts and Greenwald-Khanna summaries
+for quantiles.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def approx_distinct(col: str | Column, rsd: float = 0.005) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values (relative std. dev. ``rsd``)."""
+    return F.approx_count_distinct(col, rsd=rsd)
+
+
+def approx_quantiles(col: str | Column, probs: Sequence[float], accuracy: int = 10_000) -> Column:
+    """Aggregate: array of values at ranks ``probs`` with rank error at most 1/``accuracy``."""
+    return F.percentile_approx(col, list(probs), accuracy)

@@ -1,0 +1,103 @@
+"""Versioned tables with a commit log, for restartable writes.
+
+A table lives in a folder ``root``:
+
+* ``root/data/<tag>-<nonce>/``  one Parquet folder per write attempt
+* ``root/_commits/``            JSON commit records, one per committed write
+
+A write first writes its data folder, then appends one commit record.  Readers
+see only committed data folders, so a job stopped mid-write leaves nothing
+visible, and rerunning it gives the same table as one uninterrupted run.  Each
+write carries a caller-chosen ``tag`` (a batch id, a merge key); a tag that is
+already committed is not written again, which makes replays idempotent.
+
+Two kinds of commits exist: ``snapshot`` replaces the table, ``append`` adds
+rows after the latest snapshot.  The commit log is metadata (one short row per
+write) and is the only thing collected to the driver.  A single writer per
+table is assumed.  Uncommitted attempt folders from stopped runs are left in
+place; they are never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.StringType()),
+    ]
+)
+
+
+class VersionedTable:
+    """A Parquet table whose versions become visible only when committed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> list:
+        """Committed writes in commit order (first commit of each tag wins)."""
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commit_dir).collect()
+        except AnalysisException:
+            return []
+        seen, out = set(), []
+        for r in sorted(rows, key=lambda r: (r.seq, r.committed_at)):
+            if r.tag not in seen:
+                seen.add(r.tag)
+                out.append(r)
+        return out
+
+    def has(self, tag: str) -> bool:
+        return any(c.tag == tag for c in self.commits())
+
+    def _write(self, df: DataFrame, tag: str, kind: str) -> str:
+        commits = self.commits()
+        for c in commits:
+            if c.tag == tag:
+                return c.path
+        path = f"{self.root}/data/{tag}-{uuid.uuid4().hex[:10]}"
+        df.write.mode("errorifexists").parquet(path)
+        seq = (max(c.seq for c in commits) + 1) if commits else 0
+        stamp = datetime.now(timezone.utc).isoformat()
+        record = self.spark.createDataFrame([(seq, tag, kind, path, stamp)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self.commit_dir)
+        return path
+
+    def replace(self, df: DataFrame, tag: str) -> str:
+        """Commit ``df`` as the whole table (a new version)."""
+        return self._write(df, tag, "snapshot")
+
+    def append(self, df: DataFrame, tag: str) -> str:
+        """Commit ``df`` as rows added to the current version."""
+        return self._write(df, tag, "append")
+
+    def live_paths(self) -> list[str]:
+        commits = self.commits()
+        snaps = [c for c in commits if c.kind == "snapshot"]
+        start = snaps[-1].seq if snaps else -1
+        return [c.path for c in commits if c.seq >= start and (c.kind == "append" or c.seq == start)]
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """The committed table: latest snapshot plus the appends after it."""
+        paths = self.live_paths()
+        if not paths:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
