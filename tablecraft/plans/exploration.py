@@ -408,3 +408,45 @@ QUEUE_PIVOT_SQL = (
     + ", ".join(f"{_pivot_cell(d)} AS {d}" for d in WEEKDAYS)
     + f" FROM {DISTINCT_VISITS_SQL} GROUP BY 1 ORDER BY 1"
 )
+
+
+def queue_time_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per hour label: exact count of queue values and approximate median and 90th percentile.
+
+    Values are queue times other than 0 and NULL, each record once.  The
+    quantiles come from mergeable Greenwald-Khanna summaries built map-side
+    (rank error at most 1/``accuracy`` of the count).
+    """
+    from tablecraft.operators.sketches import approx_quantiles
+
+    q = F.col("time_in_queue")
+    rows = _queue_rows(visits).filter(q.isNotNull() & (q != 0))
+    stats = rows.groupBy(hour_label("time_of_record").alias("hour_of_time_record")).agg(
+        F.count(F.lit(1)).alias("n_values"), approx_quantiles(q, [0.5, 0.9], accuracy).alias("_q")
+    )
+    return stats.select(
+        "hour_of_time_record",
+        "n_values",
+        F.col("_q")[0].cast("int").alias("median_queue"),
+        F.col("_q")[1].cast("int").alias("p90_queue"),
+    ).orderBy("hour_of_time_record")
+
+
+def text_lengths(df: DataFrame, id_col: str, col: str) -> DataFrame:
+    """Lengths of a text column three ways: characters, characters without
+    trailing spaces, and UTF-8 bytes (trailing spaces included)."""
+    return df.select(
+        id_col,
+        col,
+        F.length(col).alias("char_length"),
+        F.length(F.rtrim(col)).alias("trimmed_length"),
+        F.octet_length(col).alias("byte_length"),
+    )
+
+
+ADDRESS_LENGTHS_SQL = """
+SELECT UniqueID, PropertyAddress, CAST(length(PropertyAddress) AS INTEGER) AS char_length,
+       CAST(length(rtrim(PropertyAddress, ' ')) AS INTEGER) AS trimmed_length,
+       CAST(strlen(PropertyAddress) AS INTEGER) AS byte_length
+FROM housing
+"""

@@ -355,3 +355,99 @@ def record_link_check(spark, root):
 def table_inventory(spark, root):
     names = SALES_TABLES + SURVEY_TABLES
     return inventory.table_inventory({n: _t(spark, root, n) for n in names})
+
+
+# --- streaming ----------------------------------------------------------------
+
+def _visit_source(root: str):
+    from tablecraft.streaming.visits import StreamSource
+
+    return StreamSource(root, pattern="visits.parquet")
+
+
+def visits_stream_ingest(spark, root):
+    """Stream the visit log into a clean visits table (plus quarantine) and return the clean table."""
+    from tablecraft.streaming.visits import read_files, start_ingest
+
+    out = new_run_folder(spark, "visits_stream_ingest")
+    for q in start_ingest(spark, _visit_source(root), out):
+        q.awaitTermination()
+    return read_files(spark, f"{out}/visits")
+
+
+def queue_by_hour_stream(spark, root):
+    """Stream the visit log into the running hourly queue report and return its latest snapshot."""
+    from tablecraft.streaming.visits import start_queue_by_hour
+
+    out = new_run_folder(spark, "queue_by_hour_stream")
+    start_queue_by_hour(spark, _visit_source(root), out).awaitTermination()
+    return VersionedTable(spark, f"{out}/queue_by_hour").read()
+
+
+def daily_visits_stream(spark, root):
+    """Stream the visit log into the running per-day counts and return the latest snapshot."""
+    from tablecraft.streaming.visits import start_daily_visits
+
+    out = new_run_folder(spark, "daily_visits_stream")
+    start_daily_visits(spark, _visit_source(root), out).awaitTermination()
+    return VersionedTable(spark, f"{out}/daily_visits").read()
+
+
+def audit_mismatch_stream(spark, root):
+    """Stream first visits against the static audit tables and return the mismatches appended."""
+    from tablecraft.streaming.visits import start_audit_mismatches
+
+    out = new_run_folder(spark, "audit_mismatch_stream")
+    start_audit_mismatches(
+        spark, _visit_source(root), _auditor(spark, root), _t(spark, root, "water_quality"),
+        _t(spark, root, "employee"), out,
+    ).awaitTermination()
+    return spark.read.parquet(f"{out}/mismatches")
+
+
+# --- estimates and models -------------------------------------------------------
+
+def queue_time_quantiles(spark, root):
+    return exploration.queue_time_quantiles(_t(spark, root, "visits"))
+
+
+def mismatch_risk_model(spark, root):
+    """Rank unaudited first visits by the learned probability of a score mismatch."""
+    from tablecraft.plans.risk import mismatch_risk
+
+    return mismatch_risk(
+        _auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"),
+        _t(spark, root, "employee"), _t(spark, root, "water_source"), _t(spark, root, "location"),
+    )
+
+
+# --- single operators on the tables -------------------------------------------
+
+def scan_table(spark, root):
+    """All rows and columns of the sales table."""
+    return _t(spark, root, "housing")
+
+
+def address_lengths(spark, root):
+    """Property address lengths: characters, without trailing spaces, and bytes."""
+    return exploration.text_lengths(_t(spark, root, "housing"), "UniqueID", "PropertyAddress")
+
+
+def improvement_candidates(spark, root):
+    """First visits whose source needs work, each with its improvement action."""
+    return planning.improvement_candidates(
+        _t(spark, root, "water_source"), _t(spark, root, "well_pollution"), _t(spark, root, "visits"),
+        _t(spark, root, "location"),
+    )
+
+
+def auditor_report_load(spark, root):
+    """Load the auditor report with its declared schema into a new table version and read it back."""
+    table = VersionedTable(spark, new_run_folder(spark, "auditor_report"))
+    table.replace(_auditor(spark, root), tag="load")
+    return table.read(AUDITOR_REPORT_SCHEMA)
+
+
+SCAN_TABLE_SQL = "SELECT * FROM housing"
+
+AUDITOR_REPORT_LOAD_SQL = "SELECT * FROM auditor_report"

@@ -281,3 +281,6 @@ SELECT CAST((SELECT coalesce(max(Project_id), 0) FROM project_progress) + row_nu
        source_id, Address, Town, Province, Source_type, Improvement, 'Backlog', CAST(NULL AS DATE), CAST(NULL AS VARCHAR)
 FROM ok
 """
+
+
+IMPROVEMENT_CANDIDATES_SQL = _backlog_candidates_sql()
