@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row per ``key`` for tables whose rows sharing a key are exact copies.
-
-    Apply row filters before calling this: filters on non-key columns are not
-    pushed below the deduplication by the optimizer.
+def distinct_records(df: DataFrame, key: str | Sequence[str], exact_copies: bool = True) -> DataFrame:
+    """One row per ``key``.
+
+    With ``exact_copies`` (rows sharing a key are identical, as the visit log
+    promises) this is a plain ``distinct()``: a hash aggregation on the row,
+    combined map-side.  Otherwise an arbitrary row per key is kept with
+    ``dropDuplicates``, which plans as a sort-based aggregation when the row
+    has text columns.  Apply row filters before calling this: filters on
+    non-key columns are not pushed below a keyed deduplication.
     """
+    if exact_copies:
+        return df.distinct()
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)
 

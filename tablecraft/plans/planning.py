@@ -71,18 +71,22 @@ def first_visit_combined(
 
     Visits join location and water_source (inner); the latest test result
     joins by source (left, NULL when untested).  With ``well_pollution`` None
-    the ``results`` column is left out.
+    only the columns the access shares need are kept (record_id, province,
+    town, type, people), so the visit scan reads no more than that.
     """
-    fv = first_visits(visits.select("record_id", "location_id", "source_id", "visit_count", "time_in_queue"))
+    visit_cols = ["record_id", "location_id", "source_id", "visit_count"]
+    if well_pollution is not None:
+        visit_cols.append("time_in_queue")
+    fv = first_visits(visits.select(*visit_cols))
     loc = location.select("location_id", "province_name", "town_name", "location_type")
     src = water_source.select("source_id", "type_of_water_source", "number_of_people_served")
     rows = fv.join(loc, "location_id", "inner").join(src, "source_id", "inner")
+    if well_pollution is None:
+        return rows.select("record_id", "province_name", "town_name", "type_of_water_source", "number_of_people_served")
     cols = [
         "record_id", "province_name", "town_name", "type_of_water_source", "location_type",
         "number_of_people_served", "time_in_queue",
     ]
-    if well_pollution is None:
-        return rows.select(*cols)
     latest = well_latest_test(well_pollution).select("source_id", "results")
     return rows.join(latest, "source_id", "left").select(*cols, "results")
 

@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from tablecraft.operators.ranking import number_rows
 from tablecraft.plans.audit import first_visits
 
-CATEGORICAL = ("employee_key", "type_of_water_source", "location_type", "province_name")
+CATEGORICAL = ("employee_key", "score_key", "type_of_water_source", "location_type", "province_name")
 NUMERIC = ("surveyor_score", "queue_minutes", "people_served")
 
+# L2 penalty of the logistic regression (many employees have few audited visits).
+REG_PARAM = 0.1
+
 
 def visit_features(
     visits: DataFrame, water_quality: DataFrame, water_source: DataFrame, location: DataFrame
@@ -45,7 +48,8 @@ def visit_features(
         "location_id",
         "assigned_employee_id",
         F.col("assigned_employee_id").cast("string").alias("employee_key"),
-        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL[1:]],
+        F.col("surveyor_score").cast("string").alias("score_key"),
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL[2:]],
         F.col("surveyor_score").cast("double").alias("surveyor_score"),
         F.coalesce(F.col("time_in_queue"), F.lit(0)).cast("double").alias("queue_minutes"),
         F.coalesce(F.col("number_of_people_served"), F.lit(0)).cast("double").alias("people_served"),
@@ -65,7 +69,7 @@ def audit_labels(auditor_report: DataFrame, features: DataFrame) -> DataFrame:
     return paired.groupBy(*features.columns).agg(label)
 
 
-def risk_pipeline(reg_param: float = 0.05) -> Pipeline:
+def risk_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
@@ -74,11 +78,11 @@ def risk_pipeline(reg_param: float = 0.05) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit_risk_model(labelled: DataFrame, reg_param: float = 0.05) -> PipelineModel:
+def fit_risk_model(labelled: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
     return risk_pipeline(reg_param).fit(labelled)
 
 
-def held_out_auc(labelled: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> float:
+def held_out_auc(labelled: DataFrame, test_fraction: float = 0.3, seed: int = 7, reg_param: float = REG_PARAM) -> float:
     """Area under the ROC curve on a held-out split of the audited visits.
 
     The split is by a hash of the record id, so it is stable across runs.
@@ -86,7 +90,7 @@ def held_out_auc(labelled: DataFrame, test_fraction: float = 0.3, seed: int = 7)
     bucket = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1000))
     test = labelled.filter(bucket < int(test_fraction * 1000))
     train = labelled.filter(bucket >= int(test_fraction * 1000))
-    model = fit_risk_model(train)
+    model = fit_risk_model(train, reg_param)
     scored = model.transform(test)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
