@@ -3,6 +3,7 @@ files arrive neither loses nor repeats rows."""
 
 import os
 import uuid
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -23,15 +24,16 @@ from tablecraft.streaming.visits import (
 
 def _same(a, b):
     assert a.columns == b.columns
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
 
 
 def _split_visits(spark, folder, scratch):
-    """Write the visit log as four files in arrival (record) order, returning the
-    folder holding the first two and the two later ones."""
+    """Write the visit log as four files, to arrive one after another.
+
+    Every row goes to exactly one file; repeated rows may land in different
+    files, so later files repeat record ids already seen."""
     visits = load(spark, folder, "visits")
-    parts = visits.withColumn("_b", F.ntile(4).over(__import__("pyspark.sql", fromlist=["Window"]).Window
-                                                   .orderBy("record_id")))
+    parts = visits.withColumn("_b", F.pmod(F.monotonically_increasing_id(), F.lit(4)) + 1)
     base = os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}")
     for b in range(1, 5):
         parts.filter(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(base, f"stage{b}"))
