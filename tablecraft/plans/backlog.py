@@ -35,10 +35,12 @@ def load_backlog(
     if log.has(tag):
         return [c.path for c in log.commits() if c.tag == tag][0], None
     existing = log.read(PROJECT_PROGRESS_SCHEMA)
-    candidates = improvement_candidates(water_source, well_pollution, visits, location)
-    accepted, quarantined = backlog_rows(candidates, existing, water_source)
-    # Materialize the new rows once (ids depend on the current log) before committing.
-    quarantine = VersionedTable(spark, quarantine_root)
-    q_path = quarantine.append(quarantined, tag=tag)
-    path = log.append(accepted, tag=tag)
+    candidates = improvement_candidates(water_source, well_pollution, visits, location).persist()
+    try:
+        accepted, quarantined = backlog_rows(candidates, existing, water_source)
+        quarantine = VersionedTable(spark, quarantine_root)
+        q_path = quarantine.append(quarantined, tag=tag)
+        path = log.append(accepted, tag=tag)
+    finally:
+        candidates.unpersist()
     return path, q_path

@@ -24,7 +24,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -44,23 +44,31 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list | None = None
 
     @property
     def commit_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def commits(self) -> list:
-        """Committed writes in commit order (first commit of each tag wins)."""
+    def commits(self, refresh: bool = False) -> list:
+        """Committed writes in commit order (first commit of each tag wins).
+
+        The log is read once per object and kept up to date with this
+        object's own commits (one writer per table); ``refresh`` rereads it.
+        """
+        if self._known is not None and not refresh:
+            return list(self._known)
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commit_dir).collect()
         except AnalysisException:
-            return []
+            rows = []
         seen, out = set(), []
         for r in sorted(rows, key=lambda r: (r.seq, r.committed_at)):
             if r.tag not in seen:
                 seen.add(r.tag)
                 out.append(r)
-        return out
+        self._known = out
+        return list(out)
 
     def has(self, tag: str) -> bool:
         return any(c.tag == tag for c in self.commits())
@@ -76,6 +84,7 @@ class VersionedTable:
         stamp = datetime.now(timezone.utc).isoformat()
         record = self.spark.createDataFrame([(seq, tag, kind, path, stamp)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commit_dir)
+        self._known = commits + [Row(seq=seq, tag=tag, kind=kind, path=path, committed_at=stamp)]
         return path
 
     def replace(self, df: DataFrame, tag: str) -> str:
