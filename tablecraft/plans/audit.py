@@ -17,9 +17,24 @@ from tablecraft.plans.sqltext import FIRST_VISITS_SQL
 MISMATCH_VIEW = "incorrect_records"
 
 
-def first_visits(visits: DataFrame) -> DataFrame:
-    """Visits with ``visit_count`` 1, each record once (filter applied before the dedupe)."""
-    return distinct_records(visits.filter(F.col("visit_count") == 1), "record_id")
+def first_visits(visits: DataFrame, cluster_by: str | None = "location_id") -> DataFrame:
+    """Visits with ``visit_count`` 1, each record once (filter applied before the dedupe).
+
+    With ``cluster_by`` the rows are hash-partitioned on that column before
+    the dedupe; the dedupe accepts that partitioning, so a following join on
+    the same column needs no further shuffle.  First visits are about one per
+    location, so partitioning them by location is even.
+    """
+    rows = visits.filter(F.col("visit_count") == 1)
+    if cluster_by is not None and not rows.isStreaming:
+        rows = rows.repartition(cluster_by)
+    return distinct_records(rows, "record_id")
+
+
+def distinct_audits(auditor_report: DataFrame) -> DataFrame:
+    """Auditor rows with exact repeats removed, partitioned by location for the pairing join."""
+    rows = auditor_report if auditor_report.isStreaming else auditor_report.repartition("location_id")
+    return rows.distinct()
 
 
 def score_pairs(auditor_report: DataFrame, visits: DataFrame, water_quality: DataFrame) -> DataFrame:
@@ -28,7 +43,7 @@ def score_pairs(auditor_report: DataFrame, visits: DataFrame, water_quality: Dat
     Columns: location_id, auditor_source, auditor_score, statements, record_id,
     assigned_employee_id, surveyor_score.  Scores may be NULL.
     """
-    audits = auditor_report.distinct().select(
+    audits = distinct_audits(auditor_report).select(
         "location_id",
         F.col("type_of_water_source").alias("auditor_source"),
         F.col("true_water_source_score").alias("auditor_score"),

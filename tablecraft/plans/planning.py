@@ -192,7 +192,9 @@ def improvement_candidates(
     src = water_source.select("source_id", "type_of_water_source")
     loc = location.select("location_id", "address", "town_name", "province_name")
     latest = well_latest_test(well_pollution).select("source_id", "results")
-    rows = fv.join(src, "source_id", "inner").join(loc, "location_id", "inner").join(latest, "source_id", "left")
+    # location first (first visits are already partitioned by location), then
+    # both source-keyed joins share one partitioning by source_id
+    rows = fv.join(loc, "location_id", "inner").join(src, "source_id", "inner").join(latest, "source_id", "left")
     t, q, r = F.col("type_of_water_source"), F.col("time_in_queue"), F.col("results")
     keep = (r != "Clean") | t.isin("river", "tap_in_home_broken") | ((t == "shared_tap") & (q >= TAPS_PER_QUEUE_MINUTES))
     return rows.filter(F.coalesce(keep, F.lit(False))).select(

@@ -38,9 +38,9 @@ def visit_features(
     src = water_source.select("source_id", "type_of_water_source", "number_of_people_served")
     loc = location.select("location_id", "location_type", "province_name")
     rows = (
-        fv.join(scores, "record_id", "inner")
+        fv.join(loc, "location_id", "left")
+        .join(scores, "record_id", "inner")
         .join(src, "source_id", "left")
-        .join(loc, "location_id", "left")
         .filter(F.col("surveyor_score").isNotNull())
     )
     return rows.select(
