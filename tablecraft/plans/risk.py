@@ -70,12 +70,14 @@ def audit_labels(auditor_report: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def risk_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_risk_model(labelled: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
@@ -110,8 +112,11 @@ def mismatch_risk(
     mismatch_risk.
     """
     features = visit_features(visits, water_quality, water_source, location)
-    labelled = audit_labels(auditor_report, features)
+    # the audited visits are a few percent of first visits; keep them for the
+    # indexing pass and every optimizer iteration
+    labelled = audit_labels(auditor_report, features).persist()
     model = fit_risk_model(labelled)
+    labelled.unpersist()
     audited = auditor_report.select("location_id").distinct()
     unaudited = features.join(audited, "location_id", "left_anti")
     scored = model.transform(unaudited).withColumn(
