@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.numeric import rounded_mean, share_pct
+from tablecraft.functions.numeric import ratio_rounded, rounded_mean, share_pct
 from tablecraft.functions.text import email_from_name
 from tablecraft.functions.timefmt import hour_label, weekday_name, whole_days_between
 from tablecraft.operators.dedupe import distinct_records
@@ -450,3 +450,41 @@ SELECT UniqueID, PropertyAddress, CAST(length(PropertyAddress) AS INTEGER) AS ch
        CAST(strlen(PropertyAddress) AS INTEGER) AS byte_length
 FROM housing
 """
+
+
+def queue_by_source_type(visits: DataFrame, water_source: DataFrame) -> DataFrame:
+    """Rounded mean queue time per source type over all visits with a queue.
+
+    Visits are first reduced to one row per source (sum and count of queue
+    times other than 0 and NULL), combined map-side, so the source visited
+    over and over is a single row before it meets the source table.
+    """
+    q = F.col("time_in_queue")
+    kept = F.when(q != 0, q.cast("bigint"))
+    per_source = (
+        distinct_records(visits.select("record_id", "source_id", "time_in_queue"), "record_id")
+        .filter(F.col("source_id").isNotNull())
+        .groupBy("source_id")
+        .agg(F.sum(kept).alias("_sum"), F.count(kept).alias("_n"))
+    )
+    types = water_source.select("source_id", "type_of_water_source")
+    return (
+        per_source.join(types, "source_id", "inner")
+        .groupBy("type_of_water_source")
+        .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("visits_with_queue"))
+        .select(
+            "type_of_water_source",
+            ratio_rounded(F.col("_sum"), F.col("visits_with_queue")).alias("avg_time_in_queue"),
+            "visits_with_queue",
+        )
+    )
+
+
+QUEUE_BY_SOURCE_TYPE_SQL = f"""
+SELECT s.type_of_water_source,
+       {round_ratio_sql("sum(v.time_in_queue) FILTER (WHERE v.time_in_queue <> 0)",
+                        "count(v.time_in_queue) FILTER (WHERE v.time_in_queue <> 0)")} AS avg_time_in_queue,
+       CAST(count(v.time_in_queue) FILTER (WHERE v.time_in_queue <> 0) AS BIGINT) AS visits_with_queue
+FROM {DISTINCT_VISITS_SQL} v JOIN water_source s ON v.source_id = s.source_id
+GROUP BY s.type_of_water_source
+"""

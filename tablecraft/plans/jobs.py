@@ -451,3 +451,11 @@ def auditor_report_load(spark, root):
 SCAN_TABLE_SQL = "SELECT * FROM housing"
 
 AUDITOR_REPORT_LOAD_SQL = "SELECT * FROM auditor_report"
+
+
+def queue_by_source_type(spark, root):
+    return exploration.queue_by_source_type(_t(spark, root, "visits"), _t(spark, root, "water_source"))
+
+
+def project_status_by_town(spark, root):
+    return planning.project_status_by_town(_t(spark, root, "project_progress"))

@@ -290,3 +290,14 @@ FROM ok
 
 
 IMPROVEMENT_CANDIDATES_SQL = _backlog_candidates_sql()
+
+
+def project_status_by_town(project_progress: DataFrame) -> DataFrame:
+    """Projects in the log per town, province and status, to follow the backlog."""
+    return project_progress.groupBy("Province", "Town", "Source_status").agg(F.count(F.lit(1)).alias("projects"))
+
+
+PROJECT_STATUS_BY_TOWN_SQL = """
+SELECT Province, Town, Source_status, CAST(count(*) AS BIGINT) AS projects
+FROM project_progress GROUP BY Province, Town, Source_status
+"""
