@@ -20,6 +20,7 @@ from tablecraft.operators.dedupe import keep_lowest
 from tablecraft.operators.ranking import neighbours, rank_aggregated
 from tablecraft.operators.rewrite import fill_from_group, fill_missing
 from tablecraft.operators.sketches import approx_distinct
+from tablecraft.operators.skew import salted_join
 
 # Columns that identify one sale; rows equal on all of them are the same sale.
 SALE_KEY = ("ParcelID", "LandUse", "PropertyAddress", "SaleDate", "SalePrice", "LegalReference")
@@ -55,14 +56,19 @@ def address_fill_preview(housing: DataFrame) -> DataFrame:
     Only address-less sales are paired, so the output grows with (missing
     rows x parcel size), never with the square of a parcel.
     """
-    a = housing.filter(F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()).select(
+    missing = housing.filter(F.col("PropertyAddress").isNull() & F.col("ParcelID").isNotNull()).select(
         "UniqueID", "PropertyAddress", "ParcelID"
-    ).alias("a")
-    b = housing.filter(F.col("ParcelID").isNotNull()).select(
+    )
+    donors = housing.filter(F.col("ParcelID").isNotNull()).select(
         F.col("ParcelID").alias("_parcel"), F.col("UniqueID").alias("donor_id"),
         F.col("PropertyAddress").alias("proposed_address"),
-    ).alias("b")
-    pairs = a.join(b, (F.col("a.ParcelID") == F.col("b._parcel")) & (F.col("a.UniqueID") != F.col("b.donor_id")))
+    )
+    # all sales of a parcel meet its few address-less sales; a parcel with a
+    # large share of the sales is spread over many tasks by salting
+    pairs = salted_join(
+        donors, missing, [("_parcel", "ParcelID")], "inner",
+        extra=lambda b, s: F.col("_b.donor_id") != F.col("_s.UniqueID"),
+    )
     return pairs.select("UniqueID", "PropertyAddress", "proposed_address", "ParcelID", "donor_id")
 
 

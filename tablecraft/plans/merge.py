@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.operators.skew import salted_join
 from tablecraft.plans.housing import SALE_KEY, clean_sales
 from tablecraft.sources.store import VersionedTable
 
@@ -28,7 +29,9 @@ from tablecraft.sources.store import VersionedTable
 def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
     """The clean table after adding raw ``batch`` to raw ``history`` (already in ``clean``)."""
     parcels = batch.select("ParcelID").filter(F.col("ParcelID").isNotNull()).distinct()
-    touched = history.join(parcels, "ParcelID", "left_semi").unionByName(batch.filter(F.col("ParcelID").isNotNull()))
+    touched_history = salted_join(history, parcels.withColumnRenamed("ParcelID", "_parcel"),
+                                  [("ParcelID", "_parcel")], "left_semi")
+    touched = touched_history.unionByName(batch.filter(F.col("ParcelID").isNotNull()))
     recleaned = clean_sales(touched)
 
     loose = batch.filter(F.col("ParcelID").isNull())

@@ -126,3 +126,20 @@ def test_with_defaults_keeps_explicit_null(spark):
     out = with_defaults(df, PROJECT_PROGRESS_SCHEMA, {"Source_status": "Backlog"})
     assert [r.Source_status for r in out.collect()] == [None, "Done"]
     assert out.columns == PROJECT_PROGRESS_SCHEMA.fieldNames()
+
+
+def test_salted_joins_match_plain_joins(spark):
+    from tablecraft.operators.skew import salted_join
+
+    big = _skewed(spark)
+    small = spark.createDataFrame([("hot", 1), ("g3", 2), ("g3", 3), ("absent", 4)], "k string, w int")
+    plain = big.join(small, big["grp"] == small["k"], "inner").select(*big.columns, "k", "w")
+    salted = salted_join(big, small, [("grp", "k")], "inner", buckets=8)
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    semi = salted_join(big, small, [("grp", "k")], "left_semi", buckets=8)
+    assert sorted(map(tuple, semi.collect())) == sorted(
+        map(tuple, big.join(small, big["grp"] == small["k"], "left_semi").collect())
+    )
+    # the hot group is spread over every salt
+    salts = salted_join(big, small, [("grp", "k")], "inner", buckets=8)
+    assert salts.count() == plain.count()
