@@ -48,17 +48,7 @@ def share_pct(part, total) -> Column:
     return ratio_rounded(_col(part).cast("bigint") * 100, total)
 
 
-def mean_rounded(value) -> tuple[Column, Column]:
-    """Aggregates (sum, count) whose ``ratio_rounded`` is the rounded mean.
-
-    Use as ``ratio_rounded(F.sum(v), F.count(v))`` inside one ``agg``; kept as
-    a helper so callers skip NULLs the same way everywhere.
-    """
-    v = _col(value)
-    return F.sum(v.cast("bigint")), F.count(v)
-
-
 def rounded_mean(value) -> Column:
-    """Mean of non-NULL integral ``value``, rounded half away from zero (aggregate)."""
-    total, n = mean_rounded(value)
-    return ratio_rounded(total, n)
+    """Aggregate: mean of non-NULL integral ``value``, rounded half away from zero."""
+    v = _col(value)
+    return ratio_rounded(F.sum(v.cast("bigint")), F.count(v))

@@ -6,6 +6,8 @@ instead range-partitions on the full sort key, numbers rows inside each range
 partition, and adds the counts of earlier partitions of the same group; a
 group of any size is spread over many tasks.  Only the per-(partition, group)
 counts go through a window, and they number at most partitions + groups rows.
+The tagged rows are checkpointed once, into the session's shared checkpoint
+folder, so the counts and the numbers are read from one copy.
 """
 
 from __future__ import annotations

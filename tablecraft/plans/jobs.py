@@ -86,8 +86,12 @@ def sales_summary_table(spark, root):
 
 def housing_clean(spark, root):
     """Write the clean sales table as a new version (never over the raw table) and read it back."""
-    table = VersionedTable(spark, new_run_folder(spark, "housing_clean"))
-    table.replace(housing.clean_sales(_t(spark, root, "housing")), tag="clean")
+    from tablecraft.sources.tables import table_path
+
+    raw_path = table_path(root, "housing")
+    table = housing.publish_clean_sales(
+        load(spark, root, "housing"), raw_path, new_run_folder(spark, "housing_clean")
+    )
     return table.read()
 
 

@@ -151,3 +151,27 @@ def test_housing_clean_job_writes_new_version(spark, sf001):
     df = jobs.housing_clean(spark, sf001)
     assert df.count() == housing.clean_sales(load(spark, sf001, "housing")).count()
     assert "SaleDate" not in df.columns and "PropertyAddress" not in df.columns
+
+
+def test_clean_table_publish_is_restartable(spark, sf001, scratch):
+    from tablecraft.sources.tables import table_path
+
+    raw = load(spark, sf001, "housing")
+    root = os.path.join(scratch, "clean-sales")
+    table = housing.publish_clean_sales(raw, table_path(sf001, "housing"), root)
+    # a stopped attempt leaves an uncommitted folder; the rerun ignores it
+    spark.range(5).write.parquet(os.path.join(root, "data", "clean-stopped"))
+    again = housing.publish_clean_sales(raw, table_path(sf001, "housing"), root)
+    assert len(VersionedTable(spark, root).commits()) == 1
+    _same(again.read(), housing.clean_sales(raw))
+    _same(table.read(), again.read())
+
+
+def test_clean_table_never_written_over_raw(spark, sf001):
+    import pytest
+
+    from tablecraft.sources.tables import table_path
+
+    raw = load(spark, sf001, "housing")
+    with pytest.raises(ValueError):
+        housing.publish_clean_sales(raw, table_path(sf001, "housing"), table_path(sf001, "housing") + "/v2")
