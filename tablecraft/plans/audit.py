@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.dedupe import distinct_records
 from tablecraft.plans.sqltext import FIRST_VISITS_SQL
+from tablecraft.sources.sinks import publish_view
 
 MISMATCH_VIEW = "incorrect_records"
 
@@ -145,8 +146,7 @@ def audit_reconciliation(
     four-table join runs once for both.
     """
     mismatches = audit_mismatches(auditor_report, visits, water_quality, employee).persist()
-    mismatches.createOrReplaceTempView(MISMATCH_VIEW)
-    published = spark.table(MISMATCH_VIEW)
+    published = publish_view(mismatches, MISMATCH_VIEW)
     suspects = audit_suspects(audit_error_counts(published))
     return audit_evidence(published, suspects)
 

@@ -447,9 +447,9 @@ def improvement_candidates(spark, root):
 
 def auditor_report_load(spark, root):
     """Load the auditor report with its declared schema into a new table version and read it back."""
-    table = VersionedTable(spark, new_run_folder(spark, "auditor_report"))
-    table.replace(_auditor(spark, root), tag="load")
-    return table.read(AUDITOR_REPORT_SCHEMA)
+    from tablecraft.sources.sinks import replace_table
+
+    return replace_table(_auditor(spark, root), AUDITOR_REPORT_SCHEMA, new_run_folder(spark, "auditor_report"), "load")
 
 
 SCAN_TABLE_SQL = "SELECT * FROM housing"

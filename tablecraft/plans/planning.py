@@ -16,6 +16,7 @@ from tablecraft.operators.integrity import width_violations, with_defaults, with
 from tablecraft.operators.shares import category_shares
 from tablecraft.plans.audit import first_visits
 from tablecraft.plans.sqltext import FIRST_VISITS_SQL, pct_sql
+from tablecraft.sources.sinks import publish_view, snapshot
 from tablecraft.sources.schemas import (
     PROJECT_DEFAULT_STATUS,
     PROJECT_PROGRESS_SCHEMA,
@@ -147,14 +148,9 @@ def town_access_report(spark: SparkSession, location: DataFrame, visits: DataFra
     are checkpointed into the session's shared checkpoint folder as a
     snapshot (lineage cut), which the flagging step then reads.
     """
-    from tablecraft.sources.workspace import ensure_checkpoint_dir
-
-    combined = first_visit_combined(location, visits, water_source, None)
-    combined.createOrReplaceTempView(COMBINED_VIEW)
-    ensure_checkpoint_dir(spark)
-    snapshot = town_access(spark.table(COMBINED_VIEW)).checkpoint(eager=True)
-    snapshot.createOrReplaceTempView(TOWN_ACCESS_VIEW)
-    return flag_low_access(spark.table(TOWN_ACCESS_VIEW))
+    combined = publish_view(first_visit_combined(location, visits, water_source, None), COMBINED_VIEW)
+    shares = snapshot(town_access(combined), TOWN_ACCESS_VIEW)
+    return flag_low_access(shares)
 
 
 TOWN_ACCESS_REPORT_SQL = (
