@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.operators.ranking import number_rows
-from tablecraft.operators.skew import salted_join
+from tablecraft.operators.skew import semi_join_split_hot
 
 # Parameter lists up to this many entries are shipped to executors as a
 # broadcast table; longer ones go through an ordinary join.
@@ -66,14 +66,15 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
 
     The child's distinct keys are found first (combined map-side), so a key
     held by a large share of the child rows is one row in the anti join; only
-    the orphan keys go back against the child rows, in a salted semi join.
+    the orphan keys go back against the child rows, in a semi join that
+    handles hot keys by broadcast (``semi_join_split_hot``).
     """
     parent_key = parent_key or child_key
     keys = child.select(F.col(child_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     known = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull())
     missing = keys.join(known, "_k", "left_anti")
-    # the child may hold a hot key; salting spreads its rows over many tasks
-    return salted_join(child, missing, [(child_key, "_k")], "left_semi")
+    # the child may hold a hot key; its rows are matched by broadcast
+    return semi_join_split_hot(child, missing, child_key, "_k")
 
 
 def _param_table(df: DataFrame, rows, schema: T.StructType) -> DataFrame:

@@ -58,3 +58,36 @@ def salted_join(
         *[F.col(f"_b.{c}").alias(c) for c in big.columns],
         *[F.col(f"_s.{c}").alias(c) for c in small.columns],
     )
+
+
+# A key is hot when it holds more than 1/MAX_HOT_KEYS of the rows, so there
+# are fewer than MAX_HOT_KEYS hot keys: a set small enough to broadcast.
+MAX_HOT_KEYS = 1000
+
+
+def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """Keys of ``df`` holding more than 1/``max_hot`` of its rows (fewer than ``max_hot`` keys).
+
+    One grouped count (combined map-side) and the total as a scalar subquery.
+    """
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.filter(F.col("_n") * F.lit(max_hot) > total).select(key)
+
+
+def semi_join_split_hot(df: DataFrame, keys: DataFrame, key: str, keys_col: str | None = None,
+                        max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``keys`` (a left semi join), safe for hot keys.
+
+    Rows with a hot key are matched against the hot part of ``keys`` by
+    broadcast (both sides of that lookup are bounded by ``max_hot``); all
+    other rows take an ordinary shuffled semi join, where no key is hot.
+    ``keys`` may be large.
+    """
+    keys_col = keys_col or key
+    wanted = keys.select(F.col(keys_col).alias(key)).filter(F.col(key).isNotNull())
+    hot = F.broadcast(hot_keys(df, key, max_hot))
+    wanted_hot = F.broadcast(wanted.join(hot, key, "left_semi"))
+    hot_rows = df.join(hot, key, "left_semi").join(wanted_hot, key, "left_semi")
+    cold_rows = df.join(hot, key, "left_anti").join(wanted, key, "left_semi")
+    return hot_rows.select(*df.columns).unionByName(cold_rows.select(*df.columns))

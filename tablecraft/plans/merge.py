@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.operators.skew import semi_join_split_hot
 from tablecraft.plans.housing import SALE_KEY, clean_sales
 from tablecraft.sources.store import VersionedTable
 
@@ -28,9 +29,10 @@ from tablecraft.sources.store import VersionedTable
 def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
     """The clean table after adding raw ``batch`` to raw ``history`` (already in ``clean``)."""
     parcels = batch.select("ParcelID").filter(F.col("ParcelID").isNotNull()).distinct()
-    # The parcel set of a batch can be large, so it is not replicated for
-    # salting; adaptive execution splits a hot parcel's history rows instead.
-    touched = history.join(parcels, "ParcelID", "left_semi").unionByName(batch.filter(F.col("ParcelID").isNotNull()))
+    # a parcel may hold a large share of the history; its rows are matched by broadcast
+    touched = semi_join_split_hot(history, parcels, "ParcelID").unionByName(
+        batch.filter(F.col("ParcelID").isNotNull())
+    )
     recleaned = clean_sales(touched)
 
     loose = batch.filter(F.col("ParcelID").isNull())

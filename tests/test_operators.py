@@ -143,3 +143,15 @@ def test_salted_joins_match_plain_joins(spark):
     # the hot group is spread over every salt
     salts = salted_join(big, small, [("grp", "k")], "inner", buckets=8)
     assert salts.count() == plain.count()
+
+
+def test_semi_join_split_hot_matches_plain(spark):
+    from tablecraft.operators.skew import hot_keys, semi_join_split_hot
+
+    big = _skewed(spark)
+    assert [r.grp for r in hot_keys(big, "grp", max_hot=10).collect()] == ["hot"]
+    for wanted in ([("hot",), ("g3",), ("absent",)], [("g5",)], [("hot",)]):
+        keys = spark.createDataFrame(wanted, "k string")
+        ours = semi_join_split_hot(big, keys, "grp", "k", max_hot=10)
+        plain = big.join(keys, big["grp"] == keys["k"], "left_semi")
+        assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, plain.collect()))
