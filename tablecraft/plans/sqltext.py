@@ -1,4 +1,4 @@
-"""Small SQL fragments shared by the reference SQL statements.
+"""Small SQL fragments shared by the SQL statements that state each query's result.
 
 The statements are written for DuckDB over views named like the tables.
 """
