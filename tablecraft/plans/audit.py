@@ -42,7 +42,7 @@ def score_pairs(auditor_report: DataFrame, visits: DataFrame, water_quality: Dat
     """Audited first visits: one row per (distinct auditor row, first visit of its location).
 
     Columns: location_id, auditor_source, auditor_score, statements, record_id,
-    assigned_employee_id, surveyor_score.  Scores may be NULL.
+    assigned_employee_id, time_of_record, surveyor_score.  Scores may be NULL.
     """
     audits = distinct_audits(auditor_report).select(
         "location_id",
@@ -50,7 +50,7 @@ def score_pairs(auditor_report: DataFrame, visits: DataFrame, water_quality: Dat
         F.col("true_water_source_score").alias("auditor_score"),
         "statements",
     )
-    fv = first_visits(visits.select("record_id", "location_id", "visit_count", "assigned_employee_id"))
+    fv = first_visits(visits.select("record_id", "location_id", "visit_count", "assigned_employee_id", "time_of_record"))
     scores = water_quality.select("record_id", F.col("subjective_quality_score").alias("surveyor_score"))
     return (
         audits.join(fv.drop("visit_count"), "location_id", "inner")
@@ -238,3 +238,40 @@ SELECT location_id, bool_or(audited) AS audited, bool_or(first_visited) AS first
   SELECT location_id, false, true FROM visits WHERE visit_count = 1)
 GROUP BY location_id
 """
+
+
+def employee_error_trend(
+    auditor_report: DataFrame, visits: DataFrame, water_quality: DataFrame, employee: DataFrame
+) -> DataFrame:
+    """Per employee id and calendar month of the visit: audited first visits and mismatches.
+
+    Pairs need both scores; months without an audited visit have no row.
+    """
+    staff = employee.select("assigned_employee_id", "employee_name")
+    pairs = score_pairs(auditor_report, visits, water_quality).filter(
+        F.col("auditor_score").isNotNull() & F.col("surveyor_score").isNotNull()
+    )
+    per_month = pairs.groupBy(
+        "assigned_employee_id", F.trunc(F.to_date("time_of_record"), "month").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("audited"),
+        F.count_if(F.col("auditor_score") != F.col("surveyor_score")).alias("mismatches"),
+    )
+    return per_month.join(staff, "assigned_employee_id", "inner").select(
+        "assigned_employee_id", "employee_name", "month", "audited", "mismatches"
+    )
+
+
+EMPLOYEE_ERROR_TREND_SQL = f"""
+SELECT p.assigned_employee_id, e.employee_name, CAST(date_trunc('month', p.time_of_record) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS audited,
+       CAST(count(*) FILTER (WHERE auditor_score <> surveyor_score) AS BIGINT) AS mismatches
+FROM (SELECT a.true_water_source_score AS auditor_score, q.subjective_quality_score AS surveyor_score,
+             v.assigned_employee_id, v.time_of_record
+      FROM (SELECT DISTINCT * FROM auditor_report) a
+      JOIN {FIRST_VISITS_SQL} v ON a.location_id = v.location_id
+      JOIN water_quality q ON v.record_id = q.record_id) p
+JOIN employee e ON p.assigned_employee_id = e.assigned_employee_id
+WHERE auditor_score IS NOT NULL AND surveyor_score IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -463,3 +463,15 @@ def queue_by_source_type(spark, root):
 
 def project_status_by_town(spark, root):
     return planning.project_status_by_town(_t(spark, root, "project_progress"))
+
+
+def employee_error_trend(spark, root):
+    return audit.employee_error_trend(
+        _auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"), _t(spark, root, "employee")
+    )
+
+
+def pollution_by_province(spark, root):
+    return planning.pollution_by_province(
+        _t(spark, root, "well_pollution"), _t(spark, root, "visits"), _t(spark, root, "location")
+    )

@@ -297,3 +297,35 @@ PROJECT_STATUS_BY_TOWN_SQL = """
 SELECT Province, Town, Source_status, CAST(count(*) AS BIGINT) AS projects
 FROM project_progress GROUP BY Province, Town, Source_status
 """
+
+
+def pollution_by_province(
+    well_pollution: DataFrame, visits: DataFrame, location: DataFrame
+) -> DataFrame:
+    """Tested sources per province and latest test result.
+
+    A source belongs to the provinces of the locations whose first visit
+    recorded it; each (source, province) counts once.
+    """
+    links = (
+        first_visits(visits.select("record_id", "location_id", "source_id", "visit_count"))
+        .select("source_id", "location_id")
+        .join(location.select("location_id", "province_name"), "location_id", "inner")
+        .select("source_id", "province_name")
+        .distinct()
+    )
+    latest = well_latest_test(well_pollution).select("source_id", "results")
+    return (
+        latest.join(links, "source_id", "inner")
+        .groupBy("province_name", "results")
+        .agg(F.count(F.lit(1)).alias("sources"))
+    )
+
+
+POLLUTION_BY_PROVINCE_SQL = f"""
+SELECT l.province_name, p.results, CAST(count(*) AS BIGINT) AS sources
+FROM {LATEST_RESULTS_SQL} p
+JOIN (SELECT DISTINCT v.source_id, l.province_name FROM {FIRST_VISITS_SQL} v
+      JOIN location l ON v.location_id = l.location_id) l ON p.source_id = l.source_id
+GROUP BY 1, 2
+"""
