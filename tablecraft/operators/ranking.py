@@ -62,7 +62,9 @@ def number_rows(
     # once, in the shared checkpoint folder, and both reads use that copy.
     ensure_checkpoint_dir(spark)
     tagged.persist(StorageLevel.DISK_ONLY)
-    tagged = tagged.checkpoint(eager=True)
+    stored = tagged.checkpoint(eager=True)
+    tagged.unpersist()
+    tagged = stored
     stats = tagged.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )

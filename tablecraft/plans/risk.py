@@ -4,8 +4,11 @@ Audited first visits carry a label (the surveyor's score differs from the
 auditor's).  A logistic regression learns the mismatch probability from who
 surveyed, what was surveyed and where; it then scores every unaudited first
 visit, and the locations are ordered by risk to choose the next audits.
-Training and scoring are distributed MLlib stages; the fitted model holds one
-weight per category level (employees, types, provinces), so it is small.
+Training and scoring are distributed MLlib stages.  Each employee enters as a
+smoothed mismatch rate computed by a grouped aggregation (leave-one-out on
+the training rows); the few low-cardinality categories are hashed into a
+small fixed-width vector, so the model stays small however many employees
+there are and no vocabulary is collected on the driver.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +24,14 @@ from pyspark.sql import functions as F
 from tablecraft.operators.ranking import number_rows
 from tablecraft.plans.audit import first_visits
 
-CATEGORICAL = ("employee_key", "score_key", "type_of_water_source", "location_type", "province_name")
-NUMERIC = ("surveyor_score", "queue_minutes", "people_served")
+CATEGORICAL = ("score_key", "type_of_water_source", "location_type", "province_name")
+NUMERIC = ("surveyor_score", "queue_minutes", "people_served", "employee_rate", "employee_audits")
+
+# Width of the hashed feature vector (the low-cardinality categories hash into it).
+HASHED_FEATURES = 1 << 12
+
+# Weight of the overall mismatch rate in each employee's smoothed rate, in audited visits.
+RATE_PRIOR_WEIGHT = 5.0
 
 # L2 penalty of the logistic regression (many employees have few audited visits).
 REG_PARAM = 0.1
@@ -47,9 +56,8 @@ def visit_features(
         "record_id",
         "location_id",
         "assigned_employee_id",
-        F.col("assigned_employee_id").cast("string").alias("employee_key"),
         F.col("surveyor_score").cast("string").alias("score_key"),
-        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL[2:]],
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in CATEGORICAL[1:]],
         F.col("surveyor_score").cast("double").alias("surveyor_score"),
         F.coalesce(F.col("time_in_queue"), F.lit(0)).cast("double").alias("queue_minutes"),
         F.coalesce(F.col("number_of_people_served"), F.lit(0)).cast("double").alias("people_served"),
@@ -70,30 +78,68 @@ def audit_labels(auditor_report: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def risk_pipeline(reg_param: float = REG_PARAM) -> Pipeline:
-    indexer = StringIndexer(
-        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    """Hashed one-hot categories plus numeric features, then a logistic regression.
+
+    Feature hashing keeps the width fixed and needs no vocabulary collected
+    on the driver; the employee enters through ``with_employee_rates``.
+    """
+    hasher = FeatureHasher(
+        inputCols=list(CATEGORICAL) + list(NUMERIC), outputCol="features",
+        categoricalCols=list(CATEGORICAL), numFeatures=HASHED_FEATURES,
     )
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
+
+
+def employee_rates(labelled: DataFrame) -> DataFrame:
+    """Per employee: audited visits and mismatches among the labelled rows."""
+    return labelled.groupBy("assigned_employee_id").agg(
+        F.count(F.lit(1)).alias("_audits"), F.sum("label").alias("_errors")
+    )
+
+
+def with_employee_rates(rows: DataFrame, rates: DataFrame, base_rate, leave_one_out: bool) -> DataFrame:
+    """Add ``employee_rate`` (smoothed mismatch rate of the row's employee) and ``employee_audits``.
+
+    The rate is (errors + w * base) / (audits + w).  With ``leave_one_out``
+    the row's own label is taken out first, so a training row never sees
+    itself.  Employees without audits get the base rate.
+    """
+    joined = rows.join(rates, "assigned_employee_id", "left")
+    audits = F.coalesce(F.col("_audits"), F.lit(0)).cast("double")
+    errors = F.coalesce(F.col("_errors"), F.lit(0.0))
+    if leave_one_out:
+        audits = audits - 1.0
+        errors = errors - F.col("label")
+    w = F.lit(RATE_PRIOR_WEIGHT)
+    return joined.withColumns(
+        {"employee_rate": (errors + w * base_rate) / (audits + w), "employee_audits": F.log1p(audits)}
+    ).drop("_audits", "_errors")
 
 
 def fit_risk_model(labelled: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
+    """Fit on labelled rows that already carry the employee features."""
     return risk_pipeline(reg_param).fit(labelled)
 
 
+def _prepare_training(labelled: DataFrame):
+    rates = employee_rates(labelled)
+    base = labelled.agg(F.avg("label")).scalar()
+    return with_employee_rates(labelled, rates, base, leave_one_out=True), rates, base
+
+
 def held_out_auc(labelled: DataFrame, test_fraction: float = 0.3, seed: int = 7, reg_param: float = REG_PARAM) -> float:
     """Area under the ROC curve on a held-out split of the audited visits.
 
-    The split is by a hash of the record id, so it is stable across runs.
+    The split is by a hash of the record id, so it is stable across runs;
+    employee rates come from the training part only.
     """
     bucket = F.pmod(F.xxhash64("record_id", F.lit(seed)), F.lit(1000))
     test = labelled.filter(bucket < int(test_fraction * 1000))
     train = labelled.filter(bucket >= int(test_fraction * 1000))
-    model = fit_risk_model(train, reg_param)
-    scored = model.transform(test)
+    train_rows, rates, base = _prepare_training(train)
+    model = fit_risk_model(train_rows, reg_param)
+    scored = model.transform(with_employee_rates(test, rates, base, leave_one_out=False))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
@@ -112,13 +158,15 @@ def mismatch_risk(
     mismatch_risk.
     """
     features = visit_features(visits, water_quality, water_source, location)
-    # the audited visits are a few percent of first visits; keep them for the
-    # indexing pass and every optimizer iteration
+    # the audited visits are a few percent of first visits; keep them for
+    # every optimizer iteration
     labelled = audit_labels(auditor_report, features).persist()
-    model = fit_risk_model(labelled)
-    labelled.unpersist()
+    train_rows, rates, base = _prepare_training(labelled)
+    model = fit_risk_model(train_rows)
     audited = auditor_report.select("location_id").distinct()
-    unaudited = features.join(audited, "location_id", "left_anti")
+    unaudited = with_employee_rates(
+        features.join(audited, "location_id", "left_anti"), rates, base, leave_one_out=False
+    )
     scored = model.transform(unaudited).withColumn(
         "mismatch_risk", vector_to_array(F.col("probability"))[1]
     )
@@ -129,6 +177,8 @@ def mismatch_risk(
         [F.col("mismatch_risk").desc(), F.col("record_id").asc()],
         out="audit_priority",
     )
+    # the numbering has materialized the scores; the training rows can go
+    labelled.unpersist()
     return ranked.join(names, "assigned_employee_id", "left").select(
         "audit_priority", "location_id", "record_id", "assigned_employee_id", "employee_name",
         "type_of_water_source", F.col("surveyor_score").cast("int").alias("surveyor_score"), "mismatch_risk",
