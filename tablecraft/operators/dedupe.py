@@ -17,15 +17,17 @@ def distinct_records(df: DataFrame, key: str | Sequence[str], exact_copies: bool
     """One row per ``key``.
 
     With ``exact_copies`` (rows sharing a key are identical, as the visit log
-    promises) this is a plain ``distinct()``: a hash aggregation on the row,
-    combined map-side.  Otherwise an arbitrary row per key is kept with
+    promises) a batch uses a plain ``distinct()``: a hash aggregation on the
+    row, combined map-side.  A stream deduplicates on the key.  Otherwise an arbitrary row per key is kept with
     ``dropDuplicates``, which plans as a sort-based aggregation when the row
     has text columns.  Apply row filters before calling this: filters on
     non-key columns are not pushed below a keyed deduplication.
     """
-    if exact_copies:
-        return df.distinct()
     keys = [key] if isinstance(key, str) else list(key)
+    if exact_copies and not df.isStreaming:
+        return df.distinct()
+    # a stream keeps every key seen in its state store: the key alone is far
+    # smaller state than the whole row
     return df.dropDuplicates(keys)
 
 

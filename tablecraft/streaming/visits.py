@@ -157,3 +157,17 @@ DAILY_VISITS_STREAM_SQL = """
 SELECT CAST(time_of_record AS DATE) AS visit_date, CAST(count(DISTINCT record_id) AS BIGINT) AS visits
 FROM visits GROUP BY 1
 """
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder).
+
+    The visit streams remember every record id they have seen; in the default
+    in-memory provider that state would have to fit in executor memory.  Set
+    this before a stream's first start: a checkpoint keeps the provider it
+    was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

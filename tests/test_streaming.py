@@ -19,6 +19,7 @@ from tablecraft.streaming.visits import (
     start_daily_visits,
     start_ingest,
     start_queue_by_hour,
+    use_rocksdb_state,
 )
 
 
@@ -49,6 +50,7 @@ def _publish(base, dest, stage):
 
 
 def test_streams_restart_without_loss_or_repeats(spark, odd, scratch):
+    use_rocksdb_state(spark)
     visits, base = _split_visits(spark, odd, scratch)
     watched = os.path.join(base, "incoming")
     out = os.path.join(base, "out")
