@@ -488,3 +488,49 @@ SELECT s.type_of_water_source,
 FROM {DISTINCT_VISITS_SQL} v JOIN water_source s ON v.source_id = s.source_id
 GROUP BY s.type_of_water_source
 """
+
+
+def repeat_visit_queue_change(visits: DataFrame) -> DataFrame:
+    """Per location visited more than once: queue at the first visit against later visits.
+
+    Columns: location_id, first_queue (mean queue of its first-visit records),
+    later_visits (records with visit_count above 1), later_mean_queue, and
+    queue_change = later_mean_queue - first_queue.  Queue values are taken
+    as recorded (0 included, NULL skipped); each record counts once.  One
+    grouped aggregation: a location visited over and over is combined
+    map-side before the shuffle.
+    """
+    rows = distinct_records(
+        visits.select("record_id", "location_id", "visit_count", "time_in_queue"), "record_id"
+    )
+    first = F.col("visit_count") == 1
+    later = F.col("visit_count") > 1
+    q = F.col("time_in_queue").cast("bigint")
+    agg = rows.groupBy("location_id").agg(
+        F.sum(F.when(first, q)).alias("_fs"), F.count(F.when(first, q)).alias("_fn"),
+        F.sum(F.when(later, q)).alias("_ls"), F.count(F.when(later, q)).alias("_ln"),
+        F.count(F.when(later, F.lit(1))).alias("later_visits"),
+    )
+    first_mean = F.try_divide(F.col("_fs").cast("double"), F.col("_fn").cast("double"))
+    later_mean = F.try_divide(F.col("_ls").cast("double"), F.col("_ln").cast("double"))
+    return agg.filter(F.col("later_visits") > 0).select(
+        "location_id",
+        first_mean.alias("first_queue"),
+        "later_visits",
+        later_mean.alias("later_mean_queue"),
+        (later_mean - first_mean).alias("queue_change"),
+    )
+
+
+REPEAT_VISIT_QUEUE_CHANGE_SQL = f"""
+SELECT location_id, first_queue, later_visits, later_mean_queue, later_mean_queue - first_queue AS queue_change
+FROM (
+  SELECT location_id,
+    CAST(sum(time_in_queue) FILTER (WHERE visit_count = 1) AS DOUBLE)
+      / CAST(nullif(count(time_in_queue) FILTER (WHERE visit_count = 1), 0) AS DOUBLE) AS first_queue,
+    CAST(count(*) FILTER (WHERE visit_count > 1) AS BIGINT) AS later_visits,
+    CAST(sum(time_in_queue) FILTER (WHERE visit_count > 1) AS DOUBLE)
+      / CAST(nullif(count(time_in_queue) FILTER (WHERE visit_count > 1), 0) AS DOUBLE) AS later_mean_queue
+  FROM {DISTINCT_VISITS_SQL} GROUP BY location_id)
+WHERE later_visits > 0
+"""

@@ -475,3 +475,7 @@ def pollution_by_province(spark, root):
     return planning.pollution_by_province(
         _t(spark, root, "well_pollution"), _t(spark, root, "visits"), _t(spark, root, "location")
     )
+
+
+def repeat_visit_queue_change(spark, root):
+    return exploration.repeat_visit_queue_change(_t(spark, root, "visits"))

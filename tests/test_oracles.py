@@ -59,6 +59,7 @@ CASES = {
     "project_status_by_town": pl.PROJECT_STATUS_BY_TOWN_SQL,
     "employee_error_trend": au.EMPLOYEE_ERROR_TREND_SQL,
     "pollution_by_province": pl.POLLUTION_BY_PROVINCE_SQL,
+    "repeat_visit_queue_change": ex.REPEAT_VISIT_QUEUE_CHANGE_SQL,
     "audit_mismatches": au.AUDIT_MISMATCHES_SQL,
     "audit_error_counts": au.AUDIT_ERROR_COUNTS_SQL,
     "audit_mean_errors": au.AUDIT_MEAN_ERRORS_SQL,
