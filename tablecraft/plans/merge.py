@@ -12,8 +12,10 @@ arrive in id order):
   the lowest id of its sale key, so it is compared with the stored raw sales
   of the same key.  Stored rows never lose to new rows, whose ids are higher.
 
-The merged table is committed as a new version of the stored table, tagged by
-the batch, so a merge stopped midway and run again commits exactly once.
+The change is committed to the stored table as a row-level delta (the keys
+of the replaced rows and the recomputed rows), tagged by the batch, so a
+merge writes only what changed, and a merge stopped midway and run again
+commits exactly once.
 """
 
 from __future__ import annotations
@@ -26,8 +28,13 @@ from tablecraft.plans.housing import SALE_KEY, clean_sales
 from tablecraft.sources.store import VersionedTable
 
 
-def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The clean table after adding raw ``batch`` to raw ``history`` (already in ``clean``)."""
+def merge_changes(clean: DataFrame, history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What a new raw ``batch`` changes in the clean table: (removed UniqueIDs, added rows).
+
+    Removed: the stored clean rows of parcels named by the batch.  Added: the
+    recleaned rows of those parcels (history plus batch) and the kept batch
+    sales without a parcel.  ``history`` holds the raw sales already in ``clean``.
+    """
     parcels = batch.select("ParcelID").filter(F.col("ParcelID").isNotNull()).distinct()
     # a parcel may hold a large share of the history; its rows are matched by broadcast
     touched = semi_join_split_hot(history, parcels, "ParcelID").unionByName(
@@ -44,8 +51,20 @@ def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) ->
     rivals = history.filter(F.col("ParcelID").isNull()).join(keys, same_key, "left_semi")
     loose_kept = clean_sales(rivals.unionByName(loose)).join(loose.select("UniqueID"), "UniqueID", "left_semi")
 
-    kept = clean.join(parcels, "ParcelID", "left_anti").select(*clean.columns)
-    return kept.unionByName(recleaned).unionByName(loose_kept).select(*clean.columns)
+    removed = semi_join_split_hot(clean, parcels, "ParcelID").select("UniqueID")
+    added = recleaned.unionByName(loose_kept.select(*recleaned.columns)).select(*clean.columns)
+    return removed, added
+
+
+def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The clean table after adding raw ``batch`` to raw ``history`` (already in ``clean``)."""
+    removed, added = merge_changes(clean, history, batch)
+    kept = clean.join(removed, "UniqueID", "left_anti").select(*clean.columns)
+    return kept.unionByName(added)
+
+
+# Deltas kept before the log is folded into a new snapshot.
+MAX_DELTAS = 8
 
 
 def merge_into_store(
@@ -53,10 +72,14 @@ def merge_into_store(
 ) -> DataFrame:
     """Merge ``batch`` into the committed clean table in ``store`` and return the result.
 
-    ``history`` holds the raw sales already merged.  A tag already committed
-    is not merged again.
+    The change is committed as a row-level delta (only the recomputed parcels
+    are written).  ``history`` holds the raw sales already merged.  A tag
+    already committed is not merged again; after ``MAX_DELTAS`` deltas the
+    table is compacted into a snapshot.
     """
     if not store.has(tag):
-        merged = merge_clean_sales(store.read(), history, batch)
-        store.replace(merged, tag=tag)
+        removed, added = merge_changes(store.read(), history, batch)
+        store.upsert(removed, added, "UniqueID", tag=tag)
+        if store.deltas_since_snapshot() >= MAX_DELTAS:
+            store.compact(tag=f"{tag}-compacted")
     return store.read()

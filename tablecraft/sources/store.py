@@ -11,11 +11,14 @@ visible, and rerunning it gives the same table as one uninterrupted run.  Each
 write carries a caller-chosen ``tag`` (a batch id, a merge key); a tag that is
 already committed is not written again, which makes replays idempotent.
 
-Two kinds of commits exist: ``snapshot`` replaces the table, ``append`` adds
-rows after the latest snapshot.  The commit log is metadata (one short row per
-write) and is the only thing collected to the driver.  A single writer per
-table is assumed.  Uncommitted attempt folders from stopped runs are left in
-place; they are never read.
+Three kinds of commits exist: ``snapshot`` replaces the table, ``append`` adds
+rows after the latest snapshot, and ``delta`` replaces rows by key: it stores
+the keys it removes and the rows it adds, and a reader drops the removed keys
+from everything committed before it.  A delta writes only the changed rows;
+``compact`` folds the log into a new snapshot.  The commit log is metadata
+(one short row per write) and is the only thing collected to the driver.  A
+single writer per table is assumed.  Uncommitted attempt folders from stopped
+runs are left in place; they are never read.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -34,6 +38,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("removed", T.StringType()),
+        T.StructField("key", T.StringType()),
     ]
 )
 
@@ -73,18 +79,25 @@ class VersionedTable:
     def has(self, tag: str) -> bool:
         return any(c.tag == tag for c in self.commits())
 
-    def _write(self, df: DataFrame, tag: str, kind: str) -> str:
+    def _write(self, df: DataFrame, tag: str, kind: str, removed: DataFrame | None = None,
+               key: str | None = None) -> str:
         commits = self.commits()
         for c in commits:
             if c.tag == tag:
                 return c.path
-        path = f"{self.root}/data/{tag}-{uuid.uuid4().hex[:10]}"
+        attempt = f"{tag}-{uuid.uuid4().hex[:10]}"
+        path = f"{self.root}/data/{attempt}"
         df.write.mode("errorifexists").parquet(path)
+        removed_path = None
+        if removed is not None:
+            removed_path = f"{self.root}/removed/{attempt}"
+            removed.select(key).write.mode("errorifexists").parquet(removed_path)
         seq = (max(c.seq for c in commits) + 1) if commits else 0
         stamp = datetime.now(timezone.utc).isoformat()
-        record = self.spark.createDataFrame([(seq, tag, kind, path, stamp)], _COMMIT_SCHEMA)
+        values = (seq, tag, kind, path, stamp, removed_path, key)
+        record = self.spark.createDataFrame([values], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commit_dir)
-        self._known = commits + [Row(seq=seq, tag=tag, kind=kind, path=path, committed_at=stamp)]
+        self._known = commits + [Row(**dict(zip(_COMMIT_SCHEMA.fieldNames(), values)))]
         return path
 
     def replace(self, df: DataFrame, tag: str) -> str:
@@ -95,18 +108,49 @@ class VersionedTable:
         """Commit ``df`` as rows added to the current version."""
         return self._write(df, tag, "append")
 
-    def live_paths(self) -> list[str]:
+    def upsert(self, removed_keys: DataFrame, rows: DataFrame, key: str, tag: str) -> str:
+        """Commit a row-level change: drop rows whose ``key`` is in ``removed_keys``, add ``rows``.
+
+        Only the changed rows are written; readers apply the change.
+        """
+        return self._write(rows, tag, "delta", removed=removed_keys, key=key)
+
+    def live(self) -> list:
+        """Commits that make up the current table: the latest snapshot and what follows."""
         commits = self.commits()
         snaps = [c for c in commits if c.kind == "snapshot"]
         start = snaps[-1].seq if snaps else -1
-        return [c.path for c in commits if c.seq >= start and (c.kind == "append" or c.seq == start)]
+        return [c for c in commits if c.seq > start or (c.seq == start and c.kind == "snapshot")]
+
+    def live_paths(self) -> list[str]:
+        return [c.path for c in self.live()]
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The committed table: latest snapshot plus the appends after it."""
-        paths = self.live_paths()
-        if not paths:
+        """The committed table: latest snapshot, then appends and deltas in commit order."""
+        live = self.live()
+        if not live:
             raise FileNotFoundError(f"no committed version under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        deltas = [c for c in live if c.kind == "delta"]
+        if not deltas:
+            return reader.parquet(*[c.path for c in live])
+        parts = None
+        for c in live:
+            part = reader.parquet(c.path).withColumn("_seq", F.lit(c.seq))
+            parts = part if parts is None else parts.unionByName(part)
+        key = deltas[0].key
+        removals = None
+        for c in deltas:
+            gone = self.spark.read.parquet(c.removed).select(F.col(key).alias("_rk"), F.lit(c.seq).alias("_rseq"))
+            removals = gone if removals is None else removals.unionByName(gone)
+        cond = (parts[key] == removals["_rk"]) & (parts["_seq"] < removals["_rseq"])
+        return parts.join(removals, cond, "left_anti").drop("_seq")
+
+    def deltas_since_snapshot(self) -> int:
+        return sum(1 for c in self.live() if c.kind != "snapshot")
+
+    def compact(self, tag: str) -> str:
+        """Fold the current table into a new snapshot (the next read needs no removals)."""
+        return self.replace(self.read(), tag=tag)

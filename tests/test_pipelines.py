@@ -175,3 +175,21 @@ def test_clean_table_never_written_over_raw(spark, sf001):
     raw = load(spark, sf001, "housing")
     with pytest.raises(ValueError):
         housing.publish_clean_sales(raw, table_path(sf001, "housing"), table_path(sf001, "housing") + "/v2")
+
+
+def test_versioned_table_upsert_and_compact(spark, scratch):
+    root = os.path.join(scratch, "upserts")
+    table = VersionedTable(spark, root)
+    table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string"), tag="base")
+    table.upsert(spark.createDataFrame([(2,), (3,)], "id long"),
+                 spark.createDataFrame([(2, "B"), (4, "d")], "id long, v string"), "id", tag="d1")
+    # a later delta may replace a row an earlier delta added
+    table.upsert(spark.createDataFrame([(4,)], "id long"),
+                 spark.createDataFrame([(4, "D")], "id long, v string"), "id", tag="d2")
+    table.upsert(spark.createDataFrame([(4,)], "id long"),
+                 spark.createDataFrame([(4, "X")], "id long, v string"), "id", tag="d2")
+    want = [(1, "a"), (2, "B"), (4, "D")]
+    assert sorted(map(tuple, table.read().collect())) == want
+    table.compact(tag="c1")
+    assert table.deltas_since_snapshot() == 0
+    assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
