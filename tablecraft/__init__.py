@@ -5,7 +5,7 @@ Sub-packages:
   sources    loading tables, declared schemas, versioned table storage
   functions  column expressions that differ from a single built-in call
   operators  DataFrame-to-DataFrame building blocks (rewrites, dedupe,
-             ranking, shares, integrity checks, sketches)
+             ranking, shares, integrity checks, skew-safe joins)
   plans      the pipelines: sales cleaning, survey exploration, audit,
              access planning, checks and jobs taking (spark, root)
   streaming  Structured Streaming versions of the visit-log jobs

@@ -14,11 +14,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def before_first(value, sep: str) -> Column:
-    """Text before the first ``sep``; the whole string when ``sep`` is absent."""
-    return F.substring_index(_col(value), sep, 1)
-
-
 def after_first(value, sep: str) -> Column:
     """Everything after the first ``sep`` exactly as it stands; NULL when absent."""
     v = _col(value)

@@ -16,11 +16,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def calendar_date(ts) -> Column:
-    """The calendar date of a wall-clock timestamp (time of day dropped)."""
-    return F.to_date(_col(ts))
-
-
 def hour_label(ts) -> Column:
     """Hour of day as a 24-hour label such as ``07:00``."""
     return F.concat(F.lpad(F.hour(_col(ts)).cast("string"), 2, "0"), F.lit(":00"))

@@ -1,4 +1,4 @@
-"""Numbering, ranking, neighbours and top-k without single-task windows.
+"""Numbering, ranking and neighbours without single-task windows.
 
 A window partitioned by a low-cardinality key (five source types) or with no
 partition at all sends every row of a group to one task.  ``number_rows``
@@ -156,13 +156,3 @@ def neighbours(
     outs += [F.col("_prev")[src].alias(dst) for src, dst in prev_cols.items()]
     outs += [F.col("_next")[src].alias(dst) for src, dst in next_cols.items()]
     return assembled.select(*outs)
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of an ordering.
-
-    Planned as TakeOrderedAndProject: each partition keeps its own top k and
-    only k rows per partition reach the final merge.  End ``order`` with a
-    unique column so ties resolve deterministically.
-    """
-    return df.orderBy(*order).limit(k)

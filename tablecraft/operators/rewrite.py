@@ -83,13 +83,3 @@ def update_from(
     return joined.withColumns(
         {t: F.when(F.col("_matched"), F.col(f"_src_{t}")).otherwise(F.col(t)) for t in assignments}
     ).select(*df.columns)
-
-
-def split_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add several derived columns at once (one projection)."""
-    return df.withColumns(dict(exprs))
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove columns."""
-    return df.drop(*cols)

@@ -16,7 +16,7 @@ from tablecraft.functions.numeric import ratio_rounded, rounded_mean, share_pct
 from tablecraft.functions.text import email_from_name
 from tablecraft.functions.timefmt import hour_label, weekday_name, whole_days_between
 from tablecraft.operators.dedupe import distinct_records
-from tablecraft.operators.ranking import number_rows, rank_aggregated, top_k
+from tablecraft.operators.ranking import number_rows, rank_aggregated
 from tablecraft.operators.shares import crosstab_rounded_mean, mean_skipping, rounded_mean_skipping
 from tablecraft.plans.sqltext import DISTINCT_VISITS_SQL, HOUR_LABEL_SQL, pct_sql, round_ratio_sql
 
@@ -83,7 +83,8 @@ def visits_per_employee(visits: DataFrame) -> DataFrame:
 def staff_fewest_visits(visits: DataFrame, k: int = 2) -> DataFrame:
     """The ``k`` employee ids with the fewest recorded visits (ties by lower id)."""
     counts = visits_per_employee(visits).withColumnRenamed("record_count", "sum_of_record_collected")
-    return top_k(counts, [F.col("sum_of_record_collected").asc(), F.col("assigned_employee_id").asc()], k)
+    # a top-k plan: each partition keeps its own k rows before the final merge
+    return counts.orderBy(F.col("sum_of_record_collected").asc(), F.col("assigned_employee_id").asc()).limit(k)
 
 
 STAFF_FEWEST_VISITS_SQL = """
@@ -112,7 +113,7 @@ WHERE assigned_employee_id IN (SELECT assigned_employee_id FROM ({STAFF_FEWEST_V
 def staff_top_recorders(visits: DataFrame, employee: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` employee ids with the most recorded visits, with their names."""
     counts = visits_per_employee(visits)
-    top = top_k(counts, [F.col("record_count").desc(), F.col("assigned_employee_id").asc()], k)
+    top = counts.orderBy(F.col("record_count").desc(), F.col("assigned_employee_id").asc()).limit(k)
     names = employee.select("assigned_employee_id", "employee_name")
     return top.join(names, "assigned_employee_id", "left").select(
         "assigned_employee_id", "employee_name", "record_count"
@@ -417,12 +418,10 @@ def queue_time_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFrame
     quantiles come from mergeable Greenwald-Khanna summaries built map-side
     (rank error at most 1/``accuracy`` of the count).
     """
-    from tablecraft.operators.sketches import approx_quantiles
-
     q = F.col("time_in_queue")
     rows = _queue_rows(visits).filter(q.isNotNull() & (q != 0))
     stats = rows.groupBy(hour_label("time_of_record").alias("hour_of_time_record")).agg(
-        F.count(F.lit(1)).alias("n_values"), approx_quantiles(q, [0.5, 0.9], accuracy).alias("_q")
+        F.count(F.lit(1)).alias("n_values"), F.percentile_approx(q, [0.5, 0.9], accuracy).alias("_q")
     )
     return stats.select(
         "hour_of_time_record",

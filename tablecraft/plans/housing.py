@@ -14,12 +14,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.text import after_first, before_first, part_from_right, recode_exact
-from tablecraft.functions.timefmt import calendar_date
+from tablecraft.functions.text import after_first, part_from_right, recode_exact
 from tablecraft.operators.dedupe import keep_lowest
 from tablecraft.operators.ranking import neighbours, rank_aggregated
 from tablecraft.operators.rewrite import fill_from_group, fill_missing
-from tablecraft.operators.sketches import approx_distinct
 from tablecraft.operators.skew import salted_join
 
 # Columns that identify one sale; rows equal on all of them are the same sale.
@@ -36,7 +34,7 @@ RAW_COLUMNS_DROPPED = ("SaleDate", "PropertyAddress", "OwnerAddress")
 
 def sale_date_convert(housing: DataFrame) -> DataFrame:
     """Each sale with ``SaleDateConverted``, the calendar date of ``SaleDate``."""
-    return housing.select("UniqueID", "SaleDate", calendar_date("SaleDate").alias("SaleDateConverted"))
+    return housing.select("UniqueID", "SaleDate", F.to_date("SaleDate").alias("SaleDateConverted"))
 
 
 SALE_DATE_CONVERT_SQL = "SELECT UniqueID, SaleDate, CAST(SaleDate AS DATE) AS SaleDateConverted FROM housing"
@@ -99,7 +97,7 @@ def split_property_address(df: DataFrame) -> DataFrame:
     """Add street and city: text before / after the first comma of ``PropertyAddress``."""
     return df.withColumns(
         {
-            "PropertySpliteAddress": before_first("PropertyAddress", ","),
+            "PropertySpliteAddress": F.substring_index("PropertyAddress", ",", 1),
             "PropertySpliteCity": after_first("PropertyAddress", ","),
         }
     )
@@ -246,7 +244,7 @@ FROM housing GROUP BY LandUse, year(SaleDate)
 
 def approx_distinct_parcels(housing: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct non-NULL parcel ids (HyperLogLog++)."""
-    return housing.agg(approx_distinct("ParcelID", rsd).cast("bigint").alias("parcels"))
+    return housing.agg(F.approx_count_distinct("ParcelID", rsd=rsd).cast("bigint").alias("parcels"))
 
 
 def clean_sales(housing: DataFrame) -> DataFrame:
@@ -257,7 +255,7 @@ def clean_sales(housing: DataFrame) -> DataFrame:
         "OwnerSpliteAddress", "OwnerSpliteCity", "OwnerSpliteState",
     ]
     steps = (
-        housing.withColumn("SaleDateConverted", calendar_date("SaleDate"))
+        housing.withColumn("SaleDateConverted", F.to_date("SaleDate"))
         .transform(address_fill)
         .transform(split_property_address)
         .transform(split_owner_address)

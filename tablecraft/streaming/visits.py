@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecraft.functions.timefmt import calendar_date
 from tablecraft.operators.dedupe import distinct_records
 from tablecraft.plans import audit, exploration
 from tablecraft.sources.schemas import VISITS_SCHEMA
@@ -120,7 +119,7 @@ def start_queue_by_hour(
 def daily_visits(visits: DataFrame) -> DataFrame:
     """Distinct visit records per calendar date of time_of_record."""
     rows = distinct_records(visits.select("record_id", "time_of_record"), "record_id")
-    return rows.groupBy(calendar_date("time_of_record").alias("visit_date")).agg(
+    return rows.groupBy(F.to_date("time_of_record").alias("visit_date")).agg(
         F.count(F.lit(1)).alias("visits")
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions import (
     after_first,
-    before_first,
     email_from_name,
     hour_label,
     part_from_right,
@@ -20,7 +19,7 @@ from tablecraft.functions.numeric import ratio_rounded, rounded_mean
 
 def test_first_comma_split(spark):
     df = spark.createDataFrame([("1 A ST, UNIT 2, X",), ("LOT 9",), (None,), ("A, B  ",)], "a string")
-    got = df.select(before_first("a", ","), after_first("a", ",")).collect()
+    got = df.select(F.substring_index("a", ",", 1), after_first("a", ",")).collect()
     assert [tuple(r) for r in got] == [
         ("1 A ST", " UNIT 2, X"),
         ("LOT 9", None),
