@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.operators.skew import join_split_hot
+
 
 def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add typed columns, NULL in every existing row."""
@@ -44,7 +46,8 @@ def fill_from_group(df: DataFrame, key: str, order_col: str, col: str) -> DataFr
     Rows with a NULL ``key`` or without any donor keep NULL; non-NULL values
     never change; the row count is unchanged.  One donor per key is chosen by
     a grouped ``min_by`` (linear in the group size, combined map-side), and
-    only rows that need a value go through the join; all others pass by
+    only rows that need a value go through the join (hot keys by broadcast);
+    all others pass by
     untouched.  Running it twice gives the same result.
     """
     donors = (
@@ -54,7 +57,7 @@ def fill_from_group(df: DataFrame, key: str, order_col: str, col: str) -> DataFr
     )
     needs = df.filter(F.col(col).isNull() & F.col(key).isNotNull())
     filled = (
-        needs.join(donors, key, "left")
+        join_split_hot(needs, donors, key, "left")
         .withColumn(col, F.col("_donor"))
         .select(*df.columns)
     )

@@ -91,3 +91,22 @@ def semi_join_split_hot(df: DataFrame, keys: DataFrame, key: str, keys_col: str
     hot_rows = df.join(hot, key, "left_semi").join(wanted_hot, key, "left_semi")
     cold_rows = df.join(hot, key, "left_anti").join(wanted, key, "left_semi")
     return hot_rows.select(*df.columns).unionByName(cold_rows.select(*df.columns))
+
+
+def join_split_hot(df: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                   max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """``df.join(dim, key, how)`` for a ``dim`` with one row per key, safe for hot keys in ``df``.
+
+    The ``dim`` rows of hot keys (fewer than ``max_hot``, since ``dim`` is
+    unique per key) are broadcast to the rows that carry them; all other rows
+    take an ordinary shuffled join, where no key is hot.  ``how`` is
+    ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("join_split_hot supports inner and left joins")
+    hot = F.broadcast(hot_keys(df, key, max_hot))
+    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_rows = df.join(hot, key, "left_semi").join(dim_hot, key, how)
+    cold_rows = df.join(hot, key, "left_anti").join(dim, key, how)
+    cols = hot_rows.columns
+    return hot_rows.unionByName(cold_rows.select(*cols))

@@ -155,3 +155,16 @@ def test_semi_join_split_hot_matches_plain(spark):
         ours = semi_join_split_hot(big, keys, "grp", "k", max_hot=10)
         plain = big.join(keys, big["grp"] == keys["k"], "left_semi")
         assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_join_split_hot_matches_plain(spark):
+    from tablecraft.operators.skew import join_split_hot
+
+    big = _skewed(spark)
+    dim = spark.createDataFrame([("hot", 1), ("g3", 2), ("absent", 4)], "grp string, w int")
+    for how in ("left", "inner"):
+        ours = join_split_hot(big, dim, "grp", how, max_hot=10)
+        plain = big.join(dim, "grp", how)
+        assert sorted(map(tuple, ours.select(*plain.columns).collect()), key=str) == sorted(
+            map(tuple, plain.collect()), key=str
+        )
