@@ -47,8 +47,7 @@ def fill_from_group(df: DataFrame, key: str, order_col: str, col: str) -> DataFr
     never change; the row count is unchanged.  One donor per key is chosen by
     a grouped ``min_by`` (linear in the group size, combined map-side), and
     only rows that need a value go through the join (hot keys by broadcast);
-    all others pass by
-    untouched.  Running it twice gives the same result.
+    all others pass by untouched.  Running it twice gives the same result.
     """
     donors = (
         df.filter(F.col(col).isNotNull() & F.col(key).isNotNull())
