@@ -23,14 +23,6 @@ from tablecraft.sources.workspace import ensure_checkpoint_dir
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -48,8 +40,8 @@ def number_rows(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(partition_cols)
     keys = [F.col(c).asc_nulls_first() for c in group] + list(order)
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions, so partition ids agree between the two reads below.
+    # With an explicit partition count adaptive execution keeps the range
+    # partitions as asked (it does not coalesce them).
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -9,6 +9,7 @@ executor never takes job state with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,13 +28,20 @@ def _context(spark: SparkSession):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).
-    Raises when neither is set: a job must not invent a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  A
+    local-mode session without one gets a fresh local folder; any other
+    session must name one (a machine-local folder is not shared on a
+    cluster), else this raises.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = _context(spark)
     if not root and sc is not None:
         root = sc.getCheckpointDir()
+    if not root and sc is not None and sc.master.startswith("local"):
+        # a local-mode session runs every task in this process, so a folder
+        # on this machine is shared by all of them
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablecraft-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
