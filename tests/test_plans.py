@@ -8,7 +8,8 @@ from tablecraft.plans import jobs
 PLANNED = [
     "housing_clean", "address_fill", "sales_dedupe", "audit_mismatches", "audit_reconciliation", "province_access",
     "first_visit_combined", "queue_pivot", "queue_by_hour", "visits_orphan_check", "record_link_check",
-    "sources_people_pct", "staff_top_recorders", "well_latest_test",
+    "sources_people_pct", "staff_top_recorders", "well_latest_test", "address_fill_preview", "progress_orphan_check",
+    "queue_by_source_type", "audit_coverage", "repeat_visit_queue_change",
 ]
 
 
@@ -28,3 +29,10 @@ def test_first_visit_filter_and_pruning_reach_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(visit_count), EqualTo(visit_count,1)" in plan
     assert "ReadSchema: struct<record_id:bigint,location_id:string,source_id:string,visit_count:int>" in plan
     assert "SortAggregate" not in plan
+
+
+def test_hot_key_lookups_are_broadcast(spark, sf001):
+    plan = _plan(jobs.visits_orphan_check(spark, sf001))
+    # each reference check splits off its hot keys (a bounded set) and broadcasts them
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
