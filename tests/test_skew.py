@@ -23,7 +23,13 @@ def _plain_planning(spark):
 
 
 def _largest_task_share(df) -> float:
-    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    # every column is read, so no step of the plan can be pruned away
+    rows = (
+        df.groupBy(F.spark_partition_id().alias("p"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash(*df.columns).cast("long")).alias("h"))
+        .collect()
+    )
+    sizes = [r["n"] for r in rows]
     return max(sizes) / sum(sizes)
 
 
@@ -65,3 +71,25 @@ def test_orphan_check_spreads_a_hot_key(spark):
     with _plain_planning(spark):
         found = orphans(visits, places, "location_id")
         assert [tuple(r) for r in found.collect()] == [(10**6, "GONE")]
+
+
+def test_numbering_spreads_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from tablecraft.operators.ranking import number_rows
+
+    visits = _visits_like(spark)
+    order = [F.col("record_id").asc()]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    # the hot group spans several range partitions; with 32 of them, pieces
+    # that meet in one reducer are a few percent of the rows, not a third
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        with _plain_planning(spark):
+            plain = visits.withColumn("n", F.row_number().over(Window.partitionBy("location_id").orderBy(*order)))
+            ours = number_rows(visits, order, ["location_id"], out="n")
+            assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, plain.select(*ours.columns).collect()))
+            assert _largest_task_share(plain) > 0.3
+            assert _largest_task_share(ours) < 0.15
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
