@@ -6,6 +6,7 @@
   and names it; later reads use the stored rows and the lineage is cut.
 * ``replace_table`` commits a DataFrame with a declared schema as a new
   version of a table (see ``VersionedTable``).
+* ``write_csv`` exports rows as CSV without trimming their values.
 """
 
 from __future__ import annotations
@@ -44,3 +45,20 @@ def replace_table(df: DataFrame, schema: StructType, root: str, tag: str) -> Dat
     table = VersionedTable(df.sparkSession, root)
     table.replace(shaped, tag=tag)
     return table.read(schema)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Export ``df`` as CSV files with a header, keeping values exactly.
+
+    Spark's CSV writer trims leading and trailing spaces by default; here
+    they are kept, so ``tables.load_csv`` with the same schema reads back the
+    same rows.  Fails if ``path`` exists.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )

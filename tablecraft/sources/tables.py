@@ -44,3 +44,22 @@ def load(spark: SparkSession, root: str, name: str, schema: StructType | None =
 def load_many(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     """Load several tables of one dataset, keyed by name."""
     return {n: load(spark, root, n) for n in names}
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+    """Read CSV exports (a file, folder or glob) with a declared schema.
+
+    No schema inference (one pass, types fixed up front); rows that do not
+    fit the schema fail the read rather than turning into NULLs silently.
+    Leading and trailing spaces inside values are kept.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", str(header).lower())
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .csv(path)
+    )

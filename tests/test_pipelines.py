@@ -193,3 +193,17 @@ def test_versioned_table_upsert_and_compact(spark, scratch):
     table.compact(tag="c1")
     assert table.deltas_since_snapshot() == 0
     assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
+
+
+def test_csv_export_round_trip(spark, odd, scratch):
+    from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA
+    from tablecraft.sources.sinks import write_csv
+    from tablecraft.sources.tables import load_csv
+
+    # statements with surrounding spaces, curly quotes and commas must survive
+    report = load(spark, odd, "auditor_report", AUDITOR_REPORT_SCHEMA)
+    folder = os.path.join(scratch, "auditor-csv")
+    write_csv(report, folder)
+    back = load_csv(spark, folder, AUDITOR_REPORT_SCHEMA)
+    assert back.schema == report.schema
+    _same(back, report)
