@@ -207,3 +207,68 @@ def test_csv_export_round_trip(spark, odd, scratch):
     back = load_csv(spark, folder, AUDITOR_REPORT_SCHEMA)
     assert back.schema == report.schema
     _same(back, report)
+
+
+def test_queue_mean_skips_zero_and_keeps_empty_groups(spark):
+    from tablecraft.operators.shares import rounded_mean_skipping
+
+    df = spark.createDataFrame([("a", 0), ("a", 10), ("a", 20), ("b", 0), ("b", None)], "g string, q int")
+    got = {r.g: r.m for r in df.groupBy("g").agg(rounded_mean_skipping("q").alias("m")).collect()}
+    assert got == {"a": 15, "b": None}
+
+
+def test_share_edge_cases(spark):
+    from tablecraft.operators.shares import category_shares
+
+    rows = [("P1", "well", 29), ("P1", "river", 171), ("P2", "well", 0), ("P2", "Shared tap", 0),
+            (None, "well", 50), ("P3", "odd_type", 10), ("P3", "river", None)]
+    df = spark.createDataFrame(rows, "province string, t string, people int")
+    got = {r.province: (r.well, r.river) for r in category_shares(df, ["province"], "t", "people", ["well", "river"])
+           .collect()}
+    # 29 of 200 rounds to 15 and 171 of 200 to 86; a zero total gives NULL; an
+    # unlisted type counts in the total; a NULL province gives no row
+    assert got == {"P1": (15, 86), "P2": (None, None), "P3": (0, 0)}
+
+
+def test_mismatch_rules_on_built_rows(spark):
+    import datetime as dt
+
+    from tablecraft.plans.audit import audit_mismatches
+
+    d = dt.datetime(2022, 1, 1, 9, 0)
+    auditor = spark.createDataFrame(
+        [("L1", "well", 5, "note a"), ("L1", "well", 5, "note a"), ("L2", "river", None, "note b"),
+         ("L3", "well", 7, "note c")],
+        "location_id string, type_of_water_source string, true_water_source_score int, statements string")
+    visits = spark.createDataFrame(
+        [(1, "L1", "S1", d, 1, 0, 10), (1, "L1", "S1", d, 1, 0, 10), (2, "L2", "S2", d, 1, 0, 10),
+         (3, "L3", "S3", d, 1, 0, 10), (4, "L3", "S3", d, 2, 0, 10)],
+        "record_id long, location_id string, source_id string, time_of_record timestamp_ntz, visit_count int, "
+        "time_in_queue int, assigned_employee_id long")
+    scores = spark.createDataFrame([(1, 4, 1), (2, 3, 1), (3, 7, 1), (4, 1, 2)],
+                                   "record_id long, subjective_quality_score int, visit_count int")
+    staff = spark.createDataFrame([(10, "Field Agent")], "assigned_employee_id long, employee_name string")
+    got = [tuple(r) for r in audit_mismatches(auditor, visits, scores, staff).collect()]
+    # the repeated auditor row and visit count once; a NULL auditor score and a
+    # differing score on a second visit are no mismatch
+    assert got == [("L1", "well", 5, 4, 1, "Field Agent", "note a")]
+
+
+def test_loaded_backlog_passes_every_check(spark, sf001, scratch):
+    from tablecraft.plans import checks
+
+    log = VersionedTable(spark, os.path.join(scratch, "backlog-checked"))
+    existing = load(spark, sf001, "project_progress")
+    log.replace(existing, tag="existing")
+    ws = load(spark, sf001, "water_source")
+    args = [ws] + [load(spark, sf001, t) for t in ("well_pollution", "visits", "location")]
+    load_backlog(spark, log, *args, quarantine_root=os.path.join(scratch, "backlog-checked-q"))
+    new = log.read(PROJECT_PROGRESS_SCHEMA).join(existing.select("Project_id"), "Project_id", "left_anti")
+    assert new.count() > 0
+    assert new.filter(F.col("Source_status") != "Backlog").count() == 0
+    assert new.filter(F.col("Date_of_completion").isNotNull() | F.col("Comments").isNotNull()).count() == 0
+    full = log.read(PROJECT_PROGRESS_SCHEMA)
+    assert checks.progress_key_check(full).count() == checks.progress_key_check(existing).count()
+    for check in (checks.progress_required_check, checks.progress_status_check, checks.progress_length_check):
+        assert check(new).count() == 0
+    assert checks.progress_orphan_check(new, ws).count() == 0
