@@ -247,17 +247,22 @@ def approx_distinct_parcels(housing: DataFrame, rsd: float = 0.005) -> DataFrame
     return housing.agg(F.approx_count_distinct("ParcelID", rsd=rsd).cast("bigint").alias("parcels"))
 
 
-def clean_sales(housing: DataFrame) -> DataFrame:
-    """The clean sales table from raw sales (see module docstring for the steps)."""
+def clean_sales(housing: DataFrame, fill: bool = True) -> DataFrame:
+    """The clean sales table from raw sales (see module docstring for the steps).
+
+    ``fill=False`` skips the address fill, for input known to need none
+    (sales without a parcel are never filled).
+    """
     raw_cols = [c for c in housing.columns if c not in RAW_COLUMNS_DROPPED]
     added = [
         "SaleDateConverted", "PropertySpliteAddress", "PropertySpliteCity",
         "OwnerSpliteAddress", "OwnerSpliteCity", "OwnerSpliteState",
     ]
+    steps = housing.withColumn("SaleDateConverted", F.to_date("SaleDate"))
+    if fill:
+        steps = steps.transform(address_fill)
     steps = (
-        housing.withColumn("SaleDateConverted", F.to_date("SaleDate"))
-        .transform(address_fill)
-        .transform(split_property_address)
+        steps.transform(split_property_address)
         .transform(split_owner_address)
         .transform(recode_vacancy)
     )

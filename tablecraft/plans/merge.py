@@ -49,7 +49,10 @@ def merge_changes(clean: DataFrame, history: DataFrame, batch: DataFrame) -> tup
         term = history[k].eqNullSafe(keys[k])
         same_key = term if same_key is None else same_key & term
     rivals = history.filter(F.col("ParcelID").isNull()).join(keys, same_key, "left_semi")
-    loose_kept = clean_sales(rivals.unionByName(loose)).join(loose.select("UniqueID"), "UniqueID", "left_semi")
+    # sales without a parcel are never filled, so their clean skips the fill
+    loose_kept = clean_sales(rivals.unionByName(loose), fill=False).join(
+        loose.select("UniqueID"), "UniqueID", "left_semi"
+    )
 
     removed = semi_join_split_hot(clean, parcels, "ParcelID").select("UniqueID")
     added = recleaned.unionByName(loose_kept.select(*recleaned.columns)).select(*clean.columns)
