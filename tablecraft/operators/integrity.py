@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.operators.ranking import number_rows
-from tablecraft.operators.skew import semi_join_split_hot
+from tablecraft.operators.skew import key_counts, semi_join_split_hot
 
 # Parameter lists up to this many entries are shipped to executors as a
 # broadcast table; longer ones go through an ordinary join.
@@ -70,11 +70,12 @@ def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
     handles hot keys by broadcast (``semi_join_split_hot``).
     """
     parent_key = parent_key or child_key
-    keys = child.select(F.col(child_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    known = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull())
-    missing = keys.join(known, "_k", "left_anti")
+    # one grouped count of the child's keys gives both the distinct keys and the hot ones
+    counts = key_counts(child, child_key)
+    known = parent.select(F.col(parent_key).alias(child_key)).filter(F.col(child_key).isNotNull())
+    missing = counts.select(child_key).join(known, child_key, "left_anti")
     # the child may hold a hot key; its rows are matched by broadcast
-    return semi_join_split_hot(child, missing, child_key, "_k")
+    return semi_join_split_hot(child, missing, child_key, counts=counts)
 
 
 def _param_table(df: DataFrame, rows, schema: T.StructType) -> DataFrame:

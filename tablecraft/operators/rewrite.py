@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.skew import join_split_hot
+from tablecraft.sources.workspace import ensure_checkpoint_dir
 
 
 def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -54,7 +55,10 @@ def fill_from_group(df: DataFrame, key: str, order_col: str, col: str) -> DataFr
         .groupBy(key)
         .agg(F.min_by(F.col(col), F.col(order_col)).alias("_donor"))
     )
-    needs = df.filter(F.col(col).isNull() & F.col(key).isNotNull())
+    # the rows needing a value are few and are read several times (hot-key
+    # split, join); they are materialized once in the shared checkpoint folder
+    ensure_checkpoint_dir(df.sparkSession)
+    needs = df.filter(F.col(col).isNull() & F.col(key).isNotNull()).checkpoint(eager=True)
     filled = (
         join_split_hot(needs, donors, key, "left")
         .withColumn(col, F.col("_donor"))

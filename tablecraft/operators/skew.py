@@ -65,28 +65,35 @@ def salted_join(
 MAX_HOT_KEYS = 1000
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Rows per non-NULL ``key`` (column ``_n``), combined map-side."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS, counts: DataFrame | None = None) -> DataFrame:
     """Keys of ``df`` holding more than 1/``max_hot`` of its rows (fewer than ``max_hot`` keys).
 
-    One grouped count (combined map-side) and the total as a scalar subquery.
+    From ``counts`` (``key_counts(df, key)``) when given; the total is a
+    scalar subquery over the counts.
     """
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = key_counts(df, key) if counts is None else counts
     total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") * F.lit(max_hot) > total).select(key)
 
 
 def semi_join_split_hot(df: DataFrame, keys: DataFrame, key: str, keys_col: str | None = None,
-                        max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+                        max_hot: int = MAX_HOT_KEYS, counts: DataFrame | None = None) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys`` (a left semi join), safe for hot keys.
 
     Rows with a hot key are matched against the hot part of ``keys`` by
     broadcast (both sides of that lookup are bounded by ``max_hot``); all
     other rows take an ordinary shuffled semi join, where no key is hot.
-    ``keys`` may be large.
+    ``keys`` may be large.  ``counts`` (``key_counts(df, key)``) may be passed
+    when the caller already has them.
     """
     keys_col = keys_col or key
     wanted = keys.select(F.col(keys_col).alias(key)).filter(F.col(key).isNotNull())
-    hot = F.broadcast(hot_keys(df, key, max_hot))
+    hot = F.broadcast(hot_keys(df, key, max_hot, counts))
     wanted_hot = F.broadcast(wanted.join(hot, key, "left_semi"))
     hot_rows = df.join(hot, key, "left_semi").join(wanted_hot, key, "left_semi")
     cold_rows = df.join(hot, key, "left_anti").join(wanted, key, "left_semi")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tablecraft.operators.skew import semi_join_split_hot
 from tablecraft.plans.housing import SALE_KEY, clean_sales
 from tablecraft.sources.store import VersionedTable
+from tablecraft.sources.workspace import ensure_checkpoint_dir
 
 
 def merge_changes(clean: DataFrame, history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +41,10 @@ def merge_changes(clean: DataFrame, history: DataFrame, batch: DataFrame) -> tup
     touched = semi_join_split_hot(history, parcels, "ParcelID").unionByName(
         batch.filter(F.col("ParcelID").isNotNull())
     )
-    recleaned = clean_sales(touched)
+    # the cleaning steps read their input several times; the raw rows of the
+    # touched parcels are materialized once in the shared checkpoint folder
+    ensure_checkpoint_dir(touched.sparkSession)
+    recleaned = clean_sales(touched.checkpoint(eager=True))
 
     loose = batch.filter(F.col("ParcelID").isNull())
     keys = loose.select(*SALE_KEY).distinct()
