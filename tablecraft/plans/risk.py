@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.ranking import number_rows
 from tablecraft.plans.audit import first_visits
+from tablecraft.sources.workspace import ensure_checkpoint_dir
 
 CATEGORICAL = ("score_key", "type_of_water_source", "location_type", "province_name")
 NUMERIC = ("surveyor_score", "queue_minutes", "people_served", "employee_rate", "employee_audits")
@@ -157,7 +158,10 @@ def mismatch_risk(
     assigned_employee_id, employee_name, type_of_water_source, surveyor_score,
     mismatch_risk.
     """
-    features = visit_features(visits, water_quality, water_source, location)
+    # the features (a four-table join) feed both training and scoring; they
+    # are materialized once in the shared checkpoint folder
+    ensure_checkpoint_dir(visits.sparkSession)
+    features = visit_features(visits, water_quality, water_source, location).checkpoint(eager=True)
     # the audited visits are a few percent of first visits; keep them for
     # every optimizer iteration
     labelled = audit_labels(auditor_report, features).persist()
