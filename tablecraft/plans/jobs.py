@@ -30,50 +30,62 @@ def _auditor(spark: SparkSession, root: str) -> DataFrame:
 # --- sales ------------------------------------------------------------------
 
 def sale_date_convert(spark, root):
+    """Each sale with the calendar date of its sale timestamp."""
     return housing.sale_date_convert(_t(spark, root, "housing"))
 
 
 def missing_address_rows(spark, root):
+    """Sales whose property address is missing."""
     return housing.missing_address_rows(_t(spark, root, "housing"))
 
 
 def address_fill_preview(spark, root):
+    """For each address-less sale, every other sale of its parcel and the address it offers."""
     return housing.address_fill_preview(_t(spark, root, "housing"))
 
 
 def address_fill(spark, root):
+    """Sales with missing addresses filled from the lowest-id sale of the same parcel."""
     return housing.address_fill(_t(spark, root, "housing"))
 
 
 def property_address_split(spark, root):
+    """Property addresses split at the first comma into street and city."""
     return housing.property_address_split(_t(spark, root, "housing"))
 
 
 def owner_address_split(spark, root):
+    """Owner addresses split into street, city and state, counted from the right."""
     return housing.owner_address_split(_t(spark, root, "housing"))
 
 
 def sold_as_vacant_recode(spark, root):
+    """The vacancy flag with exactly 'Y' and 'N' spelled out."""
     return housing.sold_as_vacant_recode(_t(spark, root, "housing"))
 
 
 def sales_dedupe(spark, root):
+    """Raw sales with repeated records removed, keeping the lowest id."""
     return housing.sales_dedupe(_t(spark, root, "housing"))
 
 
 def sales_fill_missing(spark, root):
+    """Sales with NULLs in chosen text columns replaced by constants."""
     return housing.sales_fill_missing(_t(spark, root, "housing"))
 
 
 def parcel_sale_history(spark, root):
+    """Each sale beside the previous and next sale of its parcel."""
     return housing.parcel_sale_history(_t(spark, root, "housing"))
 
 
 def land_use_rank(spark, root):
+    """Land-use classes by number of sales, ranked without gaps."""
     return housing.land_use_rank(_t(spark, root, "housing"))
 
 
 def approx_distinct_parcels(spark, root):
+    """Estimated number of distinct parcels with sales."""
     return housing.approx_distinct_parcels(_t(spark, root, "housing"))
 
 
@@ -105,95 +117,118 @@ def staff_contact_update(spark, root):
 
 
 def staff_phone_lengths(spark, root):
+    """Phone numbers with their length in bytes, to find padded values."""
     return exploration.staff_phone_lengths(_t(spark, root, "employee"))
 
 
 def staff_per_town(spark, root):
+    """Named employees per town."""
     return exploration.staff_per_town(_t(spark, root, "employee"))
 
 
 def staff_fewest_visits(spark, root):
+    """The two employees who recorded the fewest visits."""
     return exploration.staff_fewest_visits(_t(spark, root, "visits"))
 
 
 def staff_lookup(spark, root):
+    """Full employee rows of the employees with the fewest visits."""
     fewest = exploration.staff_fewest_visits(_t(spark, root, "visits"))
     return exploration.staff_lookup(_t(spark, root, "employee"), fewest)
 
 
 def staff_top_recorders(spark, root):
+    """The three employees who recorded the most visits, with names."""
     return exploration.staff_top_recorders(_t(spark, root, "visits"), _t(spark, root, "employee"))
 
 
 def locations_per_town(spark, root):
+    """Locations per town name, namesakes across provinces merged."""
     return exploration.locations_per_town(_t(spark, root, "location"))
 
 
 def locations_per_province(spark, root):
+    """Locations per province."""
     return exploration.locations_per_province(_t(spark, root, "location"))
 
 
 def locations_per_province_town(spark, root):
+    """Locations per town and province, by province then count."""
     return exploration.locations_per_province_town(_t(spark, root, "location"))
 
 
 def locations_rural_urban(spark, root):
+    """Rural against urban locations, by town name."""
     return exploration.locations_rural_urban(_t(spark, root, "location"))
 
 
 def locations_per_type(spark, root):
+    """Locations per recorded location type."""
     return exploration.locations_per_type(_t(spark, root, "location"))
 
 
 def sources_totals(spark, root):
+    """Number of water sources and people served."""
     return exploration.sources_totals(_t(spark, root, "water_source"))
 
 
 def sources_per_family(spark, root):
+    """Sources counted as rivers, wells or taps."""
     return exploration.sources_per_family(_t(spark, root, "water_source"))
 
 
 def sources_avg_people(spark, root):
+    """Rounded mean people served per source type."""
     return exploration.sources_avg_people(_t(spark, root, "water_source"))
 
 
 def sources_total_people(spark, root):
+    """People served per source type, largest first."""
     return exploration.sources_total_people(_t(spark, root, "water_source"))
 
 
 def sources_people_pct(spark, root):
+    """Each source type's whole-number share of all people served."""
     return exploration.sources_people_pct(_t(spark, root, "water_source"))
 
 
 def sources_type_rank(spark, root):
+    """Source types ranked by people served."""
     return exploration.sources_type_rank(_t(spark, root, "water_source"))
 
 
 def river_priority(spark, root):
+    """Rivers numbered by people served, most first."""
     return exploration.source_priority(_t(spark, root, "water_source"), ("river",))
 
 
 def source_priority_all_types(spark, root):
+    """Sources numbered by people served within every type."""
     return exploration.source_priority(_t(spark, root, "water_source"), None)
 
 
 def survey_duration(spark, root):
+    """First and last visit and the whole days between them."""
     return exploration.survey_duration(_t(spark, root, "visits"))
 
 
 def queue_overall(spark, root):
+    """Mean queue time over visits with a queue."""
     return exploration.queue_overall(_t(spark, root, "visits"))
 
 
 def queue_by_weekday(spark, root):
+    """Rounded mean queue time per weekday."""
     return exploration.queue_by_weekday(_t(spark, root, "visits"))
 
 
 def queue_by_hour(spark, root):
+    """Rounded mean queue time per hour of the day."""
     return exploration.queue_by_hour(_t(spark, root, "visits"))
 
 
 def queue_pivot(spark, root):
+    """Rounded mean queue time, hours by weekdays."""
     return exploration.queue_pivot(_t(spark, root, "visits"))
 
 
@@ -206,22 +241,27 @@ def _mismatches(spark, root):
 
 
 def audit_mismatches(spark, root):
+    """First-visit scores that differ from the auditor's."""
     return _mismatches(spark, root)
 
 
 def audit_error_counts(spark, root):
+    """Score mismatches per surveyor name."""
     return audit.audit_error_counts(_mismatches(spark, root))
 
 
 def audit_mean_errors(spark, root):
+    """Mean mismatch count over the names with mismatches."""
     return audit.audit_mean_errors(audit.audit_error_counts(_mismatches(spark, root)))
 
 
 def audit_suspects(spark, root):
+    """Surveyor names with more mismatches than the mean."""
     return audit.audit_suspects(audit.audit_error_counts(_mismatches(spark, root)))
 
 
 def audit_reconciliation(spark, root):
+    """Every mismatch recorded by a surveyor above the mean mismatch count."""
     return audit.audit_reconciliation(
         spark, _auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"),
         _t(spark, root, "employee"),
@@ -229,14 +269,17 @@ def audit_reconciliation(spark, root):
 
 
 def audit_agreement_rate(spark, root):
+    """Share of audited first visits whose scores agree."""
     return audit.audit_agreement_rate(_auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"))
 
 
 def audit_coverage(spark, root):
+    """Locations audited, first-visited, or both."""
     return audit.audit_coverage(_auditor(spark, root), _t(spark, root, "visits"))
 
 
 def employee_audit_scorecard(spark, root):
+    """Audited visits, mismatches and mismatch percentage per employee id."""
     return audit.employee_audit_scorecard(
         _auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"), _t(spark, root, "employee")
     )
@@ -245,10 +288,12 @@ def employee_audit_scorecard(spark, root):
 # --- planning ---------------------------------------------------------------
 
 def well_latest_test(spark, root):
+    """The latest pollution test of each tested source."""
     return planning.well_latest_test(_t(spark, root, "well_pollution"))
 
 
 def first_visit_combined(spark, root):
+    """One analysis row per first visit with place, source, people, queue and latest test."""
     return planning.first_visit_combined(
         _t(spark, root, "location"), _t(spark, root, "visits"), _t(spark, root, "water_source"),
         _t(spark, root, "well_pollution"),
@@ -256,6 +301,7 @@ def first_visit_combined(spark, root):
 
 
 def province_access(spark, root):
+    """Per province, the share of surveyed people on each source type."""
     combined = planning.first_visit_combined(
         _t(spark, root, "location"), _t(spark, root, "visits"), _t(spark, root, "water_source"), None
     )
@@ -263,6 +309,7 @@ def province_access(spark, root):
 
 
 def town_access_report(spark, root):
+    """Per town, the share of surveyed people on each source type, low home-tap access flagged."""
     return planning.town_access_report(
         spark, _t(spark, root, "location"), _t(spark, root, "visits"), _t(spark, root, "water_source")
     )
@@ -284,22 +331,27 @@ def improvement_backlog_load(spark, root):
 # --- checks -----------------------------------------------------------------
 
 def progress_key_check(spark, root):
+    """Project ids missing or used more than once."""
     return checks.progress_key_check(_t(spark, root, "project_progress"))
 
 
 def progress_required_check(spark, root):
+    """Projects without a source id."""
     return checks.progress_required_check(_t(spark, root, "project_progress"))
 
 
 def progress_status_check(spark, root):
+    """Projects whose status is outside the allowed list."""
     return checks.progress_status_check(_t(spark, root, "project_progress"))
 
 
 def progress_length_check(spark, root):
+    """Project values longer than their declared width."""
     return checks.progress_length_check(_t(spark, root, "project_progress"))
 
 
 def progress_orphan_check(spark, root):
+    """Projects naming a source the source table lacks."""
     return checks.progress_orphan_check(_t(spark, root, "project_progress"), _t(spark, root, "water_source"))
 
 
@@ -338,14 +390,17 @@ def progress_cascade_update(spark, root, renames=None):
 
 
 def auditor_width_check(spark, root):
+    """Auditor report values longer than their declared width."""
     return checks.auditor_width_check(_auditor(spark, root))
 
 
 def visits_repeated_records(spark, root):
+    """Visit record ids stored more than once."""
     return checks.visits_repeated_records(_t(spark, root, "visits"))
 
 
 def visits_orphan_check(spark, root):
+    """Visits naming a location, source or employee that does not exist."""
     return checks.visits_orphan_check(
         _t(spark, root, "visits"), _t(spark, root, "location"), _t(spark, root, "water_source"),
         _t(spark, root, "employee"),
@@ -353,10 +408,12 @@ def visits_orphan_check(spark, root):
 
 
 def record_link_check(spark, root):
+    """Record ids present in only one of visits and quality scores."""
     return checks.record_link_check(_t(spark, root, "visits"), _t(spark, root, "water_quality"))
 
 
 def table_inventory(spark, root):
+    """Stored row count of every sales and survey table."""
     names = SALES_TABLES + SURVEY_TABLES
     return inventory.table_inventory({n: _t(spark, root, n) for n in names})
 
@@ -412,6 +469,7 @@ def audit_mismatch_stream(spark, root):
 # --- estimates and models -------------------------------------------------------
 
 def queue_time_quantiles(spark, root):
+    """Approximate median and 90th-percentile queue time per hour."""
     return exploration.queue_time_quantiles(_t(spark, root, "visits"))
 
 
@@ -458,24 +516,29 @@ AUDITOR_REPORT_LOAD_SQL = "SELECT * FROM auditor_report"
 
 
 def queue_by_source_type(spark, root):
+    """Rounded mean queue time per source type over all visits."""
     return exploration.queue_by_source_type(_t(spark, root, "visits"), _t(spark, root, "water_source"))
 
 
 def project_status_by_town(spark, root):
+    """Projects per province, town and status."""
     return planning.project_status_by_town(_t(spark, root, "project_progress"))
 
 
 def employee_error_trend(spark, root):
+    """Audited visits and mismatches per employee and month."""
     return audit.employee_error_trend(
         _auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"), _t(spark, root, "employee")
     )
 
 
 def pollution_by_province(spark, root):
+    """Tested sources per province by latest result."""
     return planning.pollution_by_province(
         _t(spark, root, "well_pollution"), _t(spark, root, "visits"), _t(spark, root, "location")
     )
 
 
 def repeat_visit_queue_change(spark, root):
+    """Queue at each location's first visit against its later visits."""
     return exploration.repeat_visit_queue_change(_t(spark, root, "visits"))
