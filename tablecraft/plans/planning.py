@@ -161,17 +161,29 @@ TOWN_ACCESS_REPORT_SQL = (
 
 # --- improvement backlog ---------------------------------------------------
 
-def improvement_action(source_type: Column, results: Column, queue: Column) -> Column:
-    """The improvement for a source, first matching rule wins (exact case)."""
+def improvement_action(
+    source_type: Column, results: Column, queue: Column, ignore_case: bool = False, fallback: str = NO_ACTION
+) -> Column:
+    """The improvement for a source, first matching rule wins.
+
+    Types and result words match exactly unless ``ignore_case``; a source no
+    rule matches gets the text ``fallback``.
+    """
+    t = F.lower(source_type) if ignore_case else source_type
+    r = F.lower(results) if ignore_case else results
+
+    def word(w: str) -> str:
+        return w.lower() if ignore_case else w
+
     taps = F.floor(queue / F.lit(TAPS_PER_QUEUE_MINUTES)).cast("bigint").cast("string")
     return (
-        F.when((source_type == "well") & results.contains("Chemical"), F.lit(ACTION_RO_FILTER))
-        .when((source_type == "well") & results.contains("Biological"), F.lit(ACTION_UV_FILTER))
-        .when(source_type == "river", F.lit(ACTION_DRILL_WELL))
-        .when((source_type == "shared_tap") & (queue >= TAPS_PER_QUEUE_MINUTES),
+        F.when((t == "well") & r.contains(word("Chemical")), F.lit(ACTION_RO_FILTER))
+        .when((t == "well") & r.contains(word("Biological")), F.lit(ACTION_UV_FILTER))
+        .when(t == "river", F.lit(ACTION_DRILL_WELL))
+        .when((t == "shared_tap") & (queue >= TAPS_PER_QUEUE_MINUTES),
               F.concat(F.lit("Install "), taps, F.lit(" taps nearby")))
-        .when(source_type == "tap_in_home_broken", F.lit(ACTION_DIAGNOSE))
-        .otherwise(F.lit(NO_ACTION))
+        .when(t == "tap_in_home_broken", F.lit(ACTION_DIAGNOSE))
+        .otherwise(F.lit(fallback))
     )
 
 

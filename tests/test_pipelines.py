@@ -129,6 +129,9 @@ def test_backlog_rules_on_built_rows(spark):
     got = [r[0] for r in df.select(improvement_action(F.col("t"), F.col("r"), F.col("q"))).collect()]
     assert got == ["Install RO filter", "null", "null", "Install 1 taps nearby", "Install 1 taps nearby",
                    "Install 2 taps nearby", "Drill well", "Diagnose local infrastructure", "null"]
+    loose = df.select(improvement_action(F.col("t"), F.col("r"), F.col("q"), ignore_case=True, fallback="none"))
+    assert [r[0] for r in loose.collect()][-1] == "Install RO filter"
+    assert [r[0] for r in loose.collect()][1] == "none"
 
 
 def test_low_access_flag(spark):
