@@ -223,11 +223,11 @@ def validate_new_projects(new_rows: DataFrame, water_source: DataFrame) -> tuple
     status in the allowed list.  Quarantined rows carry ``rule`` naming the
     first rule they break.
     """
-    widths = {c: w for c, w in PROJECT_PROGRESS_WIDTHS.items()}
     too_long = None
-    for c, w in widths.items():
+    for c, w in PROJECT_PROGRESS_WIDTHS.items():
         cond = F.length(F.col(c)) > w
         too_long = cond if too_long is None else too_long | cond
+    # distinct: the aggregate is hash-partitioned by id, so the join reuses it
     known = water_source.select(F.col("source_id").alias("_known")).distinct()
     checked = new_rows.join(known, new_rows["source_id"] == known["_known"], "left")
     rule = (
