@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.ranking import number_rows
+from tablecraft.operators.skew import join_split_hot
 from tablecraft.plans.audit import first_visits
 from tablecraft.sources.workspace import ensure_checkpoint_dir
 
@@ -106,7 +107,8 @@ def with_employee_rates(rows: DataFrame, rates: DataFrame, base_rate, leave_one_
     the row's own label is taken out first, so a training row never sees
     itself.  Employees without audits get the base rate.
     """
-    joined = rows.join(rates, "assigned_employee_id", "left")
+    # one employee may have recorded a large share of the visits
+    joined = join_split_hot(rows, rates, "assigned_employee_id", "left")
     audits = F.coalesce(F.col("_audits"), F.lit(0)).cast("double")
     errors = F.coalesce(F.col("_errors"), F.lit(0.0))
     if leave_one_out:
