@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators.dedupe import distinct_records
 from tablecraft.plans.sqltext import FIRST_VISITS_SQL
-from tablecraft.sources.sinks import publish_view
+from tablecraft.sources.sinks import snapshot
 
 MISMATCH_VIEW = "incorrect_records"
 
@@ -142,11 +142,12 @@ def audit_reconciliation(
     """Every mismatch recorded by a surveyor whose mismatch count is above the mean.
 
     The mismatch set is published as the view ``incorrect_records``; the
-    counts and the evidence both read that view, and it is persisted so the
-    four-table join runs once for both.
+    counts and the evidence both read that view, and it is a snapshot
+    (checkpointed once in the shared folder) so the four-table join runs
+    once for both.
     """
-    mismatches = audit_mismatches(auditor_report, visits, water_quality, employee).persist()
-    published = publish_view(mismatches, MISMATCH_VIEW)
+    mismatches = audit_mismatches(auditor_report, visits, water_quality, employee)
+    published = snapshot(mismatches, MISMATCH_VIEW)
     suspects = audit_suspects(audit_error_counts(published))
     return audit_evidence(published, suspects)
 
