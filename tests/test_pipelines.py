@@ -275,3 +275,12 @@ def test_loaded_backlog_passes_every_check(spark, sf001, scratch):
     for check in (checks.progress_required_check, checks.progress_status_check, checks.progress_length_check):
         assert check(new).count() == 0
     assert checks.progress_orphan_check(new, ws).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from tablecraft.__main__ import job_names, main
+
+    assert {"province_access", "housing_clean", "visits_stream_ingest"} <= set(job_names())
+    out = os.path.join(scratch, "cli-province-access")
+    assert main(["province_access", sf001, out]) == 0
+    _same(spark.read.parquet(out), jobs.province_access(spark, sf001))
