@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.plans import audit, checks, exploration, housing, inventory, planning
 from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA
 from tablecraft.sources.store import VersionedTable
-from tablecraft.sources.tables import SALES_TABLES, SURVEY_TABLES, load
+from tablecraft.sources.tables import SALES_TABLES, SURVEY_TABLES, load, table_path
 from tablecraft.sources.workspace import new_run_folder
 
 
@@ -420,10 +420,10 @@ def table_inventory(spark, root):
 
 # --- streaming ----------------------------------------------------------------
 
-def _visit_source(root: str):
-    from tablecraft.streaming.visits import StreamSource
+def _visit_source(spark, root: str):
+    from tablecraft.streaming.visits import table_stream_source
 
-    return StreamSource(root, pattern="visits.parquet")
+    return table_stream_source(spark, table_path(root, "visits"))
 
 
 def visits_stream_ingest(spark, root):
@@ -431,7 +431,7 @@ def visits_stream_ingest(spark, root):
     from tablecraft.streaming.visits import read_files, start_ingest
 
     out = new_run_folder(spark, "visits_stream_ingest")
-    for q in start_ingest(spark, _visit_source(root), out):
+    for q in start_ingest(spark, _visit_source(spark, root), out):
         q.awaitTermination()
     return read_files(spark, f"{out}/visits")
 
@@ -441,7 +441,7 @@ def queue_by_hour_stream(spark, root):
     from tablecraft.streaming.visits import start_queue_by_hour
 
     out = new_run_folder(spark, "queue_by_hour_stream")
-    start_queue_by_hour(spark, _visit_source(root), out).awaitTermination()
+    start_queue_by_hour(spark, _visit_source(spark, root), out).awaitTermination()
     return VersionedTable(spark, f"{out}/queue_by_hour").read()
 
 
@@ -450,7 +450,7 @@ def daily_visits_stream(spark, root):
     from tablecraft.streaming.visits import start_daily_visits
 
     out = new_run_folder(spark, "daily_visits_stream")
-    start_daily_visits(spark, _visit_source(root), out).awaitTermination()
+    start_daily_visits(spark, _visit_source(spark, root), out).awaitTermination()
     return VersionedTable(spark, f"{out}/daily_visits").read()
 
 
@@ -460,7 +460,7 @@ def audit_mismatch_stream(spark, root):
 
     out = new_run_folder(spark, "audit_mismatch_stream")
     start_audit_mismatches(
-        spark, _visit_source(root), _auditor(spark, root), _t(spark, root, "water_quality"),
+        spark, _visit_source(spark, root), _auditor(spark, root), _t(spark, root, "water_quality"),
         _t(spark, root, "employee"), out,
     ).awaitTermination()
     return spark.read.parquet(f"{out}/mismatches")

@@ -36,6 +36,21 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
+def table_stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> StreamSource:
+    """A stream over a stored table, whether it is one Parquet file or a folder of them.
+
+    A file stream source watches a folder; a single-file table is watched
+    through its parent folder with a filter on its file name.  The table's
+    files are listed by Spark itself, so any file system works.
+    """
+    path = path.rstrip("/")
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return StreamSource(path.rsplit("/", 1)[0], pattern=name, max_files_per_trigger=max_files_per_trigger)
+    return StreamSource(path, max_files_per_trigger=max_files_per_trigger)
+
+
 def bad_visit(visits: DataFrame | None = None) -> Column:
     """A visit row is bad when source_id or time_in_queue is missing, the queue
     is negative, or visit_count is below 1."""

@@ -85,3 +85,19 @@ def test_streams_restart_without_loss_or_repeats(spark, odd, scratch):
     _same(daily, daily_visits(visits))
     found = spark.read.parquet(os.path.join(out, "mismatches"))
     _same(found, audit.audit_mismatches(auditor, visits, wq, emp))
+
+
+def test_stream_source_for_file_and_folder_tables(spark, sf001, scratch):
+    from tablecraft.sources.tables import table_path
+    from tablecraft.streaming.visits import table_stream_source
+
+    single = table_stream_source(spark, table_path(sf001, "visits"))
+    assert single.pattern == "visits.parquet" and single.folder == sf001
+    folder = os.path.join(scratch, f"folder-table-{uuid.uuid4().hex[:6]}", "visits.parquet")
+    load(spark, sf001, "visits").repartition(3).write.parquet(folder)
+    many = table_stream_source(spark, folder)
+    assert many.pattern is None and many.folder == folder
+    out = os.path.join(scratch, f"folder-ingest-{uuid.uuid4().hex[:6]}")
+    for q in start_ingest(spark, many, out):
+        q.awaitTermination()
+    assert read_files(spark, os.path.join(out, "visits")).count() > 0
