@@ -421,8 +421,10 @@ def table_inventory(spark, root):
 # --- streaming ----------------------------------------------------------------
 
 def _visit_source(spark, root: str):
-    from tablecraft.streaming.visits import table_stream_source
+    from tablecraft.streaming.visits import prefer_rocksdb_state, table_stream_source
 
+    # each run starts fresh checkpoints, so the state provider can be chosen here
+    prefer_rocksdb_state(spark)
     return table_stream_source(spark, table_path(root, "visits"))
 
 

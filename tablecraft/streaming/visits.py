@@ -176,6 +176,21 @@ FROM visits GROUP BY 1
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use RocksDB for streaming state unless the session chose a provider other than the default.
+
+    The visit streams keep every record id they have seen; the default
+    provider holds that state (and recent versions of it) on the JVM heap.
+    """
+    current = spark.conf.get(PROVIDER_CONF, DEFAULT_PROVIDER)
+    if current in (DEFAULT_PROVIDER, ""):
+        use_rocksdb_state(spark)
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder).
 
@@ -184,4 +199,4 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     this before a stream's first start: a checkpoint keeps the provider it
     was created with.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
