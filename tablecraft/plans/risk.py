@@ -121,8 +121,16 @@ def with_employee_rates(rows: DataFrame, rates: DataFrame, base_rate, leave_one_
 
 
 def fit_risk_model(labelled: DataFrame, reg_param: float = REG_PARAM) -> PipelineModel:
-    """Fit on labelled rows that already carry the employee features."""
-    return risk_pipeline(reg_param).fit(labelled)
+    """Fit on labelled rows that already carry the employee features.
+
+    The rows are kept for the duration of the fit: every pass of the
+    optimizer reads them, and they come from a join.
+    """
+    rows = labelled.persist()
+    try:
+        return risk_pipeline(reg_param).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def _prepare_training(labelled: DataFrame):
