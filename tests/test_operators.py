@@ -168,3 +168,21 @@ def test_join_split_hot_matches_plain(spark):
         assert sorted(map(tuple, ours.select(*plain.columns).collect()), key=str) == sorted(
             map(tuple, plain.collect()), key=str
         )
+
+
+def test_update_from_keeps_row_count(spark):
+    from tablecraft.operators.rewrite import add_columns, update_from
+
+    target = spark.createDataFrame([(1, "p", None), (2, "p", "x"), (3, "q", None), (4, None, None)],
+                                   "id long, k string, v string")
+    # two source rows for p: the lowest id wins and nothing is multiplied
+    src = spark.createDataFrame([("p", "new-late", 9), ("p", "new-early", 2), ("z", "unused", 1)],
+                                "k string, w string, sid long")
+    out = update_from(target, src, "k", {"v": "w"}, "sid")
+    assert out.columns == target.columns
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [(1, "p", "new-early"), (2, "p", "new-early"), (3, "q", None), (4, None, None)], key=str
+    )
+    added = add_columns(target, {"d": "date", "n": "int"})
+    assert [f.dataType.simpleString() for f in added.schema.fields][-2:] == ["date", "int"]
+    assert added.filter(F.col("d").isNotNull() | F.col("n").isNotNull()).count() == 0
