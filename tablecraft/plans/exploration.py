@@ -1,8 +1,10 @@
 """Survey exploration: staff, locations, water sources and queue times.
 
-Every report is one scan plus at most one aggregation shuffle of partial
-aggregates; reports over visits first keep each record once (visit rows that
-repeat a record id are exact copies).
+Every report is one scan plus one aggregation whose shuffle carries partial
+aggregates.  Reports over visits first keep each record once (visit rows
+that repeat a record id are exact copies), which adds one shuffle of the
+few columns they read.  Rankings and numberings avoid single-task windows
+(``tablecraft.operators.ranking``).
 """
 
 from __future__ import annotations

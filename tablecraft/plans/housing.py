@@ -1,8 +1,9 @@
 """Property-sales cleaning.
 
-The clean table is one lazy plan: type the sale date, fill missing property
+The clean table is one plan: type the sale date, fill missing property
 addresses from another sale of the same parcel, split both addresses, make
-the vacancy flag uniform, and remove repeated sales.  Order matters: the
+the vacancy flag uniform, and remove repeated sales (only the few
+address-less sales are materialized on the way, see ``fill_from_group``).  Order matters: the
 repeated-sale key uses the filled address and the raw timestamp, so the fill
 runs first and the raw columns are dropped last.
 """
