@@ -430,12 +430,11 @@ def _visit_source(spark, root: str):
 
 def visits_stream_ingest(spark, root):
     """Stream the visit log into a clean visits table (plus quarantine) and return the clean table."""
-    from tablecraft.streaming.visits import read_files, start_ingest
+    from tablecraft.streaming.visits import read_table, start_ingest
 
     out = new_run_folder(spark, "visits_stream_ingest")
-    for q in start_ingest(spark, _visit_source(spark, root), out):
-        q.awaitTermination()
-    return read_files(spark, f"{out}/visits")
+    start_ingest(spark, _visit_source(spark, root), out).awaitTermination()
+    return read_table(spark, f"{out}/visits")
 
 
 def queue_by_hour_stream(spark, root):

@@ -71,21 +71,50 @@ def _start_files(df: DataFrame, path: str, checkpoint: str, available_now: bool)
 
 def start_ingest(
     spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the clean-ingest streams: accepted rows to ``out_root/visits``,
-    bad rows to ``out_root/quarantine``.
+) -> StreamingQuery:
+    """Start the clean-ingest stream: accepted rows to ``out_root/visits``,
+    bad rows to ``out_root/quarantine`` (both ``VersionedTable`` folders).
 
-    Accepted rows are good rows whose record id was not taken before (late
-    rows included); both outputs keep columns unchanged.  The file sink and
-    the checkpoints make each output exactly-once across restarts.
+    One query reads the log once.  Good rows are deduplicated on their record
+    id (late rows included); every bad row is kept, keyed by its file and row
+    position.  Each micro-batch is appended to both tables under its batch
+    id, so a replayed batch is not written twice; columns stay unchanged.
     """
     stream = source.read(spark)
-    good = distinct_records(stream.filter(~bad_visit()), "record_id")
-    accepted = _start_files(good, f"{out_root}/visits", f"{out_root}/_checkpoints/visits", available_now)
-    rejected = _start_files(
-        stream.filter(bad_visit()), f"{out_root}/quarantine", f"{out_root}/_checkpoints/quarantine", available_now
-    )
-    return accepted, rejected
+    cols = stream.columns
+    bad = bad_visit()
+    keyed = stream.withColumns(
+        {
+            "_bad": bad,
+            "_good_id": F.when(~bad, F.col("record_id")),
+            "_bad_row": F.when(
+                bad, F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
+            ),
+        }
+    ).dropDuplicates(["_good_id", "_bad_row"])
+    accepted = VersionedTable(spark, f"{out_root}/visits")
+    quarantine = VersionedTable(spark, f"{out_root}/quarantine")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            tag = f"batch-{batch_id:012d}"
+            accepted.append(rows.filter(~F.col("_bad")).select(*cols), tag=tag)
+            quarantine.append(rows.filter(F.col("_bad")).select(*cols), tag=tag)
+        finally:
+            rows.unpersist()
+
+    writer = keyed.writeStream.foreachBatch(commit).option("checkpointLocation", f"{out_root}/_checkpoints/ingest")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_table(spark: SparkSession, root: str, schema=VISITS_SCHEMA) -> DataFrame:
+    """Rows committed by a stream to the ``VersionedTable`` at ``root`` (empty before the first batch)."""
+    table = VersionedTable(spark, root)
+    if not table.commits():
+        return spark.createDataFrame([], schema)
+    return table.read(schema)
 
 
 def start_audit_mismatches(
@@ -149,11 +178,6 @@ def start_daily_visits(
     )
 
 
-def read_files(spark: SparkSession, path: str, schema=VISITS_SCHEMA) -> DataFrame:
-    """Committed rows of a file-sink output (the sink's log lists committed files)."""
-    return spark.read.schema(schema).parquet(path)
-
-
 # The clean visits table the ingest stream converges to: good rows, each record once.
 VISITS_STREAM_INGEST_SQL = """
 SELECT DISTINCT * FROM visits

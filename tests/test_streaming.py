@@ -14,7 +14,7 @@ from tablecraft.sources.tables import load
 from tablecraft.streaming.visits import (
     StreamSource,
     daily_visits,
-    read_files,
+    read_table,
     start_audit_mismatches,
     start_daily_visits,
     start_ingest,
@@ -59,8 +59,7 @@ def test_streams_restart_without_loss_or_repeats(spark, odd, scratch):
     wq, emp = load(spark, odd, "water_quality"), load(spark, odd, "employee")
 
     def run_all():
-        for q in start_ingest(spark, source, out):
-            q.awaitTermination()
+        start_ingest(spark, source, out).awaitTermination()
         start_queue_by_hour(spark, source, out).awaitTermination()
         start_daily_visits(spark, source, out).awaitTermination()
         start_audit_mismatches(spark, source, auditor, wq, emp, out).awaitTermination()
@@ -75,9 +74,9 @@ def test_streams_restart_without_loss_or_repeats(spark, odd, scratch):
 
     bad = (F.col("source_id").isNull() | F.col("time_in_queue").isNull() | (F.col("time_in_queue") < 0)
            | (F.col("visit_count") < 1))
-    accepted = read_files(spark, os.path.join(out, "visits"))
+    accepted = read_table(spark, os.path.join(out, "visits"))
     _same(accepted, visits.filter(~F.coalesce(bad, F.lit(False))).dropDuplicates(["record_id"]))
-    quarantined = read_files(spark, os.path.join(out, "quarantine"))
+    quarantined = read_table(spark, os.path.join(out, "quarantine"))
     _same(quarantined, visits.filter(F.coalesce(bad, F.lit(False))))
     hourly = VersionedTable(spark, os.path.join(out, "queue_by_hour")).read()
     _same(hourly, exploration.queue_by_hour(visits))
@@ -98,6 +97,5 @@ def test_stream_source_for_file_and_folder_tables(spark, sf001, scratch):
     many = table_stream_source(spark, folder)
     assert many.pattern is None and many.folder == folder
     out = os.path.join(scratch, f"folder-ingest-{uuid.uuid4().hex[:6]}")
-    for q in start_ingest(spark, many, out):
-        q.awaitTermination()
-    assert read_files(spark, os.path.join(out, "visits")).count() > 0
+    start_ingest(spark, many, out).awaitTermination()
+    assert read_table(spark, os.path.join(out, "visits")).count() > 0
