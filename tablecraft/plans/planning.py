@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecraft.operators.integrity import width_violations, with_defaults, with_ids
+from tablecraft.operators.integrity import with_defaults, with_ids
 from tablecraft.operators.shares import category_shares
 from tablecraft.plans.audit import first_visits
 from tablecraft.plans.sqltext import FIRST_VISITS_SQL, pct_sql
