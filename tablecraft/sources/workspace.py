@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +62,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tablecraft/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of ``job`` and read it back.
+
+    Cuts the lineage like a checkpoint, but compressed and by column.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df``, a table of a few numbers a row, for broadcast if it has at most ``rows`` rows.
+
+    Larger tables come back unmarked, and Spark shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
