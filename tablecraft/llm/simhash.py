@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from .textbytes import mix, raw_texts, slices, word_hashes
 
-BITS = 256
+BITS = 128
+#: Votes that fit into one byte.
+_BYTEFUL = 255
 
 
 def fingerprints(texts: list[bytes]) -> np.ndarray:
@@ -32,19 +34,21 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
     last = np.r_[words[1:], np.uint64(0)]
     last[first[1:][first[1:] > first[:-1]] - 1] = 0  # the last word of a text stands alone
     terms = mix(words * np.uint64(0x9E3779B97F4A7C15) + last)
-    full = np.flatnonzero(np.diff(first))
-    lengths = np.diff(first)[full]
-    step = 1 << 17  # texts are voted on in groups of about so many terms
-    groups = np.searchsorted(np.cumsum(lengths) - lengths, np.arange(0, len(words) + step, step))
-    for a, b in zip(groups[:-1], groups[1:]):
-        if a == b:
-            continue
-        part = terms[first[full[a]] : first[full[b - 1] + 1]]
-        hashes = np.stack([mix(part + np.uint64(k * 0x632BE59BD9B4E019 % 2**64)) for k in range(BITS // 64)], 1)
-        votes = np.unpackbits(hashes.view(np.uint8), axis=1)
-        starts = first[full[a:b]] - first[full[a]]
-        sums = np.add.reduceat(votes, starts, axis=0, dtype=np.int32)
-        out[full[a:b]] = np.packbits(2 * sums > lengths[a:b, None], axis=1)
+    lengths = np.diff(first)
+    # Up to 255 votes are summed in single bytes, eight at a time; these sums are then added up for each text.
+    parts = -(-lengths // _BYTEFUL)
+    owner = np.repeat(np.arange(len(texts)), parts)
+    starts = first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * _BYTEFUL
+    sums = np.empty((len(starts), BITS), np.uint8)
+    for k in range(0, len(starts), 512):
+        some = starts[k : k + 512]
+        part = terms[some[0] : starts[k + 512] if k + 512 < len(starts) else len(terms)]
+        hashes = np.stack([mix(part + np.uint64(j * 0x632BE59BD9B4E019 % 2**64)) for j in range(BITS // 64)], 1)
+        votes = np.unpackbits(hashes.view(np.uint8), axis=1).view(np.uint64)
+        sums[k : k + 512] = np.add.reduceat(votes, some - some[0], axis=0).view(np.uint8)
+    full = np.flatnonzero(lengths)
+    total = np.add.reduceat(sums.astype(np.int32), (np.cumsum(parts) - parts)[full], axis=0)
+    out[full] = np.packbits(2 * total > lengths[full, None], axis=1)
     return out
 
 
@@ -66,7 +70,10 @@ def fingerprint_texts(docs: DataFrame, columns: list[str], near: list[tuple[str,
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, columns[0]):
-            found = {c: fingerprints(raw_texts(part.column(c))) for c in columns}
+            texts = {c: raw_texts(part.column(c)) for c in columns}
+            place = {t: k for k, t in enumerate(set().union(*texts.values()))}  # equal texts are voted on once
+            prints = fingerprints(list(place))
+            found = {c: prints[[place[t] for t in texts[c]]] for c in columns}
             yield pa.RecordBatch.from_arrays(
                 [part.column(f.name) for f in kept]
                 + [pa.array([row.tobytes().hex() for row in found[c]]) for c in columns]
