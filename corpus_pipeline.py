@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm import jaccard, mixing, pieces, substrings, toxicity
 from tablecraft.sources.tables import load
-from tablecraft.sources.workspace import new_run_folder
+from tablecraft.sources.workspace import broadcast_if_small, new_run_folder
 
 #: Words that a passage must share with an earlier document to be cut out.
 PASSAGE_WORDS = 50
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """
     groups = jaccard.similar_groups(docs)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
+    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import ensure_checkpoint_dir
+from ..sources.workspace import broadcast_if_small, ensure_checkpoint_dir, stored
 from .components import connected_components
 from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 
@@ -69,13 +69,18 @@ def set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 def meeting_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each set such that similar, unequal sets share one, and each key's set."""
     sizes = np.diff(first)
-    band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / percent) + 1e-9).astype(np.int64)
+    ratio = 100 / percent
+    # A band ends at the square of the ratio that similar sets' sizes have at most, so about half of the sets
+    # can also be similar to sets of the next band, where they are the smaller ones.
+    band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(ratio) / 2 + 1e-9).astype(np.int64)
     keys, owners = [], []
-    for step in (0, 1):  # among sets of its own band, and as the smaller one among those of the next
+    for step in (0, 1):
         scheme = band + step
-        largest = np.ceil((100 / percent) ** (scheme + 1) + 1e-6)
+        largest = np.ceil(ratio ** (2 * scheme + 2) + 1e-6)
         segments = np.floor(2 * largest * (100 - percent) / (100 + percent) + 1e-9).astype(np.int64) + 1
         segments[(sizes == 0) | (segments < 2)] = 0
+        if step:
+            segments[sizes * ratio < ratio ** (2 * scheme) - 1e-6] = 0
         k, o = _scheme_keys(grams, first, scheme, segments)
         keys.append(k)
         owners.append(o)
@@ -145,25 +150,22 @@ def _keyed(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(find, "key bigint, node bigint")
 
 
-def _sets(docs: DataFrame, length: int) -> DataFrame:
-    """``node`` and ``grams`` of documents (``node``, ``text``)."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            grams, first = shingle_sets(raw_texts(part.column("text")), length)
-            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("node"), lists], ["node", "grams"])
-
-    return docs.select("node", "text").mapInArrow(gather, "node bigint, grams array<bigint>")
+def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, counted exactly from the whole texts."""
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "of_a"):
+            a, b = (shingle_sets(raw_texts(part.column(c)), length) for c in ("of_a", "of_b"))
+            sizes = np.diff(a[1]), np.diff(b[1])
+            apart = [grams ^ mix(np.repeat(np.arange(part.num_rows), n).astype(np.uint64))
+                     for (grams, _), n in zip((a, b), sizes)]  # elements of different pairs never match
+            owner = np.repeat(np.arange(part.num_rows), sizes[0])
+            both = np.bincount(owner[np.isin(apart[0], apart[1])], minlength=part.num_rows)
+            yield part.filter(pa.array(100 * both >= percent * (sizes[0] + sizes[1] - both))).select(["a", "b"])
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough, counted exactly."""
-    left = sets.select(F.col("node").alias("a"), F.col("grams").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("grams").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    either = F.size("of_a") + F.size("of_b") - both
-    return pairs.join(left, "a").join(right, "b").where(both * 100 >= either * percent).select("a", "b")
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("of_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("of_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(verify, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -180,30 +182,34 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 
     # Both the aggregation and the join use this one shuffle.
     dealt = _keyed(texts, length, percent).repartition("key")
-    ranges = dealt.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    meeting = dealt.join(ranges.select("key", "centre"), "key").distinct().checkpoint()
+    ranges = dealt.groupBy("key").agg(
+        F.min("node").alias("centre"), F.max("node").alias("last"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("node")).alias("mixed"), F.sum(F.shiftright("node", 33)).alias("sum")).where("centre < last")
+    # Similar sets meet under many keys; of keys under which the same sets meet, one is enough.
+    enough = ranges.groupBy("centre", "last", "n", "mixed", "sum").agg(F.min("key").alias("key"))
+    meeting = stored(dealt.join(enough.select("key", "centre"), "key").distinct(), "similar-groups")
 
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("first"))
-    wanted = nodes.join(meeting.select("node").distinct(), "node").where("first is not null")
-    named = texts.join(wanted.withColumnRenamed("first", "doc_id"), "doc_id")
-    sets = _sets(named, length).dropDuplicates(["node"]).checkpoint()
+    wanted = stored(nodes.join(meeting.select("node").distinct(), "node").where("first is not null"), "similar-groups")
+    named = texts.join(broadcast_if_small(wanted.withColumnRenamed("first", "doc_id")), "doc_id")
+    held = stored(named.dropDuplicates(["node"]).select("node", "text"), "similar-groups")
 
     tried = meeting.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _similar(tried, sets, percent).checkpoint()
+    links = stored(_similar(tried, held, length, percent), "similar-groups")
     groups = connected_components(links)
 
     # Sets that met under a key, but are still in different groups.
-    placed = meeting.join(groups, "node", "left").select(
-        "key", "node", "centre", F.coalesce("component", "node").alias("component"))
-    mixed = placed.where("node != centre").groupBy("key").agg(
+    placed = meeting.where("node != centre").join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_ = placed.where("node != centre").join(mixed, "key")
-    one = open_.select("key", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    two = open_.select("key", F.col("node").alias("b"), F.col("component").alias("group_b"))
+    apart = placed.join(mixed, "key")
+    one = apart.select("key", F.col("node").alias("a"), F.col("component").alias("group_a"))
+    two = apart.select("key", F.col("node").alias("b"), F.col("component").alias("group_b"))
     rest = one.join(two, "key").where("a < b and group_a != group_b").select("a", "b").distinct()
-    more = _similar(rest.join(tried, ["a", "b"], "left_anti"), sets, percent).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "similar-groups")
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(_similar(rest, held, length, percent)))
 
     labelled = nodes.where("node is not null").join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
