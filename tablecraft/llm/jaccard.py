@@ -12,6 +12,11 @@ common.  They are left out, and the set pays for each with another segment in
 which one difference is allowed: there its keys are the subset and all subsets
 with one element less.
 
+Sets that meet can still be far apart.  Each set has a profile, the number of its
+elements in each of ``PROFILE`` parts of all possible ones.  Two sets differ in as
+many elements as their profiles do, or more, which rules out most pairs before
+their texts are read.
+
 Equal sets are one node.  Under each key the sets are first compared with one of
 them; then only sets of different groups are compared with each other.  So a
 large group of near copies takes few comparisons.
@@ -23,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.workspace import broadcast_if_small, ensure_checkpoint_dir, stored
@@ -31,6 +36,9 @@ from .components import connected_components
 from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 
 
+PROFILE = 64
+
+
 def shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word n-grams (hashes) of each text, A-Z taken as a-z, and each text's first (plus the total).
 
@@ -116,17 +124,27 @@ def _scheme_keys(grams: np.ndarray, first: np.ndarray, scheme: np.ndarray,
 
 
 def _described(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node`` (hash of the set, null if empty) of each document."""
+    """``doc_id``, ``n_shingles``, ``node`` (hash of the set, null if empty) and ``profile`` of each document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             grams, first = shingle_sets(raw_texts(part.column("text")), length)
             sizes = np.diff(first)
+            place = np.repeat(np.arange(len(sizes)), sizes) * PROFILE + (grams % np.uint64(PROFILE)).astype(np.int64)
+            profile = np.minimum(np.bincount(place, minlength=len(sizes) * PROFILE), 32_767).astype(np.int16)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.array(set_ids(grams, first).view(np.int64), mask=sizes == 0)],
-                ["doc_id", "n_shingles", "node"])
+                [part.column("doc_id"), pa.array(sizes), pa.array(set_ids(grams, first).view(np.int64), mask=sizes == 0),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), pa.array(profile))],
+                ["doc_id", "n_shingles", "node", "profile"])
+
+    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint, profile array<smallint>")
 
-    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint")
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the profiles of two sets (structs of ``size`` and ``profile``) leave room for the similarity."""
+    apart = F.zip_with(f"{a}.profile", f"{b}.profile", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
+    least = F.aggregate(apart, F.lit(0), lambda total, x: total + x)
+    return least * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
 
 
 def _keyed(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -147,7 +165,8 @@ def _keyed(docs: DataFrame, length: int, percent: int) -> DataFrame:
                     [pa.array(keys[k : k + 100_000].view(np.int64)), pa.array(nodes[k : k + 100_000].view(np.int64))],
                     ["key", "node"])
 
-    return docs.select("text").mapInArrow(find, "key bigint, node bigint")
+    # Both uses of the keys need this condition; stated here, it does not set their plans apart.
+    return docs.select("text").mapInArrow(find, "key bigint, node bigint").where("key is not null")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -168,6 +187,14 @@ def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(verify, "a bigint, b bigint")
 
 
+def _texts_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of one document for each set in ``pairs``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
+        "node", F.col("first").alias("doc_id")).where("doc_id is not null")
+    named = texts.join(broadcast_if_small(stored(wanted, "similar-groups")), "doc_id")
+    return stored(named.dropDuplicates(["node"]).select("node", "text"), "similar-groups")
+
+
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """The group of each document under "at least ``percent`` % similar, directly or through others".
 
@@ -178,7 +205,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    members = _described(texts, length).checkpoint()
+    members = stored(_described(texts, length), "similar-groups")
 
     # Both the aggregation and the join use this one shuffle.
     dealt = _keyed(texts, length, percent).repartition("key")
@@ -189,27 +216,32 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     enough = ranges.groupBy("centre", "last", "n", "mixed", "sum").agg(F.min("key").alias("key"))
     meeting = stored(dealt.join(enough.select("key", "centre"), "key").distinct(), "similar-groups")
 
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("first"))
-    wanted = stored(nodes.join(meeting.select("node").distinct(), "node").where("first is not null"), "similar-groups")
-    named = texts.join(broadcast_if_small(wanted.withColumnRenamed("first", "doc_id")), "doc_id")
-    held = stored(named.dropDuplicates(["node"]).select("node", "text"), "similar-groups")
-
-    tried = meeting.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_similar(tried, held, length, percent), "similar-groups")
+    nodes = members.groupBy("node").agg(
+        F.min("doc_id").alias("first"), F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about"))
+    # Rows of a key with what is known of their sets, so that pairs can be judged where they meet.
+    known = stored(meeting.join(nodes.select("node", "about"), "node"), "similar-groups")
+    of_centre = nodes.select(F.col("node").alias("centre"), F.col("about").alias("about_centre"))
+    tried = stored(
+        known.where("node != centre").select("centre", "node", "about").dropDuplicates(["centre", "node"])
+        .join(of_centre, "centre").where(_may_be_similar("about", "about_centre", percent))
+        .select(F.col("centre").alias("a"), F.col("node").alias("b")), "similar-groups")
+    links = stored(_similar(tried, _texts_of(tried, nodes, texts), length, percent), "similar-groups")
     groups = connected_components(links)
 
     # Sets that met under a key, but are still in different groups.
-    placed = meeting.where("node != centre").join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
+    placed = known.where("node != centre").join(groups, "node", "left").select(
+        "key", "node", "about", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     apart = placed.join(mixed, "key")
-    one = apart.select("key", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    two = apart.select("key", F.col("node").alias("b"), F.col("component").alias("group_b"))
-    rest = one.join(two, "key").where("a < b and group_a != group_b").select("a", "b").distinct()
+    one = apart.select("key", F.col("node").alias("a"), F.col("component").alias("group_a"), F.col("about").alias("about_a"))
+    two = apart.select("key", F.col("node").alias("b"), F.col("component").alias("group_b"), F.col("about").alias("about_b"))
+    near = (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & _may_be_similar("about_a", "about_b", percent)
+    rest = one.join(two, (one["key"] == two["key"]) & near).select("a", "b").distinct()
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "similar-groups")
     if not rest.isEmpty():
-        groups = connected_components(links.unionByName(_similar(rest, held, length, percent)))
+        more = _similar(rest, _texts_of(rest, nodes, texts), length, percent)
+        groups = connected_components(links.unionByName(more))
 
     labelled = nodes.where("node is not null").join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
