@@ -177,7 +177,7 @@ class ContextTree:
             at += joined[begin[:n] + k]
             total[:n] += self.log10[at]
             state[:n] = self.following[at]
-        return np.bincount(owner, total, len(texts))
+        return np.bincount(owner, total, len(texts)).astype(float)
 
 
 def build_tree(levels: list[tuple[np.ndarray, np.ndarray]], depth: int = DEPTH) -> ContextTree:

@@ -89,7 +89,7 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
             tokens, owner = _tokens(texts)
             at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
             known = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), bool)
-            base = np.bincount(owner[known], np.log10(number[at[known]] + 0.5), len(texts))
+            base = np.bincount(owner[known], np.log10(number[at[known]] + 0.5), len(texts)).astype(float)
             rest, text = tokens[~known], owner[~known]
             sort = np.lexsort((rest, text))
             rest, text = rest[sort], text[sort]

@@ -96,7 +96,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     at = [k / parts for k in range(1, parts)] or [0.5]
     bounds = rows.agg(F.percentile_approx("doc_id", at, 100 * parts)).first()[0] or []
-    splits = [-float("inf"), *sorted({float(b) for b in bounds}), float("inf")]
+    splits = [-float("inf"), *sorted({float(b) for b in bounds} or {0.0}), float("inf")]
     bucket = Bucketizer(splits=splits, inputCol="place", outputCol="range", handleInvalid="keep")
     number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))
     # descending ids have ascending ranges; null ids (the bucket after all others) come last
