@@ -33,7 +33,7 @@ DEPTH = 5
 #: A context of the model stands before at least one in so many training bytes.
 RESOLUTION = 1 << 18
 #: Contexts in the model, about.
-SIZE = 1 << 15
+SIZE = 1 << 14
 #: Stands before and after each text; UTF-8 never holds this byte.
 _END = 0xFF
 _SEGMENT = 1024
@@ -193,13 +193,39 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]], depth: int = DEPTH)
         first += len(contexts)
     parent = np.array([index[(d - 1, c & ((1 << 8 * (d - 1)) - 1))] if d else -1 for d, c in keys])
 
-    nodes = _bit_counts(counts)
+    # The decisions do not depend on each other, so those of one bit at a time are weighed.
+    symbols = np.arange(256)
+    log10 = np.zeros((n, 256), np.float32)
+    for bit in range(8):
+        chance = _mixed_chances(counts.reshape(n, 1 << bit, 2, -1).sum(3), parent)[:, symbols >> (8 - bit)]
+        one = (symbols >> (7 - bit)) & 1
+        log10 += np.log10(np.where(one, chance, 1 - chance))
+    following = np.zeros((n, 256), np.int32)
+    by_prefix: dict[int, list[tuple[int, int]]] = {}
+    for i, (d, c) in enumerate(keys):
+        if d:
+            by_prefix.setdefault(index.get((d - 1, c >> 8), -1), []).append((c & 255, i))
+    for i in range(n):
+        if i:
+            following[i] = following[parent[i]]
+        for byte, longer in by_prefix.get(i, ()):
+            following[i, byte] = longer
+    return ContextTree(depth, following.ravel(), log10.ravel(), 0)
+
+
+def _mixed_chances(nodes: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Chance of a one for each context and decision, given how often it fell on 0 and on 1.
+
+    ``parent`` is the context one byte shorter; it stands before its longer ones.
+    """
+    n = len(nodes)
     estimated = _block_log(nodes)
     rest = nodes.copy()  # what no longer context of the model covers
     np.subtract.at(rest, parent[1:], nodes[1:])
     has_longer = np.zeros(n, bool)
     has_longer[parent[1:]] = True
     deeper = _block_log(np.maximum(rest, 0))
+    del rest
     weighted = estimated.copy()
     for i in range(n - 1, -1, -1):
         if has_longer[i]:
@@ -207,41 +233,15 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]], depth: int = DEPTH)
         if i:
             deeper[parent[i]] += weighted[i]
     own = np.where(has_longer[:, None], np.exp(np.minimum(0, estimated - weighted - log(2))), 1.0)
+    del estimated, deeper, weighted
 
     kt = (nodes[:, :, 1] + 0.5) / (nodes.sum(2) + 1)
-    mixed, left, chance = np.zeros_like(kt), np.ones_like(kt), np.zeros_like(kt)
+    mixed, left = np.zeros_like(kt), np.ones_like(kt)
     for i in range(n):
         before, free = (mixed[parent[i]], left[parent[i]]) if i else (0.0, 1.0)
         mixed[i] = before + free * own[i] * kt[i]
         left[i] = free * (1 - own[i])
-        chance[i] = mixed[i] + left[i] * kt[i]
-
-    symbols = np.arange(256)
-    log10 = np.zeros((n, 256), np.float32)
-    for bit in range(8):
-        node = (1 << bit) - 1 + (symbols >> (8 - bit))
-        one = (symbols >> (7 - bit)) & 1
-        p = chance[:, node]
-        log10 += np.log10(np.where(one, p, 1 - p))
-    following = np.zeros((n, 256), np.int32)
-    by_prefix: dict[int, list[tuple[int, int]]] = {}
-    for i, (d, c) in enumerate(keys):
-        if d:
-            by_prefix.setdefault(index.get((d - 1, c >> 8), -1), []).append((c & 255, i))
-    for i in range(n):
-        if i:
-            following[i] = following[parent[i]]
-        for byte, longer in by_prefix.get(i, ()):
-            following[i, byte] = longer
-    return ContextTree(depth, following.ravel(), log10.ravel(), 0)
-
-
-def _bit_counts(counts: np.ndarray) -> np.ndarray:
-    """For each of the 255 binary decisions of a byte, how often it fell on 0 and on 1."""
-    out = np.zeros((len(counts), 255, 2))
-    for bit in range(8):
-        out[:, (1 << bit) - 1 : (2 << bit) - 1] = counts.reshape(len(counts), 1 << bit, 2, -1).sum(3)
-    return out
+    return mixed + left * kt
 
 
 _log_gamma = np.vectorize(lgamma, otypes=[float])

@@ -14,6 +14,7 @@ for each prefix, the one that the merges build.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -153,7 +154,11 @@ class PieceModel:
     def _learn(self, words: list[str]) -> None:
         """Remember the pieces of words that are not remembered yet."""
         words = sorted(set(words))
-        pieces, count = map(np.array, self.encode_words(words))
+        gc.disable()  # the forward pass makes very many small tuples and no cycles
+        try:
+            pieces, count = map(np.array, self.encode_words(words))
+        finally:
+            gc.enable()
         self._first = np.r_[self._first, len(self._pieces) + np.cumsum(count) - count]
         self._count = np.r_[self._count, count]
         self._pieces = np.r_[self._pieces, pieces.astype(np.int32)]
