@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.operators.ranking import number_rows
-from tablecraft.operators.skew import key_counts, semi_join_split_hot
-
-# Parameter lists up to this many entries are shipped to executors as a
-# broadcast table; longer ones go through an ordinary join.
-MAX_BROADCAST_PARAMS = 100_000
 
 
 def check_unique(df: DataFrame, keys: Sequence[str], count_col: str = "copies") -> DataFrame:
@@ -64,23 +59,15 @@ def width_violations(
 def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-NULL key matches no parent row (exact comparison).
 
-    The child's distinct keys are found first (combined map-side), so a key
-    held by a large share of the child rows is one row in the anti join; only
-    the orphan keys go back against the child rows, in a semi join that
-    handles hot keys by broadcast (``semi_join_split_hot``).
+    One anti join; adaptive execution splits a key that holds a large share of
+    the child rows.
     """
-    parent_key = parent_key or child_key
-    # one grouped count of the child's keys gives both the distinct keys and the hot ones
-    counts = key_counts(child, child_key)
-    known = parent.select(F.col(parent_key).alias(child_key)).filter(F.col(child_key).isNotNull())
-    missing = counts.select(child_key).join(known, child_key, "left_anti")
-    # the child may hold a hot key; its rows are matched by broadcast
-    return semi_join_split_hot(child, missing, child_key, counts=counts)
+    known = parent.select(F.col(parent_key or child_key).alias(child_key))
+    return child.filter(F.col(child_key).isNotNull()).join(known, child_key, "left_anti").select(*child.columns)
 
 
 def _param_table(df: DataFrame, rows, schema: T.StructType) -> DataFrame:
-    table = df.sparkSession.createDataFrame(list(rows), schema)
-    return F.broadcast(table) if len(rows) <= MAX_BROADCAST_PARAMS else table
+    return df.sparkSession.createDataFrame(list(rows), schema)
 
 
 def cascade_delete(child: DataFrame, key: str, deleted) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ def number_rows(
     out: str = "row_num",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, 3, ... within each ``partition_cols`` group in ``order``.
+    """Add ``out`` (bigint) = 1, 2, 3, ... within each ``partition_cols`` group in ``order``.
 
     Equivalent to ``row_number().over(Window.partitionBy(...).orderBy(...))``
     (NULL partition values form their own group); end ``order`` with a unique
@@ -53,10 +52,7 @@ def number_rows(
     # may draw different range bounds, so the tagged rows are materialized
     # once, in the shared checkpoint folder, and both reads use that copy.
     ensure_checkpoint_dir(spark)
-    tagged.persist(StorageLevel.DISK_ONLY)
-    stored = tagged.checkpoint(eager=True)
-    tagged.unpersist()
-    tagged = stored
+    tagged = tagged.checkpoint()
     stats = tagged.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
@@ -68,7 +64,7 @@ def number_rows(
     for c in group:
         cond = cond & F.col(f"_t.{c}").eqNullSafe(F.col(f"_s.{c}"))
     joined = t.join(s, cond, "inner")
-    number = (F.col("_s._before") + F.col("_t._pos") - F.col("_s._first") + 1).cast("int")
+    number = (F.col("_s._before") + F.col("_t._pos") - F.col("_s._first") + 1).cast("bigint")
     return joined.select(*[F.col(f"_t.{c}").alias(c) for c in df.columns], number.alias(out))
 
 
@@ -110,41 +106,10 @@ def neighbours(
     """Previous and next row values within each group (lag/lead by one).
 
     ``prev_cols`` and ``next_cols`` map a source column to the output column
-    holding its value on the previous / next row (NULL at the ends).  Rows are
-    numbered with ``number_rows`` and every row is sent to its own position and
-    to its neighbours' positions; one aggregation on (group, position) then
-    assembles each row with its neighbours.  Keys are unique positions, so a
-    huge group spreads evenly across tasks.
+    holding its value on the previous / next row (NULL at the ends).  A group is
+    sorted within one task, so the groups should be small beside the table.
     """
-    group = list(group_cols)
-    numbered = number_rows(df, order, group, out="_pos")
-    carried = sorted(set(prev_cols) | set(next_cols))
-    self_t = numbered.select(F.struct(*df.columns)).schema[0].dataType
-    carry_t = numbered.select(F.struct(*carried)).schema[0].dataType
-
-    def entry(pos: Column, own, prev, nxt) -> Column:
-        return F.struct(
-            pos.alias("pos"),
-            (own if own is not None else F.lit(None).cast(self_t)).alias("own"),
-            (prev if prev is not None else F.lit(None).cast(carry_t)).alias("prev"),
-            (nxt if nxt is not None else F.lit(None).cast(carry_t)).alias("next"),
-        )
-
-    pos = F.col("_pos")
-    copies = F.array(
-        entry(pos, F.struct(*df.columns), None, None),
-        entry(pos + 1, None, F.struct(*carried), None),
-        entry(pos - 1, None, None, F.struct(*carried)),
-    )
-    assembled = (
-        numbered.select(*group, F.explode(copies).alias("_e"))
-        .groupBy(*group, F.col("_e.pos").alias("_p"))
-        .agg(F.first("_e.own", ignorenulls=True).alias("_self"),
-             F.first("_e.prev", ignorenulls=True).alias("_prev"),
-             F.first("_e.next", ignorenulls=True).alias("_next"))
-        .filter(F.col("_self").isNotNull())
-    )
-    outs = [F.col("_self")[c].alias(c) for c in df.columns]
-    outs += [F.col("_prev")[src].alias(dst) for src, dst in prev_cols.items()]
-    outs += [F.col("_next")[src].alias(dst) for src, dst in next_cols.items()]
-    return assembled.select(*outs)
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    outs = [F.lag(src).over(window).alias(dst) for src, dst in prev_cols.items()]
+    outs += [F.lead(src).over(window).alias(dst) for src, dst in next_cols.items()]
+    return df.select(*df.columns, *outs)

@@ -306,7 +306,8 @@ def source_priority(water_source: DataFrame, types: Sequence[str] | None = ("riv
     if types is not None:
         rows = rows.filter(F.col("type_of_water_source").isin(list(types)))
     order = [F.col("number_of_people_served").desc_nulls_last(), F.col("source_id").asc()]
-    return number_rows(rows, order, ["type_of_water_source"], out="priority")
+    numbered = number_rows(rows, order, ["type_of_water_source"], out="priority")
+    return numbered.withColumn("priority", F.col("priority").cast("int"))
 
 
 RIVER_PRIORITY_SQL = """

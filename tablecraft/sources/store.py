@@ -66,7 +66,9 @@ class VersionedTable:
             return list(self._known)
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commit_dir).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         seen, out = set(), []
         for r in sorted(rows, key=lambda r: (r.seq, r.committed_at)):

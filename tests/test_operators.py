@@ -40,6 +40,11 @@ def test_number_rows_matches_row_number(spark):
     assert joined.filter(F.col("n") != F.col("m")).count() == 0
 
 
+def test_row_numbers_are_bigint(spark):
+    numbered = number_rows(spark.range(3), [F.col("id").desc()], out="n")
+    assert numbered.schema["n"].dataType.simpleString() == "bigint"
+
+
 def test_number_rows_without_groups(spark):
     df = _skewed(spark)
     ours = number_rows(df, [F.col("id").desc()], out="n", num_partitions=5)

@@ -63,7 +63,7 @@ def test_join_to_dimension_spreads_a_hot_key(spark):
         assert _largest_task_share(ours) < 0.25
 
 
-def test_orphan_check_spreads_a_hot_key(spark):
+def test_orphan_check_with_a_hot_key(spark):
     visits = _visits_like(spark).unionByName(
         spark.createDataFrame([(10**6, "GONE")], "record_id long, location_id string")
     )
