@@ -17,9 +17,10 @@ elements in each of ``PROFILE`` parts of all possible ones.  Two sets differ in
 many elements as their profiles do, or more, which rules out most pairs before
 their texts are read.
 
-Equal sets are one node.  Under each key the sets are first compared with one of
-them; then only sets of different groups are compared with each other.  So a
-large group of near copies takes few comparisons.
+Equal sets are one node.  Each key has a centre, one of its sets.  Each set is first
+compared with one centre, then with the centres that are in other groups; at last
+other sets of different groups are compared where they meet.  So a large group of
+near copies takes about one comparison a set.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from .components import connected_components
 from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 
 
-PROFILE = 64
+PROFILE = 128
 
 
 def shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,6 +196,14 @@ def _texts_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     return stored(named.dropDuplicates(["node"]).select("node", "text"), "similar-groups")
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that ``groups`` (``node``, ``component``) does not have in one group."""
+    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
+    placed = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+    return placed.where("group_a is null or group_b is null or group_a != group_b").select("a", "b")
+
+
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """The group of each document under "at least ``percent`` % similar, directly or through others".
 
@@ -225,8 +234,15 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         known.where("node != centre").select("centre", "node", "about").dropDuplicates(["centre", "node"])
         .join(of_centre, "centre").where(_may_be_similar("about", "about_centre", percent))
         .select(F.col("centre").alias("a"), F.col("node").alias("b")), "similar-groups")
-    links = stored(_similar(tried, _texts_of(tried, nodes, texts), length, percent), "similar-groups")
+    # Most sets of a group come together through their smallest centre; other centres matter where groups still differ.
+    first_try = tried.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = stored(_similar(first_try, _texts_of(first_try, nodes, texts), length, percent), "similar-groups")
     groups = connected_components(links)
+    second_try = stored(_between_groups(tried.join(first_try, ["a", "b"], "left_anti"), groups), "similar-groups")
+    if not second_try.isEmpty():
+        more = _similar(second_try, _texts_of(second_try, nodes, texts), length, percent)
+        links = stored(links.unionByName(more), "similar-groups")
+        groups = connected_components(links)
 
     # Sets that met under a key, but are still in different groups.
     placed = known.where("node != centre").join(groups, "node", "left").select(
