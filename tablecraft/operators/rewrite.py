@@ -8,12 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.operators.skew import join_split_hot
-from tablecraft.sources.workspace import ensure_checkpoint_dir
-
 
 def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add typed columns, NULL in every existing row."""
@@ -41,31 +38,22 @@ def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
+def filled_within(key: str, order_col: str, col: str) -> Column:
+    """``col``, or where it is NULL the value of the lowest-``order_col`` row of the same ``key`` that has one."""
+    order = F.when(F.col(col).isNotNull(), F.col(order_col))
+    return F.coalesce(F.col(col), F.min_by(F.col(col), order).over(Window.partitionBy(key)))
+
+
 def fill_from_group(df: DataFrame, key: str, order_col: str, col: str) -> DataFrame:
     """Fill NULL ``col`` from the lowest-``order_col`` row of the same ``key`` that has one.
 
     Rows with a NULL ``key`` or without any donor keep NULL; non-NULL values
-    never change; the row count is unchanged.  One donor per key is chosen by
-    a grouped ``min_by`` (linear in the group size, combined map-side), and
-    only rows that need a value go through the join (hot keys by broadcast);
-    all others pass by untouched.  Running it twice gives the same result.
+    never change; the row count is unchanged.  Rows are shuffled once, by
+    ``key``; those without a key pass by untouched.  Running it twice gives
+    the same result.
     """
-    donors = (
-        df.filter(F.col(col).isNotNull() & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min_by(F.col(col), F.col(order_col)).alias("_donor"))
-    )
-    # the rows needing a value are few and are read several times (hot-key
-    # split, join); they are materialized once in the shared checkpoint folder
-    ensure_checkpoint_dir(df.sparkSession)
-    needs = df.filter(F.col(col).isNull() & F.col(key).isNotNull()).checkpoint(eager=True)
-    filled = (
-        join_split_hot(needs, donors, key, "left")
-        .withColumn(col, F.col("_donor"))
-        .select(*df.columns)
-    )
-    rest = df.filter(F.col(col).isNotNull() | F.col(key).isNull())
-    return rest.unionByName(filled)
+    keyed = df.filter(F.col(key).isNotNull()).withColumn(col, filled_within(key, order_col, col))
+    return keyed.unionByName(df.filter(F.col(key).isNull()))
 
 
 def update_from(

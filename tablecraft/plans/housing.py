@@ -2,8 +2,7 @@
 
 The clean table is one plan: type the sale date, fill missing property
 addresses from another sale of the same parcel, split both addresses, make
-the vacancy flag uniform, and remove repeated sales (only the few
-address-less sales are materialized on the way, see ``fill_from_group``).  Order matters: the
+the vacancy flag uniform, and remove repeated sales.  Order matters: the
 repeated-sale key uses the filled address and the raw timestamp, so the fill
 runs first and the raw columns are dropped last.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.text import after_first, part_from_right, recode_exact
 from tablecraft.operators.dedupe import keep_lowest
 from tablecraft.operators.ranking import neighbours, rank_aggregated
-from tablecraft.operators.rewrite import fill_from_group, fill_missing
+from tablecraft.operators.rewrite import fill_from_group, fill_missing, filled_within
 from tablecraft.operators.skew import salted_join
 
 # Columns that identify one sale; rows equal on all of them are the same sale.
@@ -248,26 +247,38 @@ def approx_distinct_parcels(housing: DataFrame, rsd: float = 0.005) -> DataFrame
     return housing.agg(F.approx_count_distinct("ParcelID", rsd=rsd).cast("bigint").alias("parcels"))
 
 
-def clean_sales(housing: DataFrame, fill: bool = True) -> DataFrame:
+def clean_sales(housing: DataFrame) -> DataFrame:
     """The clean sales table from raw sales (see module docstring for the steps).
 
-    ``fill=False`` skips the address fill, for input known to need none
-    (sales without a parcel are never filled).
+    One shuffle by parcel serves both the address fill and the removal of
+    repeats, as repeats share their parcel.  Sales without a parcel are never
+    filled; they are cleaned apart, spread by their whole sale key.
     """
-    raw_cols = [c for c in housing.columns if c not in RAW_COLUMNS_DROPPED]
+    with_parcel = housing.filter(F.col("ParcelID").isNotNull())
+    filled = with_parcel.withColumn("PropertyAddress", filled_within("ParcelID", "UniqueID", "PropertyAddress"))
+    return _cleaned(filled).unionByName(clean_sales_without_parcel(housing))
+
+
+def clean_sales_without_parcel(housing: DataFrame) -> DataFrame:
+    """The clean rows of the sales whose ``ParcelID`` is NULL."""
+    return _cleaned(housing.filter(F.col("ParcelID").isNull()))
+
+
+def _cleaned(sales: DataFrame) -> DataFrame:
+    """All cleaning steps that follow the address fill."""
+    raw_cols = [c for c in sales.columns if c not in RAW_COLUMNS_DROPPED]
     added = [
         "SaleDateConverted", "PropertySpliteAddress", "PropertySpliteCity",
         "OwnerSpliteAddress", "OwnerSpliteCity", "OwnerSpliteState",
     ]
-    steps = housing.withColumn("SaleDateConverted", F.to_date("SaleDate"))
-    if fill:
-        steps = steps.transform(address_fill)
     steps = (
-        steps.transform(split_property_address)
+        keep_lowest(sales, SALE_KEY, "UniqueID")
+        .withColumn("SaleDateConverted", F.to_date("SaleDate"))
+        .transform(split_property_address)
         .transform(split_owner_address)
         .transform(recode_vacancy)
     )
-    return keep_lowest(steps, SALE_KEY, "UniqueID").select(*raw_cols, *added)
+    return steps.select(*raw_cols, *added)
 
 
 HOUSING_CLEAN_SQL = f"""

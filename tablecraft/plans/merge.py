@@ -23,28 +23,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.operators.skew import semi_join_split_hot
-from tablecraft.plans.housing import SALE_KEY, clean_sales
+from tablecraft.plans.housing import SALE_KEY, clean_sales, clean_sales_without_parcel
 from tablecraft.sources.store import VersionedTable
-from tablecraft.sources.workspace import ensure_checkpoint_dir
+from tablecraft.sources.workspace import stored
 
 
-def merge_changes(clean: DataFrame, history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_changes(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What a new raw ``batch`` changes in the clean table: (removed UniqueIDs, added rows).
 
-    Removed: the stored clean rows of parcels named by the batch.  Added: the
+    Removed: the stored sales of parcels named by the batch, whether kept or not.  Added: the
     recleaned rows of those parcels (history plus batch) and the kept batch
     sales without a parcel.  ``history`` holds the raw sales already in ``clean``.
     """
     parcels = batch.select("ParcelID").filter(F.col("ParcelID").isNotNull()).distinct()
-    # a parcel may hold a large share of the history; its rows are matched by broadcast
-    touched = semi_join_split_hot(history, parcels, "ParcelID").unionByName(
-        batch.filter(F.col("ParcelID").isNotNull())
-    )
-    # the cleaning steps read their input several times; the raw rows of the
-    # touched parcels are materialized once in the shared checkpoint folder
-    ensure_checkpoint_dir(touched.sparkSession)
-    recleaned = clean_sales(touched.checkpoint(eager=True))
+    # read twice below (the ids to remove, the rows to clean), so the search of the history is done once
+    touched = stored(history.join(parcels, "ParcelID", "left_semi").select(*history.columns), "touched-parcels")
+    recleaned = clean_sales(touched.unionByName(batch.filter(F.col("ParcelID").isNotNull())))
 
     loose = batch.filter(F.col("ParcelID").isNull())
     keys = loose.select(*SALE_KEY).distinct()
@@ -53,24 +47,22 @@ def merge_changes(clean: DataFrame, history: DataFrame, batch: DataFrame) -> tup
         term = history[k].eqNullSafe(keys[k])
         same_key = term if same_key is None else same_key & term
     rivals = history.filter(F.col("ParcelID").isNull()).join(keys, same_key, "left_semi")
-    # sales without a parcel are never filled, so their clean skips the fill
-    loose_kept = clean_sales(rivals.unionByName(loose), fill=False).join(
+    loose_kept = clean_sales_without_parcel(rivals.unionByName(loose)).join(
         loose.select("UniqueID"), "UniqueID", "left_semi"
     )
 
-    removed = semi_join_split_hot(clean, parcels, "ParcelID").select("UniqueID")
-    added = recleaned.unionByName(loose_kept.select(*recleaned.columns)).select(*clean.columns)
-    return removed, added
+    added = recleaned.unionByName(loose_kept.select(*recleaned.columns))
+    return touched.select("UniqueID"), added
 
 
 def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
     """The clean table after adding raw ``batch`` to raw ``history`` (already in ``clean``)."""
-    removed, added = merge_changes(clean, history, batch)
+    removed, added = merge_changes(history, batch)
     kept = clean.join(removed, "UniqueID", "left_anti").select(*clean.columns)
-    return kept.unionByName(added)
+    return kept.unionByName(added.select(*clean.columns))
 
 
-# Deltas kept before the log is folded into a new snapshot.
+# Deltas kept before they are folded into one.
 MAX_DELTAS = 8
 
 
@@ -81,12 +73,12 @@ def merge_into_store(
 
     The change is committed as a row-level delta (only the recomputed parcels
     are written).  ``history`` holds the raw sales already merged.  A tag
-    already committed is not merged again; after ``MAX_DELTAS`` deltas the
-    table is compacted into a snapshot.
+    already committed is not merged again; every
+    ``MAX_DELTAS`` deltas are folded into one; older data stays as it is.
     """
     if not store.has(tag):
-        removed, added = merge_changes(store.read(), history, batch)
+        removed, added = merge_changes(history, batch)
         store.upsert(removed, added, "UniqueID", tag=tag)
-        if store.deltas_since_snapshot() >= MAX_DELTAS:
-            store.compact(tag=f"{tag}-compacted")
+        if store.unfolded() >= MAX_DELTAS:
+            store.fold(tag=f"{tag}-folded")
     return store.read()

@@ -15,7 +15,8 @@ Three kinds of commits exist: ``snapshot`` replaces the table, ``append`` adds
 rows after the latest snapshot, and ``delta`` replaces rows by key: it stores
 the keys it removes and the rows it adds, and a reader drops the removed keys
 from everything committed before it.  A delta writes only the changed rows;
-``compact`` folds the log into a new snapshot.  The commit log is metadata
+``fold`` joins the small writes since the last fold into one and leaves older
+data as it is; ``compact`` rewrites the table as a new snapshot.  The commit log is metadata
 (one short row per write) and is the only thing collected to the driver.  A
 single writer per table is assumed.  Uncommitted attempt folders from stopped
 runs are left in place; they are never read.
@@ -40,6 +41,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.StringType()),
         T.StructField("removed", T.StringType()),
         T.StructField("key", T.StringType()),
+        T.StructField("since", T.LongType()),
     ]
 )
 
@@ -82,7 +84,7 @@ class VersionedTable:
         return any(c.tag == tag for c in self.commits())
 
     def _write(self, df: DataFrame, tag: str, kind: str, removed: DataFrame | None = None,
-               key: str | None = None) -> str:
+               key: str | None = None, since: int | None = None) -> str:
         commits = self.commits()
         for c in commits:
             if c.tag == tag:
@@ -96,7 +98,7 @@ class VersionedTable:
             removed.select(key).write.mode("errorifexists").parquet(removed_path)
         seq = (max(c.seq for c in commits) + 1) if commits else 0
         stamp = datetime.now(timezone.utc).isoformat()
-        values = (seq, tag, kind, path, stamp, removed_path, key)
+        values = (seq, tag, kind, path, stamp, removed_path, key, since)
         record = self.spark.createDataFrame([values], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.commit_dir)
         self._known = commits + [Row(**dict(zip(_COMMIT_SCHEMA.fieldNames(), values)))]
@@ -118,11 +120,12 @@ class VersionedTable:
         return self._write(rows, tag, "delta", removed=removed_keys, key=key)
 
     def live(self) -> list:
-        """Commits that make up the current table: the latest snapshot and what follows."""
+        """Commits that make up the current table: the latest snapshot and what follows, folded writes left out."""
         commits = self.commits()
         snaps = [c for c in commits if c.kind == "snapshot"]
         start = snaps[-1].seq if snaps else -1
-        return [c for c in commits if c.seq > start or (c.seq == start and c.kind == "snapshot")]
+        folds = [c for c in commits if c.since is not None]
+        return [c for c in commits if c.seq >= start and not any(f.since <= c.seq < f.seq for f in folds)]
 
     def live_paths(self) -> list[str]:
         return [c.path for c in self.live()]
@@ -132,6 +135,10 @@ class VersionedTable:
         live = self.live()
         if not live:
             raise FileNotFoundError(f"no committed version under {self.root}")
+        return self._merged(live, schema)
+
+    def _merged(self, live: list, schema: T.StructType | None = None) -> DataFrame:
+        """The rows that the commits ``live`` leave, later deltas applied to earlier rows."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -150,8 +157,28 @@ class VersionedTable:
         cond = (parts[key] == removals["_rk"]) & (parts["_seq"] < removals["_rseq"])
         return parts.join(removals, cond, "left_anti").drop("_seq")
 
-    def deltas_since_snapshot(self) -> int:
-        return sum(1 for c in self.live() if c.kind != "snapshot")
+    def _loose(self) -> list:
+        """Appends and deltas that no fold or snapshot has taken in."""
+        live = self.live()
+        last = max((c.seq for c in live if c.kind == "snapshot" or c.since is not None), default=-1)
+        return [c for c in live if c.seq > last]
+
+    def unfolded(self) -> int:
+        """Number of writes since the latest snapshot or fold."""
+        return len(self._loose())
+
+    def fold(self, tag: str) -> None:
+        """Join the writes since the latest snapshot or fold into one; the table's rows stay the same."""
+        loose = self._loose()
+        if len(loose) < 2:
+            return
+        rows, deltas = self._merged(loose), [c for c in loose if c.kind == "delta"]
+        if not deltas:
+            self._write(rows, tag, "append", since=loose[0].seq)
+            return
+        key = deltas[0].key
+        removed = self.spark.read.parquet(*[c.removed for c in deltas]).select(key).distinct()
+        self._write(rows, tag, "delta", removed=removed, key=key, since=loose[0].seq)
 
     def compact(self, tag: str) -> str:
         """Fold the current table into a new snapshot (the next read needs no removals)."""

@@ -71,7 +71,7 @@ def _start_files(df: DataFrame, path: str, checkpoint: str, available_now: bool)
 
 def start_ingest(
     spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True,
-    compact_every: int | None = 64,
+    fold_every: int | None = 64,
 ) -> StreamingQuery:
     """Start the clean-ingest stream: accepted rows to ``out_root/visits``,
     bad rows to ``out_root/quarantine`` (both ``VersionedTable`` folders).
@@ -80,8 +80,8 @@ def start_ingest(
     id (late rows included); every bad row is kept, keyed by its file and row
     position.  Each micro-batch is appended to both tables under its batch
     id, so a replayed batch is not written twice; columns stay unchanged.
-    Every ``compact_every`` batches each table is folded into one snapshot
-    (``None`` never compacts).
+    Every ``fold_every`` batches, the small appends since the last fold become
+    one (``None`` never folds); older data is not rewritten.
     """
     stream = source.read(spark)
     cols = stream.columns
@@ -107,8 +107,8 @@ def start_ingest(
         finally:
             rows.unpersist()
         for table in (accepted, quarantine):
-            if compact_every and table.deltas_since_snapshot() >= compact_every:
-                table.compact(tag=f"compacted-{tag}")
+            if fold_every and table.unfolded() >= fold_every:
+                table.fold(tag=f"folded-{tag}")
 
     writer = keyed.writeStream.foreachBatch(commit).option("checkpointLocation", f"{out_root}/_checkpoints/ingest")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

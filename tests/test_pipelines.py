@@ -180,7 +180,7 @@ def test_clean_table_never_written_over_raw(spark, sf001):
         housing.publish_clean_sales(raw, table_path(sf001, "housing"), table_path(sf001, "housing") + "/v2")
 
 
-def test_versioned_table_upsert_and_compact(spark, scratch):
+def test_versioned_table_upsert_fold_and_compact(spark, scratch):
     root = os.path.join(scratch, "upserts")
     table = VersionedTable(spark, root)
     table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string"), tag="base")
@@ -193,8 +193,20 @@ def test_versioned_table_upsert_and_compact(spark, scratch):
                  spark.createDataFrame([(4, "X")], "id long, v string"), "id", tag="d2")
     want = [(1, "a"), (2, "B"), (4, "D")]
     assert sorted(map(tuple, table.read().collect())) == want
+    base = table.live_paths()[0]
+    table.fold(tag="f1")
+    assert table.unfolded() == 0
+    assert table.live_paths()[0] == base and len(table.live_paths()) == 2  # older data stays in place
+    assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
+    table.upsert(spark.createDataFrame([(1,), (4,)], "id long"),
+                 spark.createDataFrame([(4, "E")], "id long, v string"), "id", tag="d3")
+    table.append(spark.createDataFrame([(5, "e")], "id long, v string"), tag="a1")
+    table.fold(tag="f2")
+    want = [(2, "B"), (4, "E"), (5, "e")]
+    assert len(table.live_paths()) == 3
+    assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
     table.compact(tag="c1")
-    assert table.deltas_since_snapshot() == 0
+    assert len(table.live_paths()) == 1 and table.unfolded() == 0
     assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
 
 

@@ -3,10 +3,11 @@ filters and column pruning reaching the Parquet scan."""
 
 import pytest
 
-from tablecraft.plans import jobs
+from tablecraft.plans import housing, jobs
+from tablecraft.sources.tables import load
 
 PLANNED = [
-    "housing_clean", "address_fill", "sales_dedupe", "audit_mismatches", "audit_reconciliation", "province_access",
+    "address_fill", "sales_dedupe", "audit_mismatches", "audit_reconciliation", "province_access",
     "first_visit_combined", "queue_pivot", "queue_by_hour", "visits_orphan_check", "record_link_check",
     "sources_people_pct", "staff_top_recorders", "well_latest_test", "address_fill_preview", "progress_orphan_check",
     "queue_by_source_type", "audit_coverage", "repeat_visit_queue_change",
@@ -24,6 +25,14 @@ def test_plan_has_no_python_or_cartesian(spark, sf001, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
+def test_sales_are_cleaned_with_one_shuffle_by_parcel(spark, sf001):
+    plan = _plan(housing.clean_sales(load(spark, sf001, "housing")))
+    assert plan.count("FileScan parquet") == 2
+    # one for sales with a parcel, one for those without
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Python" not in plan and "Join" not in plan
+
+
 def test_first_visit_filter_and_pruning_reach_scan(spark, sf001):
     plan = _plan(jobs.province_access(spark, sf001))
     assert "PushedFilters: [IsNotNull(visit_count), EqualTo(visit_count,1)" in plan

@@ -97,11 +97,11 @@ def test_stream_source_for_file_and_folder_tables(spark, sf001, scratch):
     many = table_stream_source(spark, folder, max_files_per_trigger=1)
     assert many.pattern is None and many.folder == folder
     out = os.path.join(scratch, f"folder-ingest-{uuid.uuid4().hex[:6]}")
-    # one file per batch and a compaction after every two batches
-    start_ingest(spark, many, out, compact_every=2).awaitTermination()
+    # one file per batch and a fold after every two batches
+    start_ingest(spark, many, out, fold_every=2).awaitTermination()
     visits = load(spark, sf001, "visits")
     bad = (F.col("source_id").isNull() | F.col("time_in_queue").isNull() | (F.col("time_in_queue") < 0)
            | (F.col("visit_count") < 1))
     _same(read_table(spark, os.path.join(out, "visits")),
           visits.filter(~F.coalesce(bad, F.lit(False))).dropDuplicates(["record_id"]))
-    assert any(c.kind == "snapshot" for c in VersionedTable(spark, os.path.join(out, "visits")).commits())
+    assert any(c.since is not None for c in VersionedTable(spark, os.path.join(out, "visits")).commits())
