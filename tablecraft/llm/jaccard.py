@@ -12,10 +12,10 @@ common.  They are left out, and the set pays for each with another segment in
 which one difference is allowed: there its keys are the subset and all subsets
 with one element less.
 
-Sets that meet can still be far apart.  Each set has a profile, the number of its
-elements in each of ``PROFILE`` parts of all possible ones.  Two sets differ in as
-many elements as their profiles do, or more, which rules out most pairs before
-their texts are read.
+Sets that meet can still be far apart.  Each set has a profile: for each of
+``64 * PROFILE`` parts of all possible elements one bit, whether it has an odd
+number of them.  Two sets differ in as many elements as their profiles do in bits,
+or more, which rules out most pairs before their texts are read.
 
 Equal sets are one node.  Each key has a centre, one of its sets.  Each set is first
 compared with one centre, then with the centres that are in other groups; at last
@@ -37,7 +37,8 @@ from .components import connected_components
 from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 
 
-PROFILE = 128
+#: 64-bit integers in the profile of a set.
+PROFILE = 32
 
 
 def shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +76,15 @@ def set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(grams + np.uint64(11)), owner, len(first) - 1) + np.diff(first).astype(np.uint64))
 
 
+def profiles(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``PROFILE`` integers for each set, whose bits say which parts of all possible elements it has an odd number of."""
+    out = np.zeros((len(first) - 1) * PROFILE, np.uint64)
+    part = mix(grams + np.uint64(41)) % np.uint64(64 * PROFILE)
+    place = np.repeat(np.arange(len(first) - 1), np.diff(first)) * PROFILE + (part >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(out, place, np.uint64(1) << (part & np.uint64(63)))
+    return out.view(np.int64)
+
+
 def meeting_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each set such that similar, unequal sets share one, and each key's set."""
     sizes = np.diff(first)
@@ -131,21 +141,21 @@ def _described(docs: DataFrame, length: int) -> DataFrame:
         for part in slices(batches, "text"):
             grams, first = shingle_sets(raw_texts(part.column("text")), length)
             sizes = np.diff(first)
-            place = np.repeat(np.arange(len(sizes)), sizes) * PROFILE + (grams % np.uint64(PROFILE)).astype(np.int64)
-            profile = np.minimum(np.bincount(place, minlength=len(sizes) * PROFILE), 32_767).astype(np.int16)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes), pa.array(set_ids(grams, first).view(np.int64), mask=sizes == 0),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), pa.array(profile))],
+                 pa.ListArray.from_arrays(
+                     pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), pa.array(profiles(grams, first)))],
                 ["doc_id", "n_shingles", "node", "profile"])
 
-    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint, profile array<smallint>")
+    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint, profile array<bigint>")
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
     """Whether the profiles of two sets (structs of ``size`` and ``profile``) leave room for the similarity."""
-    apart = F.zip_with(f"{a}.profile", f"{b}.profile", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
-    least = F.aggregate(apart, F.lit(0), lambda total, x: total + x)
-    return least * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+    apart = F.zip_with(f"{a}.profile", f"{b}.profile", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    allowed = (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+    by_size = F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) * (100 + percent) <= allowed
+    return by_size & (F.aggregate(apart, F.lit(0), lambda total, x: total + x) * (100 + percent) <= allowed)
 
 
 def _keyed(docs: DataFrame, length: int, percent: int) -> DataFrame:

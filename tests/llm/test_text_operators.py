@@ -93,6 +93,17 @@ def test_similar_groups_equal_all_pairs(docs, length, percent):
     assert Counter(map(tuple, jaccard.similar_groups(docs, length, percent).collect())) == expected
 
 
+def test_profiles_never_differ_in_more_than_the_sets_do():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 4000, n).astype(np.uint64)) for n in (0, 1, 2, 50, 51, 900, 5000, 5000)]
+    first = np.cumsum([0] + [len(s) for s in sets])
+    found = jaccard.profiles(np.concatenate(sets), first).reshape(len(sets), -1)
+    for a, one in zip(sets, found):
+        for b, two in zip(sets, found):
+            apart = sum(int(x).bit_count() for x in (one ^ two).view(np.uint64))
+            assert apart <= len(np.setxor1d(a, b))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 99), (99, 100), (7, 7), (None, 3)], "a int, b int")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 0) for k in range(41)} | {(99, 99), (100, 99)}
