@@ -2,16 +2,16 @@
 
 Each byte is predicted bit by bit (eight binary decisions).  For every decision
 the model mixes the Krichevsky-Trofimov estimates of the contexts of every
-length, from none to ``depth`` preceding bytes, with the weights of context-tree
+length, from none to ``DEPTH`` preceding bytes, with the weights of context-tree
 weighting: how much better the longer contexts have coded the training bytes
-than the shorter one.
-
-Training counts every byte of every training text in a distributed aggregation.
-Contexts that stand before at least ``1 / resolution`` of the training bytes are
-candidates, so no length has more than ``resolution`` of them, however large the
-corpus.  The model keeps the ``size`` candidates that save most bits; a text is
-scored under the longest of them that fits.  These bounds make the model small
-enough to broadcast.
+than the shorter one.  Where training never met a context, the longest one that
+it met stands in.
+
+The model has every context of the training texts, however rare, so it grows
+with them and stays a distributed table.  All contexts that end in the same
+``SHARED`` bytes are weighed in one task.  Only the contexts of at most
+``SHARED`` bytes, whose number the alphabet bounds, are weighed together and
+sent to all tasks.
 """
 
 from __future__ import annotations
@@ -25,43 +25,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import ensure_checkpoint_dir
+from ..sources.workspace import stored
 from .textbytes import raw_texts, slices
 
 #: Bytes of context, at most (a context and the byte after it fit into 64 bits).
 DEPTH = 5
-#: A context of the model stands before at least one in so many training bytes.
-RESOLUTION = 1 << 18
-#: Contexts in the model, about.
-SIZE = 1 << 14
+#: Contexts that end in the same so many bytes are weighed together.
+SHARED = 2
+#: Contexts with the byte after them that one task weighs, about.
+_TASK_GRAMS = 400_000
 #: Stands before and after each text; UTF-8 never holds this byte.
 _END = 0xFF
-_SEGMENT = 1024
 
 
-def _joined(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased texts, each after ``depth`` end bytes, and where each starts (with the end of the last)."""
-    gap = bytes([_END]) * depth
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-cased texts, each after ``DEPTH`` end bytes, and where each starts (with the end of the last)."""
+    gap = bytes([_END]) * DEPTH
     joined = np.frombuffer(gap + gap.join(t.lower() for t in texts) + gap, np.uint8)
-    starts = np.cumsum([depth] + [len(t) + depth for t in texts])
+    starts = np.cumsum([DEPTH] + [len(t) + DEPTH for t in texts])
     return joined, starts
 
 
-def gram_counts(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct run of ``depth`` bytes and the byte after it, as one integer, with its count."""
-    joined, starts = _joined(texts, depth)
-    codes = np.zeros(len(joined) - depth, np.uint64)
-    for k in range(depth + 1):
-        codes = (codes << np.uint64(8)) | joined[k : len(joined) - depth + k]
+def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts and their ends, it and the ``DEPTH`` bytes before it as one integer; each text's first."""
+    joined, starts = _joined(texts)
+    codes = np.zeros(len(joined) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        codes = (codes << 8) | joined[k : len(joined) - DEPTH + k]
     keep = np.ones(len(joined), bool)  # of the end bytes after a text only the first is predicted
-    for k in range(1, depth):
-        keep[starts[1:] - depth + k] = False
-    keep = keep[depth:]
-    keep[starts[-1] - depth - depth + 1 :] = False
-    return np.unique(codes[keep], return_counts=True)
+    for k in range(1, DEPTH):
+        keep[starts[1:] - DEPTH + k] = False
+    return codes[keep[DEPTH:]], starts[:-1] - DEPTH - (DEPTH - 1) * np.arange(len(texts))
 
 
-def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
+def count_contexts(docs: DataFrame) -> DataFrame:
     """``gram`` (context and next byte as one integer) and ``n`` over all texts of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +67,7 @@ def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
             keys, where = np.unique(np.concatenate(grams), return_inverse=True)
             return keys, np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
         for part in slices(batches, "text"):
-            g, n = gram_counts(raw_texts(part.column("text")), depth)
+            g, n = np.unique(text_grams(raw_texts(part.column("text")))[0], return_counts=True)
             grams.append(g)
             counts.append(n)
             held += len(g)
@@ -78,195 +75,176 @@ def count_contexts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
                 keys, sums = merged()
                 grams, counts, held = [keys], [sums], 0
                 if len(keys) > 2_000_000:
-                    yield from _counted(keys, sums)
+                    yield from _batches(gram=keys, n=sums)
                     grams, counts = [], []
         if grams:
-            yield from _counted(*merged())
+            keys, sums = merged()
+            yield from _batches(gram=keys, n=sums)
 
     return docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _counted(keys: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for k in range(0, len(keys), 100_000):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[k : k + 100_000].view(np.int64)), pa.array(sums[k : k + 100_000])], ["gram", "n"])
+def _batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return iter(pa.table(columns).to_batches(100_000))
 
 
-def frequent_contexts(grams: DataFrame, total: int, depth: int = DEPTH, resolution: int = RESOLUTION) -> DataFrame:
-    """The contexts of each length with ``total / resolution`` bytes after them or more.
+#: Decisions on one bit after contexts of one length: length, sorted keys (context and the bits before), zeros, ones.
+Decisions = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
-    One row for each of them and byte after it: ``length`` of the context, ``gram`` (context and byte), ``n``.
-    """
-    levels = None
-    for length in range(depth, -1, -1):
-        mask = (1 << 8 * (length + 1)) - 1
-        grams = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
-        level = (
-            grams.groupBy(F.shiftrightunsigned("gram", 8).alias("context"))
-            .agg(F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("following"))
-            .where(F.col("total") * resolution >= total)
-            .select(F.lit(length).alias("length"), F.inline("following"))
-        )
-        levels = level if levels is None else levels.unionByName(level)
-    return levels
-
-
-def choose_contexts(levels: list[tuple[np.ndarray, np.ndarray]], size: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Of frequent contexts keep about ``size``: those that save most bits against the context one byte shorter.
-
-    ``levels[k]`` holds the sorted grams of contexts of length k and their
-    counts; so does the result.  A context stays only with those that lead to
-    it: itself without its first byte, and without its last.
+
+def _levels(grams: np.ndarray, n: np.ndarray, shortest: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Length, sorted grams and counts of the contexts of each length from ``DEPTH`` down to ``shortest``."""
+    out = []
+    for length in range(DEPTH, shortest - 1, -1):
+        grams, where = np.unique(grams & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        n = np.bincount(where, n, len(grams))
+        out.append((length, grams, n))
+    return out
+
+
+def _decisions(length: int, grams: np.ndarray, n: np.ndarray, bit: int) -> Decisions:
+    keys = grams >> (8 - bit)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    ones = np.add.reduceat(n * ((grams >> (7 - bit)) & 1), first)
+    return length, keys[first], np.add.reduceat(n, first) - ones, ones
+
+
+def _shorter(level: Decisions, bit: int) -> Decisions:
+    """The decisions after the contexts one byte shorter."""
+    length, keys, zeros, ones = level
+    keys, where = np.unique(keys & ((1 << 8 * (length - 1) + bit) - 1), return_inverse=True)
+    return length - 1, keys, np.bincount(where, zeros, len(keys)), np.bincount(where, ones, len(keys))
+
+
+def weigh(levels: list[Decisions], bit: int, deeper: np.ndarray | None = None) -> tuple[list, np.ndarray | None]:
+    """Weigh contexts, given from the longest to the shortest, against the longer ones.
+
+    ``deeper`` is the log of the weighted probability of what followed the
+    contexts one byte longer than the first level's (none at full depth).
+    Returns length, keys, own weight and chance of a one for each level, the
+    shortest first, and ``deeper`` of the last level.
     """
-    contexts, values = [], []
-    for k, (grams, n) in enumerate(levels):
-        keys, owner = np.unique(grams >> 8, return_inverse=True)
-        total = np.bincount(owner, n, len(keys))
-        gain = np.full(len(keys), np.inf)
+    found = []
+    for k, (length, keys, zeros, ones) in enumerate(levels):
         if k:
-            shorter, m = levels[k - 1]
-            _, group = np.unique(shorter >> 8, return_inverse=True)
-            share = m / np.bincount(group, m)[group]
-            at = np.minimum(np.searchsorted(shorter, grams & ((1 << 8 * k) - 1)), len(shorter) - 1)
-            gain = np.bincount(owner, n * np.log2(n / total[owner] / share[at]), len(keys))
-            gain -= 0.5 * np.log2(total + 1) * np.bincount(owner, minlength=len(keys))
-        contexts.append(keys)
-        values.append(gain)
-    for k in range(len(levels) - 1, 0, -1):
-        for part in (contexts[k] & ((1 << 8 * (k - 1)) - 1), contexts[k] >> 8):
-            at = np.minimum(np.searchsorted(contexts[k - 1], part), len(contexts[k - 1]) - 1)
-            same = contexts[k - 1][at] == part
-            np.maximum.at(values[k - 1], at[same], values[k][same])
-    every = np.sort(np.concatenate(values))[::-1]
-    least = max(0.0, every[size] if len(every) > size else 0.0)
-    out = []
-    for (grams, n), keys, value in zip(levels, contexts, values):
-        keep = (value > least)[np.searchsorted(keys, grams >> 8)]
-        out.append((grams[keep], n[keep]))
+            at = np.searchsorted(keys, levels[k - 1][1] & ((1 << 8 * length + bit) - 1))
+            deeper = np.bincount(at, weighted, len(keys))
+        weighted = estimated = _block_log(zeros, ones)
+        own = np.ones(len(keys))
+        if deeper is not None:
+            weighted = np.logaddexp(estimated, deeper) - log(2)
+            own = np.exp(np.minimum(0, estimated - weighted - log(2)))
+        found.append((length, keys, own, (ones + 0.5) / (zeros + ones + 1)))
+    return found[::-1], deeper
+
+
+def _chance_of_one(asked: np.ndarray, levels: list, bit: int) -> np.ndarray:
+    """The mixed chance that this bit of each asked gram's last byte is a one."""
+    mixed, free, last = np.zeros(len(asked)), np.ones(len(asked)), np.full(len(asked), 0.5)
+    for length, keys, own, chance in levels:
+        node = (asked >> (8 - bit)) & ((1 << 8 * length + bit) - 1)
+        at = np.minimum(np.searchsorted(keys, node), len(keys) - 1)
+        met = keys[at] == node
+        weight = np.where(met, own[at], 0.0)
+        last = np.where(met, chance[at], last)
+        mixed += free * weight * last
+        free *= 1 - weight
+    return mixed + free * last
+
+
+def gram_log10(grams: np.ndarray, n: np.ndarray, short: list[list]) -> np.ndarray:
+    """log10 probability of the last byte of each gram after the others.
+
+    ``n`` is how often training met it.  All grams of training whose contexts end
+    like one of these must be among them; ``short`` has the weighed contexts of at
+    most ``SHARED`` bytes for each bit.
+    """
+    met = n > 0
+    levels = _levels(grams[met], n[met], SHARED + 1) if met.any() else []
+    out = np.zeros(len(grams))
+    for bit in range(8):
+        longer, _ = weigh([_decisions(*level, bit) for level in levels], bit)
+        chance = _chance_of_one(grams, short[bit] + longer, bit)
+        out += np.log10(np.where((grams >> (7 - bit)) & 1, chance, 1 - chance))
+    return out
+
+
+_SMALL = 1 << 12
+_LOG_HALF = np.array([lgamma(k + 0.5) for k in range(_SMALL)])
+_LOG_WHOLE = np.array([lgamma(k + 1.0) for k in range(_SMALL)])
+
+
+def _log_gamma(n: np.ndarray, table: np.ndarray, shift: float) -> np.ndarray:
+    """Log of the gamma function at ``n + shift``: from the table, or by Stirling's series."""
+    out = table[np.minimum(n, _SMALL - 1).astype(np.int64)]
+    large = n >= _SMALL
+    x = n[large] + shift
+    out[large] = (x - 0.5) * np.log(x) - x + 0.5 * log(2 * pi) + 1 / (12 * x) - 1 / (360 * x**3)
     return out
 
 
+def _block_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    return (_log_gamma(zeros, _LOG_HALF, 0.5) + _log_gamma(ones, _LOG_HALF, 0.5)
+            - _log_gamma(zeros + ones, _LOG_WHOLE, 1.0) - log(pi))
+
+
+def _by_ending(grams: DataFrame, rows: int) -> DataFrame:
+    """Deal out grams so that contexts with the same last ``SHARED`` bytes are in one partition."""
+    ending = F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return grams.repartition(rows // _TASK_GRAMS + 8, ending)
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    parts = [(b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
+    return tuple(np.concatenate(c) for c in zip(*parts)) if parts else (np.empty(0, np.int64),) * 2
+
+
 @dataclass
 class ContextTree:
-    """The finished model: for each context and next byte the log10 probability and the next context."""
-
-    depth: int
-    following: np.ndarray
-    log10: np.ndarray
-    start: int
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each whole text, A-Z taken as a-z, and of its end."""
-        joined, starts = _joined(texts, self.depth)
-        sizes = np.diff(starts) - self.depth + 1
-        pieces = -(-sizes // _SEGMENT)
-        owner = np.repeat(np.arange(len(texts)), pieces)
-        inner = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = starts[owner] + inner * _SEGMENT
-        size = np.minimum(_SEGMENT, sizes[owner] - inner * _SEGMENT)
-        order = np.argsort(-size, kind="stable")
-        begin, size, owner = begin[order], size[order], owner[order]
-        state = np.zeros(len(begin), np.int64)
-        for k in range(-self.depth, 0):  # the bytes before a piece set its context
-            state = self.following[state * 256 + joined[begin + k]].astype(np.int64)
-        total = np.zeros(len(begin))
-        active = np.searchsorted(-size, -np.arange(_SEGMENT), side="left")
-        for k in range(int(size[0]) if len(size) else 0):
-            n = active[k]
-            at = state[:n] * 256
-            at += joined[begin[:n] + k]
-            total[:n] += self.log10[at]
-            state[:n] = self.following[at]
-        return np.bincount(owner, total, len(texts)).astype(float)
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]], depth: int = DEPTH) -> ContextTree:
-    """Weigh the contexts and tabulate the mixed predictions (without any context, every byte gets 1/256)."""
-    keys = [(k, int(c)) for k, (grams, _) in enumerate(levels) for c in np.unique(grams >> 8)] or [(0, 0)]
-    index = {k: i for i, k in enumerate(keys)}
-    n = len(keys)
-    counts = np.zeros((n, 256))
-    first = 0
-    for grams, number in levels:
-        contexts, owner = np.unique(grams >> 8, return_inverse=True)
-        counts[first + owner, grams & 255] = number
-        first += len(contexts)
-    parent = np.array([index[(d - 1, c & ((1 << 8 * (d - 1)) - 1))] if d else -1 for d, c in keys])
-
-    # The decisions do not depend on each other, so those of one bit at a time are weighed.
-    symbols = np.arange(256)
-    log10 = np.zeros((n, 256), np.float32)
-    for bit in range(8):
-        chance = _mixed_chances(counts.reshape(n, 1 << bit, 2, -1).sum(3), parent)[:, symbols >> (8 - bit)]
-        one = (symbols >> (7 - bit)) & 1
-        log10 += np.log10(np.where(one, chance, 1 - chance))
-    following = np.zeros((n, 256), np.int32)
-    by_prefix: dict[int, list[tuple[int, int]]] = {}
-    for i, (d, c) in enumerate(keys):
-        if d:
-            by_prefix.setdefault(index.get((d - 1, c >> 8), -1), []).append((c & 255, i))
-    for i in range(n):
-        if i:
-            following[i] = following[parent[i]]
-        for byte, longer in by_prefix.get(i, ()):
-            following[i, byte] = longer
-    return ContextTree(depth, following.ravel(), log10.ravel(), 0)
-
-
-def _mixed_chances(nodes: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """Chance of a one for each context and decision, given how often it fell on 0 and on 1.
-
-    ``parent`` is the context one byte shorter; it stands before its longer ones.
-    """
-    n = len(nodes)
-    estimated = _block_log(nodes)
-    rest = nodes.copy()  # what no longer context of the model covers
-    np.subtract.at(rest, parent[1:], nodes[1:])
-    has_longer = np.zeros(n, bool)
-    has_longer[parent[1:]] = True
-    deeper = _block_log(np.maximum(rest, 0))
-    del rest
-    weighted = estimated.copy()
-    for i in range(n - 1, -1, -1):
-        if has_longer[i]:
-            weighted[i] = np.logaddexp(estimated[i], deeper[i]) - log(2)
-        if i:
-            deeper[parent[i]] += weighted[i]
-    own = np.where(has_longer[:, None], np.exp(np.minimum(0, estimated - weighted - log(2))), 1.0)
-    del estimated, deeper, weighted
-
-    kt = (nodes[:, :, 1] + 0.5) / (nodes.sum(2) + 1)
-    mixed, left = np.zeros_like(kt), np.ones_like(kt)
-    for i in range(n):
-        before, free = (mixed[parent[i]], left[parent[i]]) if i else (0.0, 1.0)
-        mixed[i] = before + free * own[i] * kt[i]
-        left[i] = free * (1 - own[i])
-    return mixed + left * kt
-
-
-_log_gamma = np.vectorize(lgamma, otypes=[float])
-
-
-def _block_log(nodes: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    out = np.zeros(nodes.shape[:2])
-    used = nodes.sum(2) > 0
-    a, b = nodes[used][:, 0], nodes[used][:, 1]
-    out[used] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - log(pi)
-    return out
+    """The model: how often each context stood before each byte, and the weighed short contexts for each bit."""
 
+    grams: DataFrame
+    size: int
+    short: list[list]
 
-def learn_context_tree(docs: DataFrame, depth: int = DEPTH, resolution: int = RESOLUTION,
-                       size: int = SIZE) -> ContextTree:
-    """Learn the model from all texts of ``docs`` (null counts as empty)."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    grams = count_contexts(docs, depth).checkpoint()
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    found = frequent_contexts(grams, total, depth, resolution).toArrow()
-    length, gram, n = (found.column(c).to_numpy() for c in ("length", "gram", "n"))
-    levels = []
-    for k in range(depth + 1):
-        order = np.argsort(gram[length == k])
-        levels.append((gram[length == k][order], n[length == k][order]))
-    return build_tree(choose_contexts(levels, size) if total else levels, depth)
+    def log10(self, asked: DataFrame) -> DataFrame:
+        """``gram`` and its ``log10`` probability, for every distinct ``gram`` of ``asked``."""
+        every = self.grams.unionByName(asked.select("gram", F.lit(0).cast("bigint").alias("n")))
+        every = stored(every.groupBy("gram").agg(F.sum("n").alias("n")), "contexts")
+        short = asked.sparkSession.sparkContext.broadcast(self.short)
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grams, n = _whole(batches)
+            order = np.argsort(grams)
+            yield from _batches(gram=grams[order], log10=gram_log10(grams[order], n[order], short.value))
 
+        return _by_ending(every, every.count()).mapInArrow(look_up, "gram bigint, log10 double")
+
+
+def learn_context_tree(docs: DataFrame) -> ContextTree:
+    """Learn the model from all texts of ``docs`` (null counts as empty)."""
+    grams = stored(count_contexts(docs), "contexts")
+    size = grams.count()
+
+    def weigh_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n = _whole(batches)
+        levels = _levels(found, n, SHARED) if len(found) else []
+        for bit in range(8 if levels else 0):
+            decisions = [_decisions(*level, bit) for level in levels]
+            _, deeper = weigh(decisions, bit)
+            _, keys, zeros, ones = decisions[-1]
+            yield from _batches(bit=np.full(len(keys), bit, np.int32), key=keys, zeros=zeros, ones=ones, deeper=deeper)
+
+    rows = _by_ending(grams, size).mapInArrow(
+        weigh_long, "bit int, key bigint, zeros double, ones double, deeper double").toArrow()
+    bits, *columns = (rows.column(c).to_numpy() for c in ("bit", "key", "zeros", "ones", "deeper"))
+    short = []
+    for bit in range(8):
+        keys, zeros, ones, deeper = (c[bits == bit] for c in columns)
+        order = np.argsort(keys)
+        levels = [(SHARED, keys[order], zeros[order], ones[order])]
+        for _ in range(SHARED):
+            levels.append(_shorter(levels[-1], bit))
+        short.append(weigh(levels, bit, deeper[order])[0] if len(keys) else [])
+    return ContextTree(grams, size, short)

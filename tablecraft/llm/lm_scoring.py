@@ -7,6 +7,10 @@ with N training tokens of V kinds.
 The counts of all words stay in a distributed table.  Only frequent words (at
 least ``1 / FREQUENT`` of all tokens, so at most ``FREQUENT`` of them) are looked
 up in place, where most of the tokens of any text are; the others are joined.
+
+The context-tree model is a distributed table, too.  Texts are dealt out in blocks
+of about ``BLOCK_BYTES``; each block asks once for every distinct run of bytes that
+it holds, and scores its texts with the answers.
 """
 
 from __future__ import annotations
@@ -15,16 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import ensure_checkpoint_dir
-from .context_tree import ContextTree
+from ..sources.workspace import ensure_checkpoint_dir, stored
+from .context_tree import ContextTree, text_grams
 from .textbytes import mix, raw_texts, slices, word_hashes
 
 #: A word is frequent if one in so many training tokens is that word.
 FREQUENT = 1 << 17
+#: Bytes of the texts that are scored together, about.
+BLOCK_BYTES = 24 << 20
 #: The end mark among the word hashes.
 _END = np.uint64(0)
 _MERGE_AT = 3_000_000
@@ -78,14 +84,29 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
     found = counts.where(F.col("n") * FREQUENT >= total).toArrow()
     frequent = found.column("word").to_numpy().view(np.uint64)
     order = np.argsort(frequent)
-    shared = spark.sparkContext.broadcast((tree, frequent[order], found.column("n").to_numpy()[order]))
+    shared = spark.sparkContext.broadcast((frequent[order], found.column("n").to_numpy()[order]))
     scale = float(np.log10(total + 0.5 * (kinds + 1)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, frequent, number = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for part in slices(batches, "text"):
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    texts = docs.select(block, "doc_id", "text")
+
+    def ask(key: tuple, texts: pa.Table) -> pa.Table:
+        grams = [np.unique(text_grams(raw_texts(part.column("text")))[0]) for part in slices(texts.to_batches(), "text")]
+        grams = np.unique(np.concatenate(grams))
+        return pa.table({"block": pa.repeat(key[0], len(grams)), "gram": grams})
+
+    asked = stored(texts.groupBy("block").applyInArrow(ask, "block bigint, gram bigint"), "asked")
+    answers = asked.join(tree.log10(asked), "gram")
+
+    def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        frequent, number = shared.value
+        grams, log10 = answers.column("gram").combine_chunks(), answers.column("log10").to_numpy()
+        row, out = key[0].as_py() << 32, []
+        for part in slices(texts.to_batches(), "text"):
             texts = raw_texts(part.column("text"))
+            codes, firsts = text_grams(texts)
+            scores = np.add.reduceat(log10[pc.index_in(pa.array(codes), grams).to_numpy()], firsts)
             tokens, owner = _tokens(texts)
             at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
             known = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), bool)
@@ -99,20 +120,22 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
             row += len(texts)
             ids = part.column("doc_id")
             n = len(texts)
-            yield pa.RecordBatch.from_arrays([  # one summary row a text, dealt out by its number
+            out.append(pa.RecordBatch.from_arrays([  # one summary row a text, dealt out by its number
                 pa.array(rows), ids, pa.array(mix(rows.view(np.uint64)).view(np.int64)), pa.nulls(n, pa.int64()),
                 pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(owner[known], minlength=n)),
-                pa.array(base), pa.array(tree.scores(texts))], _COLUMNS)
+                pa.array(base), pa.array(scores)], _COLUMNS))
             m = len(first)
-            yield pa.RecordBatch.from_arrays([
+            out.append(pa.RecordBatch.from_arrays([
                 pa.array(rows[text[first]]), ids.take(pa.array(text[first])), pa.array(rest[first].view(np.int64)),
                 pa.array(times), pa.nulls(m, pa.int64()), pa.nulls(m, pa.int64()), pa.nulls(m, pa.float64()),
-                pa.nulls(m, pa.float64())], _COLUMNS)
+                pa.nulls(m, pa.float64())], _COLUMNS))
+        return pa.Table.from_batches(out)
 
     schema = ("row bigint, doc_id bigint, word bigint, times bigint, tokens bigint, known bigint, base double, "
               "score double")
     rare = counts.where(F.col("n") * FREQUENT < total)
-    joined = docs.select("doc_id", "text").mapInArrow(score, schema).join(rare, "word", "left")
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    joined = scored.join(rare, "word", "left")
     seen = F.when(F.col("n").isNotNull(), F.col("times"))
     part = F.coalesce("base", F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5))
     return joined.groupBy("row").agg(

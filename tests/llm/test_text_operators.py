@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from math import lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -123,7 +124,12 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
 
 def test_scores_are_probabilities_and_the_baseline_is_exact(docs):
     tree = context_tree.learn_context_tree(docs)
-    assert np.allclose((10.0 ** tree.log10.reshape(-1, 256)).sum(1), 1, atol=1e-4)
+    contexts = [int.from_bytes(c) for c in (b"\xff" * 5, b"an be", b"xx an", b"passa", b"\xff\xffano", b"\0\0\0\0\0")]
+    every = docs.sparkSession.createDataFrame([(c << 8 | b,) for c in contexts for b in range(256)], "gram bigint")
+    found = Counter()
+    for r in tree.log10(every).where(f"shiftright(gram, 8) in ({', '.join(map(str, contexts))})").collect():
+        found[r.gram >> 8] += 10.0 ** r.log10
+    assert len(found) == len(contexts) and np.allclose(list(found.values()), 1, atol=1e-9)
     scored = lm_scoring.score_texts(docs, tree, lm_scoring.count_tokens(docs)).collect()
     tokens = [(i, [w.encode().lower() for w in (t or "").split()] + [None]) for i, t in _rows(docs)]
     counts = Counter(w for _, ws in tokens for w in ws)
@@ -133,6 +139,44 @@ def test_scores_are_probabilities_and_the_baseline_is_exact(docs):
         (i or -1, len(ws), len(ws), round(base(ws), 6)) for i, ws in tokens)
 
 
+def test_every_context_of_the_training_texts_is_weighed(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcd é") for _ in range(rng.randint(0, 60))) for _ in range(40)]
+    counts = {}  # context and the bits before -> how often a zero and a one followed
+    steps = []
+    for t in texts:
+        data = b"\xff" * 5 + t.encode() + b"\xff"
+        for k in range(5, len(data)):
+            bits = f"{data[k]:08b}"
+            steps.append((t, data[k - 5 : k], bits))
+            for bit in range(8):
+                for length in range(6):
+                    counts.setdefault((data[k - length : k], bits[:bit]), [0, 0])[int(bits[bit])] += 1
+    block = lambda a, b: lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi)
+    deeper, weighted = Counter(), {}
+    for context, before in sorted(counts, key=lambda c: -len(c[0])):
+        node = context, before
+        own = block(*counts[node])
+        weighted[node] = own if len(context) == 5 else np.logaddexp(own, deeper[node]) - log(2)
+        if context:
+            deeper[context[1:], before] += weighted[node]
+    expected = Counter()
+    for t, context, bits in steps:
+        for bit in range(8):
+            chance, free = 0.0, 1.0
+            for length in range(6):
+                node = context[5 - length :], bits[:bit]
+                own = 1.0 if length == 5 else np.exp(block(*counts[node]) - weighted[node]) / 2
+                chance += free * own * (counts[node][int(bits[bit])] + 0.5) / (sum(counts[node]) + 1)
+                free *= 1 - own
+            expected[t] += np.log10(chance)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scored = lm_scoring.score_texts(docs, context_tree.learn_context_tree(docs), lm_scoring.count_tokens(docs)).collect()
+    found = {r.doc_id: r.score for r in scored}
+    times = Counter(texts)
+    assert np.allclose([found[k] for k in range(40)], [expected[t] / times[t] for t in texts], atol=1e-6)
+
+
 def test_scores_without_anything_to_learn_from(docs):
     none = docs.where("false")
     scored = lm_scoring.score_texts(docs, context_tree.learn_context_tree(none), lm_scoring.count_tokens(none))
