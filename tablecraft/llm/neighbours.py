@@ -6,6 +6,9 @@ end in one leaf of each.  A query walks all trees at once: one priority queue
 holds the branches not taken yet, nearest first, and the query visits leaves
 until they hold enough vectors.  Its neighbours are the nearest of all vectors
 in those leaves, measured exactly.
+
+Equal vectors are one vector with several ids, so copies neither fill leaves nor
+use up what a query may visit.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +30,9 @@ SAMPLE = 20_000
 TREES = 8
 #: Leaves of a tree, about.
 LEAVES = 128
-#: How many vectors a query's leaves hold, as a part of all (a vector counts once for each of its leaves).
+#: Parts of so many vectors are not split, so small tables are searched whole.
+LEAF = 16
+#: How many vectors a query's leaves hold, as a part of all (one counts once for each of its leaves).
 #: Vectors without any structure need this much for nine neighbours out of ten; clustered ones far less.
 VISITED = 1.0
 #: Vectors of a leaf that are compared in one task.
@@ -59,10 +65,10 @@ class Tree:
 def fit_tree(sample: np.ndarray, rng: np.random.Generator, leaves: int = LEAVES) -> Tree:
     """Split the sample at the median along the direction between two of its vectors, until there are ``leaves`` parts.
 
-    Parts whose vectors all lie on one side stay whole.
+    Parts of at most ``LEAF`` vectors, and those whose vectors all lie on one side, stay whole.
     """
     planes, offsets, children = [], [], []
-    leaf, leaves = max(1, -(-len(sample) // leaves)), 0
+    leaf, leaves = max(LEAF, -(-len(sample) // leaves)), 0
     waiting = [(np.arange(len(sample)), None)]
     while waiting:
         rows, parent = waiting.pop()
@@ -89,22 +95,26 @@ def fit_tree(sample: np.ndarray, rng: np.random.Generator, leaves: int = LEAVES)
     return Tree(np.array(planes).reshape(-1, width), np.array(offsets), np.array(children, int).reshape(-1, 2), leaves)
 
 
-def leaves_to_visit(trees: list[Tree], counts: list[np.ndarray], query: np.ndarray, enough: float) -> list[tuple[int, int]]:
-    """The (tree, leaf) pairs that hold ``enough`` vectors for a query, the most promising first."""
+def leaves_to_visit(trees: list[Tree], counts: list[np.ndarray], query: np.ndarray, enough: float,
+                    k: int) -> list[tuple[int, int]]:
+    """The (tree, leaf) pairs that hold ``enough`` vectors besides the query, ``k`` different ones at least.
+
+    The most promising come first.  The query itself is in the first leaf of each tree.
+    """
     sides = [t.planes @ query - t.offsets if len(t.planes) else None for t in trees]
-    queue = [(0.0, k, 0 if len(t.planes) else -1) for k, t in enumerate(trees)]
+    queue = [(0.0, j, 0 if len(t.planes) else -1) for j, t in enumerate(trees)]
     heapq.heapify(queue)
-    found, seen = [], 0
-    while queue and seen < enough:
-        distance, k, node = heapq.heappop(queue)
+    found, seen = [], [-1] * len(trees)
+    while queue and (sum(seen) < enough or max(seen) < k):  # the leaves of one tree have no vector in common
+        distance, j, node = heapq.heappop(queue)
         while node >= 0:
-            side = sides[k][node]
-            near, far = trees[k].children[node, ::-1] if side > 0 else trees[k].children[node]
-            heapq.heappush(queue, (distance + side * side, k, far))
+            side = sides[j][node]
+            near, far = trees[j].children[node, ::-1] if side > 0 else trees[j].children[node]
+            heapq.heappush(queue, (distance + side * side, j, far))
             node = near
-        if counts[k][-1 - node]:
-            found.append((k, -1 - int(node)))
-            seen += counts[k][-1 - node]
+        if counts[j][-1 - node]:
+            found.append((j, -1 - int(node)))
+            seen[j] += counts[j][-1 - node]
     return found
 
 
@@ -121,6 +131,13 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (usual["n"] if usual else 0))
 
 
+def different_vectors(rows: DataFrame, k: int) -> DataFrame:
+    """Each different ``embedding`` once, with its ``k`` smallest ``ids``."""
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    few = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k)
+    return few.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).select("ids", "embedding")
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1) if len(column) else flat.reshape(0, 1)
@@ -142,8 +159,9 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES,
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    rows, queries = usable_vectors(rows).checkpoint(), usable_vectors(queries).checkpoint()
-    sample = _directions(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+    # one id more than asked for, as the query's own may be among them
+    rows, queries = different_vectors(usable_vectors(rows), k + 1).checkpoint(), usable_vectors(queries).checkpoint()
+    sample = _directions(rows.orderBy(F.xxhash64("embedding"), "embedding").limit(SAMPLE).select("embedding").toArrow()
                          .column(0).combine_chunks())
     rng = np.random.default_rng(1)
     forest = spark.sparkContext.broadcast([fit_tree(sample, rng) for _ in range(trees if len(sample) else 0)])
@@ -154,10 +172,10 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES,
             for k, tree in enumerate(forest.value):
                 leaf = k * 2 * LEAVES + tree.leaf_of(vectors)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaf.astype(np.int32)), *batch.columns], ["leaf", "vec_id", "embedding"])
+                    [pa.array(leaf.astype(np.int32)), *batch.columns], ["leaf", "ids", "embedding"])
 
     kind = rows.schema["embedding"].dataType.simpleString()
-    placed = rows.mapInArrow(place, f"leaf int, vec_id bigint, embedding {kind}")
+    placed = rows.mapInArrow(place, f"leaf int, ids array<bigint>, embedding {kind}")
     sizes = {r["leaf"]: r["count"] for r in placed.groupBy("leaf").count().collect()}  # at most all leaves of the forest
     counts = [np.array([sizes.get(k * 2 * LEAVES + j, 0) for j in range(t.leaves)]) for k, t in enumerate(forest.value)]
     enough = visited * sum(sizes.values()) / max(trees, 1)  # each vector has a leaf in every tree
@@ -169,7 +187,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES,
             for start in range(0, len(vectors), 500):
                 at, leaf, block = [], [], []
                 for i in range(start, min(start + 500, len(vectors))):
-                    for tree, number in leaves_to_visit(forest.value, counts, vectors[i], enough):
+                    for tree, number in leaves_to_visit(forest.value, counts, vectors[i], enough, k):
                         name = tree * 2 * LEAVES + number
                         for b in range(blocks[name]):
                             at.append(i)
@@ -181,28 +199,36 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, trees: int = TREES,
                     ["leaf", "block", "query_id", "asked"])
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("vec_id")
-        ids, query_ids = held.column("vec_id").to_numpy(), asked.column("query_id").to_numpy()
-        found = []
-        if len(ids) and len(query_ids):
+        query_ids, found = asked.column("query_id").to_numpy(), []
+        if len(held) and len(query_ids):
+            least = pc.list_element(held.column("ids"), 0)
+            held = held.take(pc.sort_indices(least))
+            lists = held.column("ids").combine_chunks()
+            ids, copies = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            first = np.cumsum(copies) - copies
+            single = copies == 1
             vectors = _directions(held.column("embedding").combine_chunks())
             questions = _directions(asked.column("asked").combine_chunks())
             for start in range(0, len(questions), 200):
                 part = questions[start : start + 200]
                 scores = np.round(part @ vectors.T, 12)  # equal vectors tie, wherever they stand
-                scores[query_ids[start : start + 200, None] == ids] = -np.inf
+                scores[(query_ids[start : start + 200, None] == ids[first]) & single] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 row = np.repeat(np.arange(len(part)), best.shape[1])
                 best = best.ravel()
                 real = np.isfinite(scores[row, best])
                 row, best = row[real], best[real]
                 exact = np.einsum("ij,ij->i", part[row], vectors[best])
-                found.append((query_ids[start + row], ids[best], exact))
+                times = copies[best]
+                each = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                query, other = np.repeat(query_ids[start + row], times), ids[np.repeat(first[best], times) + each]
+                others = query != other
+                found.append((query[others], other[others], np.repeat(exact, times)[others]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
     number = F.create_map(*[F.lit(x) for pair in sorted(blocks.items()) for x in pair] or [F.lit(0), F.lit(1)])
-    stored = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), number[F.col("leaf")]).cast("int"))
+    stored = placed.withColumn("block", F.pmod(F.xxhash64("embedding"), number[F.col("leaf")]).cast("int"))
     asking = queries.mapInArrow(walk, f"leaf int, block int, query_id bigint, asked {kind}")
     pairs = asking.groupBy("leaf", "block").cogroup(stored.groupBy("leaf", "block")).applyInArrow(
         compare, "query_id bigint, vec_id bigint, score double")

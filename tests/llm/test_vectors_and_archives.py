@@ -33,6 +33,37 @@ def test_neighbours_of_clustered_vectors(spark):
     assert hits >= 0.9 * 150
 
 
+def _nearest_ids(vectors, query, k=5):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = np.round(unit @ unit[query], 12)
+    order = np.lexsort((np.arange(len(vectors)), -scores))
+    return [int(v) for v in order if v != query][:k]
+
+
+def _found_ids(spark, vectors, queries):
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {q: [] for q in queries}
+    for r in neighbours.nearest(table, table.where(table.vec_id.isin(queries))).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.vec_id)
+    return found
+
+
+def test_copies_do_not_hide_other_neighbours(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 16))
+    vectors[::3] = vectors[0]
+    found = _found_ids(spark, vectors, list(range(0, 3000, 50)))
+    hits = {q: len(set(ids) & set(_nearest_ids(vectors, q))) for q, ids in found.items()}
+    assert all(n == 5 for q, n in hits.items() if q % 3 == 0)
+    others = [n for q, n in hits.items() if q % 3]
+    assert sum(others) >= 0.9 * 5 * len(others)
+
+
+def test_small_tables_are_searched_whole(spark):
+    for n in (2, 3, 6, 7, 9, 12):
+        vectors = np.random.default_rng(n).normal(size=(n, 8))
+        assert _found_ids(spark, vectors, list(range(n))) == {q: _nearest_ids(vectors, q) for q in range(n)}
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([(1, None)], "vec_id bigint, embedding array<float>")
     assert neighbours.nearest(none, none).count() == 0
