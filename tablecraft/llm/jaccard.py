@@ -135,19 +135,19 @@ def _scheme_keys(grams: np.ndarray, first: np.ndarray, scheme: np.ndarray,
 
 
 def _described(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (hash of the set, null if empty) and ``profile`` of each document."""
+    """``doc_id``, ``text_id``, ``n_shingles``, ``node`` (hash of the set, null if empty) and ``profile`` of each document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             grams, first = shingle_sets(raw_texts(part.column("text")), length)
             sizes = np.diff(first)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.array(set_ids(grams, first).view(np.int64), mask=sizes == 0),
+                [part.column("doc_id"), part.column("text_id"), pa.array(sizes), pa.array(set_ids(grams, first).view(np.int64), mask=sizes == 0),
                  pa.ListArray.from_arrays(
                      pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * PROFILE), pa.array(profiles(grams, first)))],
-                ["doc_id", "n_shingles", "node", "profile"])
+                ["doc_id", "text_id", "n_shingles", "node", "profile"])
 
-    return docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint, profile array<bigint>")
+    return docs.mapInArrow(describe, "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, profile array<bigint>")
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
@@ -201,8 +201,10 @@ def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> D
 def _texts_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``text`` of one document for each set in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
-        "node", F.col("first").alias("doc_id")).where("doc_id is not null")
-    named = texts.join(broadcast_if_small(stored(wanted, "similar-groups")), "doc_id")
+        "node", F.col("source.doc_id").alias("source_id"), F.col("source.text_id").alias("text_id"))
+    # An id may be null or stand on different texts, so the text's hash has to match, too.
+    wanted = broadcast_if_small(stored(wanted, "similar-groups"))
+    named = texts.join(wanted, (texts["text_id"] == wanted["text_id"]) & texts["doc_id"].eqNullSafe(wanted["source_id"]))
     return stored(named.dropDuplicates(["node"]).select("node", "text"), "similar-groups")
 
 
@@ -223,7 +225,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     id are grouped, too, but never name a group.  Other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     members = stored(_described(texts, length), "similar-groups")
 
     # Both the aggregation and the join use this one shuffle.
@@ -236,7 +238,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     meeting = stored(dealt.join(enough.select("key", "centre"), "key").distinct(), "similar-groups")
 
     nodes = members.groupBy("node").agg(
-        F.min("doc_id").alias("first"), F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about"))
+        F.min("doc_id").alias("first"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("source"),
+        F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about"))
     # Rows of a key with what is known of their sets, so that pairs can be judged where they meet.
     known = stored(meeting.join(nodes.select("node", "about"), "node"), "similar-groups")
     of_centre = nodes.select(F.col("node").alias("centre"), F.col("about").alias("about_centre"))

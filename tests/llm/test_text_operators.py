@@ -94,6 +94,15 @@ def test_similar_groups_equal_all_pairs(docs, length, percent):
     assert Counter(map(tuple, jaccard.similar_groups(docs, length, percent).collect())) == expected
 
 
+def test_rows_without_an_id_link_others_and_an_id_may_have_two_texts(spark):
+    words = lambda a, b: " ".join(f"w{k}" for k in range(a, b))
+    rows = [(1, words(0, 10)), (None, words(2, 12)), (2, words(4, 14)),
+            (5, words(50, 60)), (5, words(70, 80)), (6, words(51, 61)), (7, words(71, 81))]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), length=1, percent=60)
+    assert Counter((r.doc_id, r.component_id) for r in found.collect()) == Counter(
+        [(1, 1), (None, 1), (2, 1), (5, 5), (5, 5), (6, 5), (7, 5)])
+
+
 def test_profiles_never_differ_in_more_than_the_sets_do():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 4000, n).astype(np.uint64)) for n in (0, 1, 2, 50, 51, 900, 5000, 5000)]
