@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import load
 from ..sources.workspace import new_run_folder
-from . import context_tree, jaccard, language, lm_scoring, mixing, neighbours, pieces, simhash, substrings, toxicity, warc
+from . import (
+    context_tree, jaccard, language, lexical_search, lm_scoring, mixing, neighbours, pieces, secrets, simhash, substrings,
+    toxicity, warc,
+)
 from .textbytes import remainder_of_id
 
 
@@ -112,3 +115,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         F.col("metadata")["revisited-page-id"].cast("bigint").alias("refers_to"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in every document: how many of each basic kind, a digest of their places, and all places."""
+    found = secrets.find_secrets(load(spark, root, "documents"))
+    basic = [rule.kind for rule in secrets.BASE_RULES]
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in basic]
+    places = secrets.span_text(F.filter("spans", lambda s: s["kind"].isin(basic)))
+    return found.select("doc_id", *counts, F.sha2(places.cast("binary"), 256).alias("base_sha256"),
+                        secrets.span_text("spans").alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like each benchmark item by weighted terms, to find leaked items."""
+    return lexical_search.search(load(spark, root, "documents"), load(spark, root, "benchmark"))
