@@ -121,8 +121,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """The credentials in every document: how many of each basic kind, a digest of their places, and all places."""
     found = secrets.find_secrets(load(spark, root, "documents"))
     basic = [rule.kind for rule in secrets.BASE_RULES]
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in basic]
-    places = secrets.span_text(F.filter("spans", lambda s: s["kind"].isin(basic)))
+    of_kinds = lambda *kinds: F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in basic]
+    places = secrets.span_text(of_kinds(*basic))
     return found.select("doc_id", *counts, F.sha2(places.cast("binary"), 256).alias("base_sha256"),
                         secrets.span_text("spans").alias("spans"))
 
