@@ -39,6 +39,14 @@ def check_in(df: DataFrame, id_cols: Sequence[str], col: str, allowed: Sequence[
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(allowed))).select(*id_cols, col)
 
 
+def broken_rules(rules: Mapping[str, Column]) -> Column:
+    """The names of all rules that a row breaks, in order; ``rules`` maps names to conditions that are true where broken.
+
+    A condition that is NULL is not broken, as in a declared check.
+    """
+    return F.filter(F.array(*[F.when(condition, name) for name, condition in rules.items()]), lambda name: name.isNotNull())
+
+
 def width_violations(
     df: DataFrame, id_cols: Sequence[str], widths: Mapping[str, int]
 ) -> DataFrame:

@@ -68,6 +68,25 @@ def number_rows(
     return joined.select(*[F.col(f"_t.{c}").alias(c) for c in df.columns], number.alias(out))
 
 
+def running_totals(df: DataFrame, weight: str, order: Sequence[Column], group: str, out: str) -> DataFrame:
+    """Add ``out``, the sum of ``weight`` over the rows of the same ``group`` up to this one in ``order``.
+
+    Like ``number_rows``, rows are put in order over many tasks: sums within range partitions, plus the totals of
+    earlier partitions.  ``order`` must not have ties within a group; NULL is a group like others.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # kept once, as another evaluation may draw other bounds
+    dealt = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    here = Window.partitionBy("_part", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("_group").orderBy("_earlier").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy(F.col("_part").alias("_earlier"), F.col(group).alias("_group")).agg(F.sum(weight).alias("_sum"))
+    parts = parts.select("_earlier", "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    joined = dealt.withColumn("_here", F.sum(weight).over(here)).join(
+        parts, (F.col("_part") == F.col("_earlier")) & F.col(group).eqNullSafe(F.col("_group")))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_here")).alias(out))
+
+
 def rank_aggregated(
     df: DataFrame,
     value_col: str,

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def add_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add typed columns, NULL in every existing row."""
-    return df.withColumns({name: F.lit(None).cast(t) for name, t in types.items()})
-
-
 def update(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:
     """Set columns from expressions on the same row, optionally only where ``where`` is true.
 
@@ -28,11 +23,6 @@ def update(df: DataFrame, assignments: Mapping[str, Column], where: Column | Non
     return df.withColumns({c: F.when(cond, e).otherwise(F.col(c)) for c, e in assignments.items()})
 
 
-def delete_where(df: DataFrame, where: Column) -> DataFrame:
-    """Remove rows where ``where`` is true; rows where it is NULL stay."""
-    return df.filter(~F.coalesce(where, F.lit(False)))
-
-
 def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULL in each column of ``values`` by its constant; other values stay."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})

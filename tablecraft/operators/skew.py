@@ -81,25 +81,6 @@ def hot_keys(df: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS, counts: DataF
     return counts.filter(F.col("_n") * F.lit(max_hot) > total).select(key)
 
 
-def semi_join_split_hot(df: DataFrame, keys: DataFrame, key: str, keys_col: str | None = None,
-                        max_hot: int = MAX_HOT_KEYS, counts: DataFrame | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``keys`` (a left semi join), safe for hot keys.
-
-    Rows with a hot key are matched against the hot part of ``keys`` by
-    broadcast (both sides of that lookup are bounded by ``max_hot``); all
-    other rows take an ordinary shuffled semi join, where no key is hot.
-    ``keys`` may be large.  ``counts`` (``key_counts(df, key)``) may be passed
-    when the caller already has them.
-    """
-    keys_col = keys_col or key
-    wanted = keys.select(F.col(keys_col).alias(key)).filter(F.col(key).isNotNull())
-    hot = F.broadcast(hot_keys(df, key, max_hot, counts))
-    wanted_hot = F.broadcast(wanted.join(hot, key, "left_semi"))
-    hot_rows = df.join(hot, key, "left_semi").join(wanted_hot, key, "left_semi")
-    cold_rows = df.join(hot, key, "left_anti").join(wanted, key, "left_semi")
-    return hot_rows.select(*df.columns).unionByName(cold_rows.select(*df.columns))
-
-
 def join_split_hot(df: DataFrame, dim: DataFrame, key: str, how: str = "left",
                    max_hot: int = MAX_HOT_KEYS) -> DataFrame:
     """``df.join(dim, key, how)`` for a ``dim`` with one row per key, safe for hot keys in ``df``.

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.dedupe import distinct_records
+from tablecraft.operators.integrity import width_violations
 from tablecraft.plans.sqltext import FIRST_VISITS_SQL
-from tablecraft.sources.sinks import snapshot
+from tablecraft.sources.schemas import AUDITOR_REPORT_WIDTHS
+from tablecraft.sources.sinks import snapshot, write_table
 
 MISMATCH_VIEW = "incorrect_records"
 
@@ -138,14 +140,19 @@ def audit_reconciliation(
     visits: DataFrame,
     water_quality: DataFrame,
     employee: DataFrame,
+    widths_folder: str | None = None,
 ) -> DataFrame:
     """Every mismatch recorded by a surveyor whose mismatch count is above the mean.
 
+    Report values over their declared widths are kept whole; with ``widths_folder`` they are listed in a table there.
+
     The mismatch set is published as the view ``incorrect_records``; the
     counts and the evidence both read that view, and it is a snapshot
     (checkpointed once in the shared folder) so the four-table join runs
     once for both.
     """
+    if widths_folder is not None:
+        write_table(width_violations(auditor_report, ["location_id"], AUDITOR_REPORT_WIDTHS), widths_folder)
     mismatches = audit_mismatches(auditor_report, visits, water_quality, employee)
     published = snapshot(mismatches, MISMATCH_VIEW)
     suspects = audit_suspects(audit_error_counts(published))

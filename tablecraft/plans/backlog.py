@@ -1,46 +1,50 @@
-"""Loading the improvement backlog into the project log, restartably.
+"""Loading the improvement backlog into the project log.
 
-The log is a ``VersionedTable``.  New rows are validated; failing rows go to
-a quarantine table with the rule they break; accepted rows are appended in
-one commit tagged by the load, so a load stopped mid-write and run again
-appends exactly once and gives the same log as one uninterrupted run.
+The log's earlier rows are never rewritten: each load adds one part of its own
+beside them, and failing rows go to a quarantine table with the rule they break.
+A load that stopped and is run again replaces its own part, so the log is the one
+that an uninterrupted run leaves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecraft.plans.planning import backlog_rows, improvement_candidates
 from tablecraft.sources.schemas import PROJECT_PROGRESS_SCHEMA
-from tablecraft.sources.store import VersionedTable
+from tablecraft.sources.sinks import read_parts, write_part
+from tablecraft.sources.workspace import stored
 
-BACKLOG_TAG = "improvement-backlog"
+_PARTS_SCHEMA = T.StructType(PROJECT_PROGRESS_SCHEMA.fields + [T.StructField("part", T.StringType())])
+
+
+def project_log(spark: SparkSession, existing: DataFrame, folder: str) -> DataFrame:
+    """The project log: the ``existing`` rows and those of all loads into ``folder``."""
+    return existing.unionByName(read_parts(spark, f"{folder}/log", PROJECT_PROGRESS_SCHEMA))
 
 
 def load_backlog(
     spark: SparkSession,
-    log: VersionedTable,
+    existing: DataFrame,
     water_source: DataFrame,
     well_pollution: DataFrame,
     visits: DataFrame,
     location: DataFrame,
-    quarantine_root: str,
-    tag: str = BACKLOG_TAG,
-) -> tuple[str, str | None]:
-    """Append the backlog to ``log``; returns (appended path, quarantine path).
+    folder: str,
+    name: str = "improvement-backlog",
+) -> DataFrame:
+    """Append the backlog to the project log and return the log.
 
-    A load whose ``tag`` is already committed is skipped, so reruns never
-    append twice.  Ids continue from the log's current maximum.
+    New rows go to ``folder/log`` and failing ones to ``folder/quarantine``, each as the part ``name``.  Ids
+    continue from the largest among ``existing`` and the other loads.
     """
-    if log.has(tag):
-        return [c.path for c in log.commits() if c.tag == tag][0], None
-    existing = log.read(PROJECT_PROGRESS_SCHEMA)
-    candidates = improvement_candidates(water_source, well_pollution, visits, location).persist()
-    try:
-        accepted, quarantined = backlog_rows(candidates, existing, water_source)
-        quarantine = VersionedTable(spark, quarantine_root)
-        q_path = quarantine.append(quarantined, tag=tag)
-        path = log.append(accepted, tag=tag)
-    finally:
-        candidates.unpersist()
-    return path, q_path
+    others = read_parts(spark, f"{folder}/log", _PARTS_SCHEMA).where(F.col("part") != name)
+    taken = existing.select("Project_id").unionByName(others.select("Project_id"))
+    # read by both writes below
+    candidates = stored(improvement_candidates(water_source, well_pollution, visits, location), "improvement-candidates")
+    accepted, quarantined = backlog_rows(candidates, taken, water_source)
+    write_part(quarantined, f"{folder}/quarantine", name)
+    write_part(accepted, f"{folder}/log", name)
+    return project_log(spark, existing, folder)

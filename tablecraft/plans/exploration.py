@@ -19,6 +19,7 @@ from tablecraft.functions.text import email_from_name
 from tablecraft.functions.timefmt import hour_label, weekday_name, whole_days_between
 from tablecraft.operators.dedupe import distinct_records
 from tablecraft.operators.ranking import number_rows, rank_aggregated
+from tablecraft.operators.rewrite import update
 from tablecraft.operators.shares import crosstab_rounded_mean, mean_skipping, rounded_mean_skipping
 from tablecraft.plans.sqltext import DISTINCT_VISITS_SQL, HOUR_LABEL_SQL, pct_sql, round_ratio_sql
 
@@ -36,9 +37,7 @@ def staff_contact_update(employee: DataFrame, domain: str = DEFAULT_EMAIL_DOMAIN
     The email is the lower-cased name with each space turned into a dot, then
     ``@domain``; the old email is discarded.  Idempotent.
     """
-    return employee.withColumns(
-        {"email": email_from_name("employee_name", domain), "phone_number": F.rtrim("phone_number")}
-    ).select(*employee.columns)
+    return update(employee, {"email": email_from_name("employee_name", domain), "phone_number": F.rtrim("phone_number")})
 
 
 STAFF_CONTACT_UPDATE_SQL = """
@@ -106,9 +105,10 @@ def staff_lookup(employee: DataFrame, ids) -> DataFrame:
     return employee.filter(F.col("assigned_employee_id").isin(sorted({int(i) for i in ids})))
 
 
-STAFF_LOOKUP_SQL = f"""
-SELECT * FROM employee
-WHERE assigned_employee_id IN (SELECT assigned_employee_id FROM ({STAFF_FEWEST_VISITS_SQL}))
+STAFF_LOOKUP_SQL = """
+SELECT * FROM employee WHERE assigned_employee_id IN (
+  SELECT assigned_employee_id FROM visits GROUP BY assigned_employee_id
+  ORDER BY count(DISTINCT record_id) DESC, assigned_employee_id LIMIT 3)
 """
 
 

@@ -295,24 +295,3 @@ SELECT UniqueID, ParcelID, LandUse, SalePrice, LegalReference, {_RECODE_SQL} AS
        PropertySpliteAddress, PropertySpliteCity, OwnerSpliteAddress, OwnerSpliteCity, OwnerSpliteState
 FROM steps WHERE rn = 1
 """
-
-
-def publish_clean_sales(housing: DataFrame, raw_path: str, table_root: str, tag: str = "clean"):
-    """Write the clean sales table as a committed version under ``table_root``.
-
-    Refuses a ``table_root`` that is the raw table's own folder or inside it,
-    so the raw sales are never overwritten.  A rerun with the same ``tag``
-    (after a stop or a success) commits nothing new: exactly one complete
-    clean version exists, and half-written attempts stay invisible.
-    Returns the ``VersionedTable``.
-    """
-    from tablecraft.sources.store import VersionedTable
-
-    raw = raw_path.rstrip("/")
-    root = table_root.rstrip("/")
-    if root == raw or root.startswith(raw + "/"):
-        raise ValueError("the clean table must not be written over or inside the raw table")
-    table = VersionedTable(housing.sparkSession, root)
-    if not table.has(tag):
-        table.replace(clean_sales(housing), tag=tag)
-    return table

@@ -1,10 +1,13 @@
 """Jobs: each takes a SparkSession and a dataset directory and returns a DataFrame.
 
 A job loads the tables it needs from ``root`` (one ``<name>.parquet`` per
-table) and calls the DataFrame-level builder of the same name.  Jobs whose
-work includes writing a table (new versions, snapshots, appends) write under
-a fresh run folder inside the session's shared checkpoint folder and return
-the table as read back.
+table) and calls the DataFrame-level builder of the same name.  Further
+arguments are the job's parameters.
+
+Jobs that write tables take the folder ``out`` for them and return the main table
+as read back.  A job that stopped is completed by running it again with the same
+``out``; without one, each run writes to a fresh folder inside the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.plans import audit, checks, exploration, housing, inventory, planning
-from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA
-from tablecraft.sources.store import VersionedTable
+from tablecraft.plans import audit, backlog, checks, exploration, fieldwork, housing, intake, inventory, planning, prices
+from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA, VISITS_SCHEMA
+from tablecraft.sources.sinks import write_table
 from tablecraft.sources.tables import SALES_TABLES, SURVEY_TABLES, load, table_path
-from tablecraft.sources.workspace import new_run_folder
+from tablecraft.sources.workspace import output_folder, stored
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,9 +72,9 @@ def sales_dedupe(spark, root):
     return housing.sales_dedupe(_t(spark, root, "housing"))
 
 
-def sales_fill_missing(spark, root):
-    """Sales with NULLs in chosen text columns replaced by constants."""
-    return housing.sales_fill_missing(_t(spark, root, "housing"))
+def sales_fill_missing(spark, root, fill=None):
+    """Sales with NULLs in chosen columns replaced by constants; ``fill`` maps columns to them."""
+    return housing.sales_fill_missing(_t(spark, root, "housing"), fill)
 
 
 def parcel_sale_history(spark, root):
@@ -89,31 +92,38 @@ def approx_distinct_parcels(spark, root):
     return housing.approx_distinct_parcels(_t(spark, root, "housing"))
 
 
-def sales_summary_table(spark, root):
+def sales_summary_table(spark, root, out=None):
     """Write the sales summary as a reporting table and return it as stored."""
-    table = VersionedTable(spark, new_run_folder(spark, "sales_summary_table"))
-    table.replace(housing.sales_summary(_t(spark, root, "housing")), tag="summary")
-    return table.read()
+    folder = output_folder(spark, "sales_summary_table", root, out)
+    return write_table(housing.sales_summary(_t(spark, root, "housing")), folder)
 
 
-def housing_clean(spark, root):
-    """Write the clean sales table as a new version (never over the raw table) and read it back."""
-    from tablecraft.sources.tables import table_path
+def housing_clean(spark, root, out=None):
+    """Write the clean sales table (never over the raw one) and return it as stored."""
+    return write_table(housing.clean_sales(_t(spark, root, "housing")), output_folder(spark, "housing_clean", root, out))
 
-    raw_path = table_path(root, "housing")
-    table = housing.publish_clean_sales(
-        load(spark, root, "housing"), raw_path, new_run_folder(spark, "housing_clean")
-    )
-    return table.read()
+
+def sales_export_load(spark, root, out=None):
+    """Load exported text lines of sales: ``sales`` and, for lines that cannot be used, ``quarantine`` in ``out``."""
+    folder = output_folder(spark, "sales_export_load", root, out)
+    # parsed once; both tables are made from it
+    parsed = stored(intake.parse_sales_lines(_t(spark, root, "sales_export")), "parsed-sales-lines")
+    sales, refused = intake.sales_export(parsed)
+    write_table(refused, f"{folder}/quarantine")
+    return write_table(sales, f"{folder}/sales")
+
+
+def sale_price_anomalies(spark, root, k=prices.DEFAULT_RANGES):
+    """Sales priced more than ``k`` interquartile ranges outside the usual prices of their land use."""
+    return prices.sale_price_anomalies(_t(spark, root, "housing"), k)
 
 
 # --- staff, locations, sources, queues --------------------------------------
 
-def staff_contact_update(spark, root):
-    """Write the updated employee table as a new version and read it back."""
-    table = VersionedTable(spark, new_run_folder(spark, "staff_contact_update"))
-    table.replace(exploration.staff_contact_update(_t(spark, root, "employee")), tag="contacts")
-    return table.read()
+def staff_contact_update(spark, root, domain=exploration.DEFAULT_EMAIL_DOMAIN, out=None):
+    """Write the employee table with e-mail addresses at ``domain`` and trimmed phone numbers, and return it as stored."""
+    updated = exploration.staff_contact_update(_t(spark, root, "employee"), domain)
+    return write_table(updated, output_folder(spark, "staff_contact_update", root, out))
 
 
 def staff_phone_lengths(spark, root):
@@ -126,20 +136,22 @@ def staff_per_town(spark, root):
     return exploration.staff_per_town(_t(spark, root, "employee"))
 
 
-def staff_fewest_visits(spark, root):
-    """The two employees who recorded the fewest visits."""
-    return exploration.staff_fewest_visits(_t(spark, root, "visits"))
+def staff_fewest_visits(spark, root, k=2):
+    """The ``k`` employees who recorded the fewest visits."""
+    return exploration.staff_fewest_visits(_t(spark, root, "visits"), k)
 
 
-def staff_lookup(spark, root):
-    """Full employee rows of the employees with the fewest visits."""
-    fewest = exploration.staff_fewest_visits(_t(spark, root, "visits"))
-    return exploration.staff_lookup(_t(spark, root, "employee"), fewest)
+def staff_lookup(spark, root, ids=None):
+    """Full employee rows of ``ids``; by default, of the three employees who recorded the most visits."""
+    employee = _t(spark, root, "employee")
+    if ids is None:
+        ids = exploration.staff_top_recorders(_t(spark, root, "visits"), employee)
+    return exploration.staff_lookup(employee, ids)
 
 
-def staff_top_recorders(spark, root):
-    """The three employees who recorded the most visits, with names."""
-    return exploration.staff_top_recorders(_t(spark, root, "visits"), _t(spark, root, "employee"))
+def staff_top_recorders(spark, root, k=3):
+    """The ``k`` employees who recorded the most visits, with names."""
+    return exploration.staff_top_recorders(_t(spark, root, "visits"), _t(spark, root, "employee"), k)
 
 
 def locations_per_town(spark, root):
@@ -187,9 +199,9 @@ def sources_total_people(spark, root):
     return exploration.sources_total_people(_t(spark, root, "water_source"))
 
 
-def sources_people_pct(spark, root):
-    """Each source type's whole-number share of all people served."""
-    return exploration.sources_people_pct(_t(spark, root, "water_source"))
+def sources_people_pct(spark, root, total=None):
+    """Each source type's whole-number share of all people served, or of ``total`` people."""
+    return exploration.sources_people_pct(_t(spark, root, "water_source"), total)
 
 
 def sources_type_rank(spark, root):
@@ -260,11 +272,11 @@ def audit_suspects(spark, root):
     return audit.audit_suspects(audit.audit_error_counts(_mismatches(spark, root)))
 
 
-def audit_reconciliation(spark, root):
-    """Every mismatch recorded by a surveyor above the mean mismatch count."""
+def audit_reconciliation(spark, root, out=None):
+    """Every mismatch recorded by a surveyor above the mean mismatch count; overlong report values are listed in ``out``."""
     return audit.audit_reconciliation(
         spark, _auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "water_quality"),
-        _t(spark, root, "employee"),
+        _t(spark, root, "employee"), f"{output_folder(spark, 'audit_reconciliation', root, out)}/overlong_values",
     )
 
 
@@ -315,17 +327,57 @@ def town_access_report(spark, root):
     )
 
 
-def improvement_backlog_load(spark, root):
-    """Append the improvement backlog to a copy of the project log and return the log."""
-    from tablecraft.plans.backlog import load_backlog
+def improvement_backlog_load(spark, root, out=None):
+    """Append the improvement backlog to the project log and return the log.
 
-    log = VersionedTable(spark, new_run_folder(spark, "improvement_backlog_load"))
-    log.replace(_t(spark, root, "project_progress"), tag="existing")
-    load_backlog(
-        spark, log, _t(spark, root, "water_source"), _t(spark, root, "well_pollution"), _t(spark, root, "visits"),
-        _t(spark, root, "location"), quarantine_root=f"{log.root}_quarantine",
+    The new rows are written to ``log`` and refused ones to ``quarantine`` in ``out``; the log's earlier rows stay where
+    they are.
+    """
+    return backlog.load_backlog(
+        spark, _t(spark, root, "project_progress"), _t(spark, root, "water_source"), _t(spark, root, "well_pollution"),
+        _t(spark, root, "visits"), _t(spark, root, "location"),
+        output_folder(spark, "improvement_backlog_load", root, out),
     )
-    return log.read()
+
+
+def project_log_load(spark, root, out=None):
+    """Load the project log into the declared table: ``projects`` and, for rows that break a rule, ``quarantine`` in ``out``."""
+    folder = output_folder(spark, "project_log_load", root, out)
+    accepted, refused = intake.project_log(_t(spark, root, "project_progress"), _t(spark, root, "water_source"))
+    write_table(refused, f"{folder}/quarantine")
+    return write_table(accepted, f"{folder}/projects")
+
+
+def source_breakdown_after_repair(spark, root):
+    """People served per source type now and after all backlog projects."""
+    return fieldwork.source_breakdown_after_repair(_t(spark, root, "project_progress"), _t(spark, root, "water_source"))
+
+
+# --- fieldwork ----------------------------------------------------------------
+
+def quality_score_correction(spark, root, out=None):
+    """Correct quality scores that audits prove wrong: ``scores`` and the record of ``changes`` in ``out``."""
+    folder = output_folder(spark, "quality_score_correction", root, out)
+    audited = stored(fieldwork.audited_scores(_t(spark, root, "visits"), _auditor(spark, root)), "audited-scores")
+    corrected, changes = fieldwork.quality_score_correction(_t(spark, root, "water_quality"), audited)
+    write_table(changes, f"{folder}/changes")
+    return write_table(corrected, f"{folder}/scores")
+
+
+def missed_contamination(spark, root, limit=fieldwork.DEFAULT_LIMIT):
+    """Sources passed as clean although their latest test measured biological contamination above ``limit``."""
+    return fieldwork.missed_contamination(
+        _t(spark, root, "well_pollution"), _t(spark, root, "water_source"), _t(spark, root, "project_progress"), limit)
+
+
+def visit_delay_report(spark, root):
+    """How late each day's visits reach the office."""
+    return fieldwork.visit_delay_report(_t(spark, root, "visits"), _t(spark, root, "visit_arrivals"))
+
+
+def surveyor_double_presence(spark, root):
+    """Moments at which a surveyor recorded visits at several locations."""
+    return fieldwork.surveyor_double_presence(_t(spark, root, "visits"), _t(spark, root, "employee"))
 
 
 # --- checks -----------------------------------------------------------------
@@ -428,43 +480,53 @@ def _visit_source(spark, root: str):
     return table_stream_source(spark, table_path(root, "visits"))
 
 
-def visits_stream_ingest(spark, root):
+def visits_stream_ingest(spark, root, out=None):
     """Stream the visit log into a clean visits table (plus quarantine) and return the clean table."""
-    from tablecraft.streaming.visits import read_table, start_ingest
+    from tablecraft.streaming.visits import start_ingest
 
-    out = new_run_folder(spark, "visits_stream_ingest")
-    start_ingest(spark, _visit_source(spark, root), out).awaitTermination()
-    return read_table(spark, f"{out}/visits")
+    folder = output_folder(spark, "visits_stream_ingest", root, out)
+    for query in start_ingest(spark, _visit_source(spark, root), folder):
+        query.awaitTermination()
+    return spark.read.schema(VISITS_SCHEMA).parquet(f"{folder}/visits")
 
 
-def queue_by_hour_stream(spark, root):
-    """Stream the visit log into the running hourly queue report and return its latest snapshot."""
+def queue_by_hour_stream(spark, root, out=None):
+    """Stream the visit log into the running hourly queue report and return it."""
     from tablecraft.streaming.visits import start_queue_by_hour
 
-    out = new_run_folder(spark, "queue_by_hour_stream")
-    start_queue_by_hour(spark, _visit_source(spark, root), out).awaitTermination()
-    return VersionedTable(spark, f"{out}/queue_by_hour").read()
+    folder = output_folder(spark, "queue_by_hour_stream", root, out)
+    start_queue_by_hour(spark, _visit_source(spark, root), folder).awaitTermination()
+    return spark.read.parquet(f"{folder}/queue_by_hour")
 
 
-def daily_visits_stream(spark, root):
-    """Stream the visit log into the running per-day counts and return the latest snapshot."""
+def daily_visits_stream(spark, root, out=None):
+    """Stream the visit log into the running per-day counts and return them."""
     from tablecraft.streaming.visits import start_daily_visits
 
-    out = new_run_folder(spark, "daily_visits_stream")
-    start_daily_visits(spark, _visit_source(spark, root), out).awaitTermination()
-    return VersionedTable(spark, f"{out}/daily_visits").read()
+    folder = output_folder(spark, "daily_visits_stream", root, out)
+    start_daily_visits(spark, _visit_source(spark, root), folder).awaitTermination()
+    return spark.read.parquet(f"{folder}/daily_visits")
+
 
+def location_status_stream(spark, root, out=None):
+    """Stream the visit log into a table of each location's latest visit and return it."""
+    from tablecraft.streaming.visits import location_status, start_location_status
 
-def audit_mismatch_stream(spark, root):
+    folder = output_folder(spark, "location_status_stream", root, out)
+    start_location_status(spark, _visit_source(spark, root), folder).awaitTermination()
+    return location_status(spark, folder)
+
+
+def audit_mismatch_stream(spark, root, out=None):
     """Stream first visits against the static audit tables and return the mismatches appended."""
     from tablecraft.streaming.visits import start_audit_mismatches
 
-    out = new_run_folder(spark, "audit_mismatch_stream")
+    folder = output_folder(spark, "audit_mismatch_stream", root, out)
     start_audit_mismatches(
         spark, _visit_source(spark, root), _auditor(spark, root), _t(spark, root, "water_quality"),
-        _t(spark, root, "employee"), out,
+        _t(spark, root, "employee"), folder,
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/mismatches")
+    return spark.read.parquet(f"{folder}/mismatches")
 
 
 # --- estimates and models -------------------------------------------------------
@@ -504,11 +566,10 @@ def improvement_candidates(spark, root):
     )
 
 
-def auditor_report_load(spark, root):
-    """Load the auditor report with its declared schema into a new table version and read it back."""
-    from tablecraft.sources.sinks import replace_table
-
-    return replace_table(_auditor(spark, root), AUDITOR_REPORT_SCHEMA, new_run_folder(spark, "auditor_report"), "load")
+def auditor_report_load(spark, root, out=None):
+    """Load the auditor report into a table with its declared schema and return it as stored."""
+    return write_table(
+        _auditor(spark, root), output_folder(spark, "auditor_report_load", root, out), AUDITOR_REPORT_SCHEMA)
 
 
 SCAN_TABLE_SQL = "SELECT * FROM housing"

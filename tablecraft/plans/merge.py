@@ -1,84 +1,60 @@
-"""Merging a new batch of raw sales into a stored clean sales table.
-
-A full clean reads every raw sale.  A merge recomputes only what a new batch
-can change, and gives exactly the table a full clean of all rows would give,
-provided every new ``UniqueID`` is greater than every stored one (batches
-arrive in id order):
-
-* The address fill and the repeated-sale key both stay within one parcel, so
-  only parcels named by the new batch can change.  Their raw sales (stored
-  history plus new rows) are cleaned again; all other clean rows are kept.
-* Sales without a parcel are never filled.  A new one is kept only if it is
-  the lowest id of its sale key, so it is compared with the stored raw sales
-  of the same key.  Stored rows never lose to new rows, whose ids are higher.
-
-The change is committed to the stored table as a row-level delta (the keys
-of the replaced rows and the recomputed rows), tagged by the batch, so a
-merge writes only what changed, and a merge stopped midway and run again
-commits exactly once.
+"""Keeping a clean sales table up to date as raw sales arrive in batches.
+
+The table folder holds two Parquet tables, both divided into buckets of parcels:
+
+* ``raw``    the sales as received, also divided by batch
+* ``clean``  the clean sales
+
+All cleaning stays within a parcel (see ``bucket_of_sale``), so a new batch can only
+change the buckets that it touches.  ``merge_sales`` stores the batch, cleans all raw
+sales of those buckets and replaces them; the rest of the table is neither read nor
+written.  Any order of batches gives the table that one full clean of all rows gives.
+
+Each step replaces what an earlier attempt may have left, and the clean buckets are made
+from raw sales alone, so a merge that stopped anywhere is completed by running it again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablecraft.plans.housing import SALE_KEY, clean_sales, clean_sales_without_parcel
-from tablecraft.sources.store import VersionedTable
-from tablecraft.sources.workspace import stored
+from tablecraft.plans.housing import clean_sales
+from tablecraft.sources.sinks import write_buckets
 
+#: Buckets of the stored tables.  More of them let a small batch touch a smaller share of a large table.
+BUCKETS = 64
 
-def merge_changes(history: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What a new raw ``batch`` changes in the clean table: (removed UniqueIDs, added rows).
 
-    Removed: the stored sales of parcels named by the batch, whether kept or not.  Added: the
-    recleaned rows of those parcels (history plus batch) and the kept batch
-    sales without a parcel.  ``history`` holds the raw sales already in ``clean``.
+def bucket_of_sale(buckets: int) -> Column:
+    """The bucket of a sale: by parcel or, without one, by legal reference.
+
+    Sales of a parcel fill each other's addresses and may repeat each other.  Sales without a parcel are never
+    filled, and those that repeat each other share their legal reference.
     """
-    parcels = batch.select("ParcelID").filter(F.col("ParcelID").isNotNull()).distinct()
-    # read twice below (the ids to remove, the rows to clean), so the search of the history is done once
-    touched = stored(history.join(parcels, "ParcelID", "left_semi").select(*history.columns), "touched-parcels")
-    recleaned = clean_sales(touched.unionByName(batch.filter(F.col("ParcelID").isNotNull())))
-
-    loose = batch.filter(F.col("ParcelID").isNull())
-    keys = loose.select(*SALE_KEY).distinct()
-    same_key = None
-    for k in SALE_KEY:
-        term = history[k].eqNullSafe(keys[k])
-        same_key = term if same_key is None else same_key & term
-    rivals = history.filter(F.col("ParcelID").isNull()).join(keys, same_key, "left_semi")
-    loose_kept = clean_sales_without_parcel(rivals.unionByName(loose)).join(
-        loose.select("UniqueID"), "UniqueID", "left_semi"
-    )
-
-    added = recleaned.unionByName(loose_kept.select(*recleaned.columns))
-    return touched.select("UniqueID"), added
-
-
-def merge_clean_sales(clean: DataFrame, history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The clean table after adding raw ``batch`` to raw ``history`` (already in ``clean``)."""
-    removed, added = merge_changes(history, batch)
-    kept = clean.join(removed, "UniqueID", "left_anti").select(*clean.columns)
-    return kept.unionByName(added.select(*clean.columns))
-
-
-# Deltas kept before they are folded into one.
-MAX_DELTAS = 8
-
-
-def merge_into_store(
-    spark: SparkSession, store: VersionedTable, history: DataFrame, batch: DataFrame, tag: str
-) -> DataFrame:
-    """Merge ``batch`` into the committed clean table in ``store`` and return the result.
-
-    The change is committed as a row-level delta (only the recomputed parcels
-    are written).  ``history`` holds the raw sales already merged.  A tag
-    already committed is not merged again; every
-    ``MAX_DELTAS`` deltas are folded into one; older data stays as it is.
+    return F.pmod(F.xxhash64(F.coalesce("ParcelID", "LegalReference", F.lit(""))), F.lit(buckets)).cast("int")
+
+
+def merge_sales(spark: SparkSession, batch: DataFrame, table: str, name: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge the raw sales of ``batch`` into the table folder ``table`` and return the clean table.
+
+    ``name`` identifies the batch: merging it again replaces its rows instead of adding them.  A batch that is sent
+    again must hold the same sales or more of them.  The number of ``buckets`` must stay the same for a table.
     """
-    if not store.has(tag):
-        removed, added = merge_changes(history, batch)
-        store.upsert(removed, added, "UniqueID", tag=tag)
-        if store.unfolded() >= MAX_DELTAS:
-            store.fold(tag=f"{tag}-folded")
-    return store.read()
+    columns = batch.columns
+    write_buckets(batch.withColumns({"batch": F.lit(name), "bucket": bucket_of_sale(buckets)}), f"{table}/raw", "batch", "bucket")
+    stored = T.StructType(batch.schema.fields + [T.StructField("batch", T.StringType()), T.StructField("bucket", T.IntegerType())])
+    raw = spark.read.schema(stored).parquet(f"{table}/raw")
+    # at most one number a bucket comes to the driver; the filter then leaves the other buckets' files unread
+    touched = [row.bucket for row in raw.where(F.col("batch") == name).select("bucket").distinct().collect()]
+    if touched:
+        again = clean_sales(raw.where(F.col("bucket").isin(touched)).select(*columns))
+        # rows that stay share the bucket of their sale: the clean table keeps parcel and legal reference
+        write_buckets(again.withColumn("bucket", bucket_of_sale(buckets)), f"{table}/clean", "bucket")
+    return read_clean_sales(spark, table)
+
+
+def read_clean_sales(spark: SparkSession, table: str) -> DataFrame:
+    """The clean sales of a table folder that ``merge_sales`` keeps."""
+    return spark.read.parquet(f"{table}/clean").drop("bucket")

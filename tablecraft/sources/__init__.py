@@ -1,16 +1,14 @@
-"""Table loading, declared schemas, sinks and durable table storage."""
+"""Table loading, declared schemas, and sinks."""
 
-from tablecraft.sources.sinks import publish_view, replace_table, snapshot, write_csv
-from tablecraft.sources.store import VersionedTable
+from tablecraft.sources.sinks import publish_view, snapshot, write_csv, write_table
 from tablecraft.sources.tables import load, load_csv, table_path
 
 __all__ = [
-    "VersionedTable",
     "load",
     "load_csv",
     "publish_view",
-    "replace_table",
     "snapshot",
     "table_path",
     "write_csv",
+    "write_table",
 ]

@@ -1,20 +1,22 @@
-"""Publishing results: named views, snapshots and replaced tables.
+"""Publishing results: named views, snapshots and Parquet tables.
 
 * ``publish_view`` names a query (a temporary view); every read re-evaluates
   it, like a stored view.
 * ``snapshot`` materializes a result once, into the shared checkpoint folder,
   and names it; later reads use the stored rows and the lineage is cut.
-* ``replace_table`` commits a DataFrame with a declared schema as a new
-  version of a table (see ``VersionedTable``).
+* ``write_table`` replaces a whole table, ``write_part`` one named part of it
+  (a load, a batch) and ``write_buckets`` the buckets that the given rows touch.
+  Each leaves one complete result when a stopped job is run again on the same
+  folder, as it replaces whatever the stopped run had written.
 * ``write_csv`` exports rows as CSV without trimming their values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablecraft.sources.store import VersionedTable
 from tablecraft.sources.workspace import ensure_checkpoint_dir
 
 
@@ -36,15 +38,40 @@ def snapshot(df: DataFrame, name: str) -> DataFrame:
     return publish_view(df.checkpoint(eager=True), name)
 
 
-def replace_table(df: DataFrame, schema: StructType, root: str, tag: str) -> DataFrame:
-    """Commit ``df`` cast to ``schema`` as a new version under ``root`` and read it back.
+def write_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Write ``df`` as the whole table at ``path`` and read it back.
 
-    Columns are taken by name in schema order; a missing column fails.
+    With ``schema`` columns are taken by name in its order and cast to its types; a missing column fails.
+    ``df`` must not read from ``path``: Parquet files cannot be replaced while they are read.
     """
-    shaped = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    table = VersionedTable(df.sparkSession, root)
-    table.replace(shaped, tag=tag)
-    return table.read(schema)
+    if schema is not None:
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_part(df: DataFrame, path: str, part: str) -> None:
+    """Write ``df`` as the part named ``part`` of the table at ``path``; other parts stay as they are."""
+    df.write.mode("overwrite").parquet(f"{path}/part={part}")
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All parts of the table at ``path``, without their names; no rows before the first part is written."""
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/part=*").select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_buckets(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace the buckets (values of ``columns``) that ``df`` holds in the table at ``path``; others stay as they are.
+
+    Rows are dealt out by bucket first, so each bucket has few files; a large one is split over tasks.
+    """
+    dealt = df.hint("rebalance", *columns)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -64,6 +64,18 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tablecraft/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, job: str, root: str, out: str | None) -> str:
+    """Where ``job`` writes: ``out``, or a fresh folder where that is None.
+
+    ``out`` must lie outside the dataset folder ``root``, so that no table a job reads is written over.
+    """
+    if out is None:
+        return new_run_folder(spark, job)
+    if f"{out.rstrip('/')}/".startswith(f"{root.rstrip('/')}/"):
+        raise ValueError(f"{out} lies in the dataset folder {root}, which is only read")
+    return out.rstrip("/")
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder of ``job`` and read it back.
 

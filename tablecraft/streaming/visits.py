@@ -1,18 +1,29 @@
-"""Streaming jobs on the visit log: clean ingest, running queue and daily
-reports, and audit mismatches as first visits arrive."""
+"""Streaming jobs on the visit log: clean ingest, running queue and daily reports,
+each location's latest status, and audit mismatches as first visits arrive.
+
+Every job writes plain Parquet under its ``out_root`` and keeps its progress in
+``out_root/_checkpoints``.  Started again with the same ``out_root`` after a stop, it goes
+on where it was: appended rows use Spark's file sink, which takes each batch once, and
+other results replace what the same batch had written before.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecraft.operators.dedupe import distinct_records
 from tablecraft.plans import audit, exploration
 from tablecraft.sources.schemas import VISITS_SCHEMA
-from tablecraft.sources.store import VersionedTable
+from tablecraft.sources.sinks import read_parts, write_part
+
+#: Files taken by one micro-batch unless a source says otherwise.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 @dataclass(frozen=True)
@@ -25,33 +36,32 @@ class StreamSource:
 
     folder: str
     pattern: str | None = None
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(VISITS_SCHEMA)
+        reader = spark.readStream.schema(VISITS_SCHEMA).option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         if self.pattern:
             reader = reader.option("pathGlobFilter", self.pattern)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.parquet(self.folder)
 
 
-def table_stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> StreamSource:
+def table_stream_source(
+    spark: SparkSession, path: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
+) -> StreamSource:
     """A stream over a stored table, whether it is one Parquet file or a folder of them.
 
     A file stream source watches a folder; a single-file table is watched
-    through its parent folder with a filter on its file name.  The table's
-    files are listed by Spark itself, so any file system works.
+    through its parent folder with a filter on its file name.  One row tells
+    which it is, as read by Spark itself, so any file system works.
     """
-    path = path.rstrip("/")
-    files = spark.read.parquet(path).inputFiles()
-    name = path.rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return StreamSource(path.rsplit("/", 1)[0], pattern=name, max_files_per_trigger=max_files_per_trigger)
-    return StreamSource(path, max_files_per_trigger=max_files_per_trigger)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    row = spark.read.parquet(path).select("_metadata.file_name").first()
+    if row is not None and row[0] == name:
+        return StreamSource(folder, name, max_files_per_trigger)
+    return StreamSource(path, None, max_files_per_trigger)
 
 
-def bad_visit(visits: DataFrame | None = None) -> Column:
+def bad_visit() -> Column:
     """A visit row is bad when source_id or time_in_queue is missing, the queue
     is negative, or visit_count is below 1."""
     cond = (
@@ -63,64 +73,32 @@ def bad_visit(visits: DataFrame | None = None) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _start_files(df: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+def _start(
+    df: DataFrame, out_root: str, name: str, available_now: bool, mode: str = "append",
+    commit: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Start the stream ``name``: appended to the table ``out_root/name``, or handed to ``commit`` batch by batch."""
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{out_root}/_checkpoints/{name}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(path)
+    if commit is not None:
+        return writer.foreachBatch(commit).start()
+    return writer.format("parquet").start(f"{out_root}/{name}")
 
 
 def start_ingest(
-    spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True,
-    fold_every: int | None = 64,
-) -> StreamingQuery:
-    """Start the clean-ingest stream: accepted rows to ``out_root/visits``,
-    bad rows to ``out_root/quarantine`` (both ``VersionedTable`` folders).
-
-    One query reads the log once.  Good rows are deduplicated on their record
-    id (late rows included); every bad row is kept, keyed by its file and row
-    position.  Each micro-batch is appended to both tables under its batch
-    id, so a replayed batch is not written twice; columns stay unchanged.
-    Every ``fold_every`` batches, the small appends since the last fold become
-    one (``None`` never folds); older data is not rewritten.
-    """
-    stream = source.read(spark)
-    cols = stream.columns
-    bad = bad_visit()
-    keyed = stream.withColumns(
-        {
-            "_bad": bad,
-            "_good_id": F.when(~bad, F.col("record_id")),
-            "_bad_row": F.when(
-                bad, F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-            ),
-        }
-    ).dropDuplicates(["_good_id", "_bad_row"])
-    accepted = VersionedTable(spark, f"{out_root}/visits")
-    quarantine = VersionedTable(spark, f"{out_root}/quarantine")
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            tag = f"batch-{batch_id:012d}"
-            accepted.append(rows.filter(~F.col("_bad")).select(*cols), tag=tag)
-            quarantine.append(rows.filter(F.col("_bad")).select(*cols), tag=tag)
-        finally:
-            rows.unpersist()
-        for table in (accepted, quarantine):
-            if fold_every and table.unfolded() >= fold_every:
-                table.fold(tag=f"folded-{tag}")
-
-    writer = keyed.writeStream.foreachBatch(commit).option("checkpointLocation", f"{out_root}/_checkpoints/ingest")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
+    spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the clean ingest: accepted rows to ``out_root/visits``, bad rows to ``out_root/quarantine``.
 
-def read_table(spark: SparkSession, root: str, schema=VISITS_SCHEMA) -> DataFrame:
-    """Rows committed by a stream to the ``VersionedTable`` at ``root`` (empty before the first batch)."""
-    table = VersionedTable(spark, root)
-    if not table.commits():
-        return spark.createDataFrame([], schema)
-    return table.read(schema)
+    Accepted rows are taken once for each record id, late ones included; the
+    state keeps every such id.  Bad rows pass without state, each as it arrived.
+    """
+    rows, bad = source.read(spark), bad_visit()
+    accepted = rows.filter(~bad).dropDuplicates(["record_id"])
+    return (
+        _start(accepted, out_root, "visits", available_now),
+        _start(source.read(spark).filter(bad), out_root, "quarantine", available_now),
+    )
 
 
 def start_audit_mismatches(
@@ -138,32 +116,23 @@ def start_audit_mismatches(
     stream-static joins with the auditor report, quality scores and staff.
     """
     found = audit.audit_mismatches(auditor_report, source.read(spark), water_quality, employee)
-    return _start_files(found, f"{out_root}/mismatches", f"{out_root}/_checkpoints/mismatches", available_now)
+    return _start(found, out_root, "mismatches", available_now)
 
 
-def _start_snapshots(
-    result: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool
-) -> StreamingQuery:
-    """Run a complete-mode aggregate, committing each micro-batch's result as a
-    snapshot tagged by batch id (a replayed batch is not written twice)."""
+def _start_report(report: DataFrame, out_root: str, name: str, available_now: bool) -> StreamingQuery:
+    """Keep the small table ``out_root/name`` equal to the running aggregate ``report``."""
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, tag=f"batch-{batch_id:012d}")
+    def commit(batch: DataFrame, _: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/{name}")
 
-    writer = result.writeStream.outputMode("complete").foreachBatch(commit).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(report, out_root, name, available_now, "complete", commit)
 
 
 def start_queue_by_hour(
     spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the hourly rounded mean queue time in ``out_root/queue_by_hour``."""
-    report = exploration.queue_by_hour(source.read(spark))
-    return _start_snapshots(
-        report, VersionedTable(spark, f"{out_root}/queue_by_hour"), f"{out_root}/_checkpoints/queue_by_hour",
-        available_now,
-    )
+    return _start_report(exploration.queue_by_hour(source.read(spark)), out_root, "queue_by_hour", available_now)
 
 
 def daily_visits(visits: DataFrame) -> DataFrame:
@@ -178,10 +147,45 @@ def start_daily_visits(
     spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep the per-day distinct visit counts in ``out_root/daily_visits``."""
-    return _start_snapshots(
-        daily_visits(source.read(spark)), VersionedTable(spark, f"{out_root}/daily_visits"),
-        f"{out_root}/_checkpoints/daily_visits", available_now,
-    )
+    return _start_report(daily_visits(source.read(spark)), out_root, "daily_visits", available_now)
+
+
+STATUS_SCHEMA = T.StructType(
+    [VISITS_SCHEMA[c] for c in (
+        "location_id", "record_id", "time_of_record", "source_id", "time_in_queue", "assigned_employee_id")]
+)
+
+
+def latest_visits(visits: DataFrame) -> DataFrame:
+    """The latest visit of each location: by time, then by record id.
+
+    The greatest of a location's rows, whatever order they come in, so results of
+    parts can be combined by the same function and repeated rows change nothing.
+    """
+    others = [c for c in STATUS_SCHEMA.fieldNames() if c not in ("location_id", "time_of_record", "record_id")]
+    newest = F.max(F.struct("time_of_record", "record_id", *others)).alias("newest")
+    grouped = visits.groupBy("location_id").agg(newest)
+    return grouped.select(*[c if c == "location_id" else F.col("newest")[c].alias(c) for c in STATUS_SCHEMA.fieldNames()])
+
+
+def start_location_status(
+    spark: SparkSession, source: StreamSource, out_root: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep each location's latest visit in ``out_root/location_status`` (read it with ``location_status``).
+
+    The stream's state holds one row for each location.  Each micro-batch writes the locations it changed as a part
+    of its own, so its cost follows what arrived, not the number of locations.
+    """
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, f"{out_root}/location_status", f"{batch_id:012d}")
+
+    return _start(latest_visits(source.read(spark)), out_root, "location_status", available_now, "update", commit)
+
+
+def location_status(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest visit of each location that the stream has seen so far."""
+    return latest_visits(read_parts(spark, f"{out_root}/location_status", STATUS_SCHEMA))
 
 
 # The clean visits table the ingest stream converges to: good rows, each record once.
@@ -202,6 +206,13 @@ SELECT CAST(time_of_record AS DATE) AS visit_date, CAST(count(DISTINCT record_id
 FROM visits GROUP BY 1
 """
 
+# The status table that the stream converges to.
+LOCATION_STATUS_STREAM_SQL = """
+SELECT location_id, record_id, time_of_record, source_id, time_in_queue, assigned_employee_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY time_of_record DESC, record_id DESC) AS rn FROM visits)
+WHERE rn = 1
+"""
+
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "housing", "employee", "location", "water_source", "visits", "water_quality", "well_pollution",
-    "auditor_report", "project_progress",
+    "auditor_report", "project_progress", "sales_export", "visit_arrivals",
 )
 
 

@@ -18,7 +18,7 @@ from tablecraft.operators.integrity import (
     with_ids,
 )
 from tablecraft.operators.ranking import neighbours, number_rows, rank_aggregated
-from tablecraft.operators.rewrite import delete_where, fill_from_group, update
+from tablecraft.operators.rewrite import fill_from_group, update
 
 
 def _skewed(spark, n=3000):
@@ -98,11 +98,10 @@ def test_keep_lowest_groups_nulls_together(spark):
     assert sorted(r.id for r in keep_lowest(df, ["a", "b"], "id").collect()) == [3, 4, 8]
 
 
-def test_update_and_delete_keep_null_rows(spark):
+def test_update_keeps_null_rows(spark):
     df = spark.createDataFrame([(1, 5), (2, None), (3, 20)], "id long, q int")
     up = update(df, {"q": F.lit(0)}, where=F.col("q") > 10)
     assert {r.id: r.q for r in up.collect()} == {1: 5, 2: None, 3: 0}
-    assert sorted(r.id for r in delete_where(df, F.col("q") > 10).collect()) == [1, 2]
 
 
 def test_integrity_operators(spark):
@@ -150,18 +149,6 @@ def test_salted_joins_match_plain_joins(spark):
     assert salts.count() == plain.count()
 
 
-def test_semi_join_split_hot_matches_plain(spark):
-    from tablecraft.operators.skew import hot_keys, semi_join_split_hot
-
-    big = _skewed(spark)
-    assert [r.grp for r in hot_keys(big, "grp", max_hot=10).collect()] == ["hot"]
-    for wanted in ([("hot",), ("g3",), ("absent",)], [("g5",)], [("hot",)]):
-        keys = spark.createDataFrame(wanted, "k string")
-        ours = semi_join_split_hot(big, keys, "grp", "k", max_hot=10)
-        plain = big.join(keys, big["grp"] == keys["k"], "left_semi")
-        assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, plain.collect()))
-
-
 def test_join_split_hot_matches_plain(spark):
     from tablecraft.operators.skew import join_split_hot
 
@@ -176,7 +163,7 @@ def test_join_split_hot_matches_plain(spark):
 
 
 def test_update_from_keeps_row_count(spark):
-    from tablecraft.operators.rewrite import add_columns, update_from
+    from tablecraft.operators.rewrite import update_from
 
     target = spark.createDataFrame([(1, "p", None), (2, "p", "x"), (3, "q", None), (4, None, None)],
                                    "id long, k string, v string")
@@ -188,6 +175,28 @@ def test_update_from_keeps_row_count(spark):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(
         [(1, "p", "new-early"), (2, "p", "new-early"), (3, "q", None), (4, None, None)], key=str
     )
-    added = add_columns(target, {"d": "date", "n": "int"})
-    assert [f.dataType.simpleString() for f in added.schema.fields][-2:] == ["date", "int"]
-    assert added.filter(F.col("d").isNotNull() | F.col("n").isNotNull()).count() == 0
+
+
+def test_exact_percentiles_of_a_large_group(spark):
+    from tablecraft.operators.percentiles import exact_percentiles
+
+    values = {"large": [float(i * 7919 % 5003) for i in range(6000)], "one": [4.0], "two": [1.0, 2.0], None: [3.0, 3.0, 9.0]}
+    rows = [(g, v) for g, found in values.items() for v in found] + [("large", None), ("none", None)]
+    found = exact_percentiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", {"low": 0.25, "p90": 0.9, "top": 1.0})
+
+    def at(sorted_values, share):
+        place = share * (len(sorted_values) - 1)
+        low = int(place)
+        high = min(low + 1, len(sorted_values) - 1)
+        return sorted_values[low] + (sorted_values[high] - sorted_values[low]) * (place - low)
+
+    assert {r.g: (r.low, r.p90, r.top) for r in found.collect()} == {
+        g: tuple(at(sorted(v), share) for share in (0.25, 0.9, 1.0)) for g, v in values.items()}
+
+
+def test_broken_rules_name_all_that_are_broken(spark):
+    from tablecraft.operators.integrity import broken_rules
+
+    df = spark.createDataFrame([(1, "x"), (None, "long"), (9, None)], "n int, t string")
+    rules = {"n missing": F.col("n").isNull(), "n over 5": F.col("n") > 5, "t too long": F.length("t") > 2}
+    assert [r[0] for r in df.select(broken_rules(rules)).collect()] == [[], ["n missing", "t too long"], ["n over 5"]]

@@ -8,10 +8,13 @@ import pytest
 from tablecraft.plans import audit as au
 from tablecraft.plans import checks as ch
 from tablecraft.plans import exploration as ex
+from tablecraft.plans import fieldwork as fw
 from tablecraft.plans import housing as ho
+from tablecraft.plans import intake
 from tablecraft.plans import inventory as inv
 from tablecraft.plans import jobs
 from tablecraft.plans import planning as pl
+from tablecraft.plans import prices
 from tablecraft.streaming import visits as sv
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
@@ -92,6 +95,15 @@ CASES = {
     "queue_by_hour_stream": ex.QUEUE_BY_HOUR_SQL,
     "daily_visits_stream": sv.DAILY_VISITS_STREAM_SQL,
     "audit_mismatch_stream": au.AUDIT_MISMATCHES_SQL,
+    "location_status_stream": sv.LOCATION_STATUS_STREAM_SQL,
+    "sales_export_load": intake.SALES_EXPORT_LOAD_SQL,
+    "project_log_load": intake.PROJECT_LOG_LOAD_SQL,
+    "sale_price_anomalies": prices.SALE_PRICE_ANOMALIES_SQL,
+    "quality_score_correction": fw.QUALITY_SCORE_CORRECTION_SQL,
+    "missed_contamination": fw.MISSED_CONTAMINATION_SQL,
+    "visit_delay_report": fw.VISIT_DELAY_REPORT_SQL,
+    "surveyor_double_presence": fw.SURVEYOR_DOUBLE_PRESENCE_SQL,
+    "source_breakdown_after_repair": fw.SOURCE_BREAKDOWN_AFTER_REPAIR_SQL,
 }
 
 _DUCK = {}

@@ -3,13 +3,13 @@ the backlog load."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.plans import exploration, housing, jobs
 from tablecraft.plans.backlog import load_backlog
-from tablecraft.plans.merge import merge_clean_sales, merge_into_store
-from tablecraft.sources.schemas import PROJECT_PROGRESS_SCHEMA
-from tablecraft.sources.store import VersionedTable
+from tablecraft.plans.merge import merge_sales, read_clean_sales
+from tablecraft.sources.sinks import write_part
 from tablecraft.sources.tables import load
 
 
@@ -48,41 +48,7 @@ def test_fill_then_dedupe_keeps_lower_id(spark):
     assert out[0].PropertySpliteCity == " X" and out[0].OwnerSpliteState == " ZZ" and out[0].SoldAsVacant == "Yes"
 
 
-def test_versioned_table_skips_committed_tag(spark, scratch):
-    root = os.path.join(scratch, "versioned")
-    table = VersionedTable(spark, root)
-    first = spark.range(3)
-    table.replace(first, tag="v1")
-    table.replace(spark.range(10), tag="v1")
-    assert table.read().count() == 3
-    table.append(spark.range(2), tag="a1")
-    table.append(spark.range(2), tag="a1")
-    assert table.read().count() == 5
-    # an attempt folder written without its commit record is never read
-    spark.range(100).write.parquet(os.path.join(root, "data", "stray-attempt"))
-    assert table.read().count() == 5
-
-
-def test_merge_in_batches_equals_full_clean(spark, sf001, scratch):
-    raw = load(spark, sf001, "housing")
-    cuts = raw.agg(F.percentile_approx("UniqueID", [0.3, 0.6], 1000)).first()[0]
-    store = VersionedTable(spark, os.path.join(scratch, "merge-store"))
-    first = raw.filter(F.col("UniqueID") <= cuts[0])
-    store.replace(housing.clean_sales(first), tag="initial")
-    history = first
-    bounds = [cuts[0], cuts[1], None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        batch = raw.filter(F.col("UniqueID") > lo)
-        if hi is not None:
-            batch = batch.filter(F.col("UniqueID") <= hi)
-        merge_into_store(spark, store, history, batch, tag=f"after-{lo}")
-        # a rerun of the same batch is not merged twice
-        merge_into_store(spark, store, history, batch, tag=f"after-{lo}")
-        history = history.unionByName(batch)
-    _same(store.read(), housing.clean_sales(raw))
-
-
-def test_merge_revisits_earlier_rows(spark):
+def test_merge_revisits_earlier_rows(spark, scratch):
     cols = ("UniqueID long, ParcelID string, LandUse string, PropertyAddress string, SaleDate timestamp_ntz, "
             "SalePrice double, LegalReference string, SoldAsVacant string, OwnerAddress string")
     import datetime as dt
@@ -93,32 +59,14 @@ def test_merge_revisits_earlier_rows(spark):
          (3, "Q", "LU", None, d, 7.0, "S", "N", None), (4, None, "LU", "Z", d, 1.0, "T", "N", None)], cols)
     late = spark.createDataFrame(
         [(5, "Q", "LU", "9 B RD, Y", d, 8.0, "U", "N", None), (6, None, "LU", "Z", d, 1.0, "T", "N", None)], cols)
-    merged = merge_clean_sales(housing.clean_sales(early), early, late)
+    table = os.path.join(scratch, "revisited-sales")
+    merge_sales(spark, early, table, "early")
+    merged = merge_sales(spark, late, table, "late")
     _same(merged, housing.clean_sales(early.unionByName(late)))
     got = {r.UniqueID: r.PropertySpliteAddress for r in merged.collect()}
     assert got == {1: "1 A ST", 3: "9 B RD", 4: "Z", 5: "9 B RD"}
 
 
-def test_backlog_load_is_restartable_and_quarantines(spark, sf001, scratch):
-    log = VersionedTable(spark, os.path.join(scratch, "backlog-log"))
-    existing = load(spark, sf001, "project_progress")
-    log.replace(existing, tag="existing")
-    args = [load(spark, sf001, t) for t in ("water_source", "well_pollution", "visits", "location")]
-    qroot = os.path.join(scratch, "backlog-quarantine")
-    load_backlog(spark, log, *args, quarantine_root=qroot)
-    after_first = log.read(PROJECT_PROGRESS_SCHEMA)
-    load_backlog(spark, log, *args, quarantine_root=qroot)
-    after_second = log.read(PROJECT_PROGRESS_SCHEMA)
-    _same(after_first, after_second)
-    new = after_first.join(existing.select("Project_id"), "Project_id", "left_anti")
-    top = existing.agg(F.max("Project_id")).first()[0]
-    ids = sorted(r.Project_id for r in new.collect())
-    assert ids == list(range(top + 1, top + 1 + len(ids)))
-    assert new.filter(F.length("Address") > 50).count() == 0
-    quarantined = VersionedTable(spark, qroot).read()
-    assert quarantined.filter(F.col("rule").isNull()).count() == 0
-
-
 def test_backlog_rules_on_built_rows(spark):
     from tablecraft.plans.planning import improvement_action
 
@@ -156,60 +104,6 @@ def test_housing_clean_job_writes_new_version(spark, sf001):
     assert "SaleDate" not in df.columns and "PropertyAddress" not in df.columns
 
 
-def test_clean_table_publish_is_restartable(spark, sf001, scratch):
-    from tablecraft.sources.tables import table_path
-
-    raw = load(spark, sf001, "housing")
-    root = os.path.join(scratch, "clean-sales")
-    table = housing.publish_clean_sales(raw, table_path(sf001, "housing"), root)
-    # a stopped attempt leaves an uncommitted folder; the rerun ignores it
-    spark.range(5).write.parquet(os.path.join(root, "data", "clean-stopped"))
-    again = housing.publish_clean_sales(raw, table_path(sf001, "housing"), root)
-    assert len(VersionedTable(spark, root).commits()) == 1
-    _same(again.read(), housing.clean_sales(raw))
-    _same(table.read(), again.read())
-
-
-def test_clean_table_never_written_over_raw(spark, sf001):
-    import pytest
-
-    from tablecraft.sources.tables import table_path
-
-    raw = load(spark, sf001, "housing")
-    with pytest.raises(ValueError):
-        housing.publish_clean_sales(raw, table_path(sf001, "housing"), table_path(sf001, "housing") + "/v2")
-
-
-def test_versioned_table_upsert_fold_and_compact(spark, scratch):
-    root = os.path.join(scratch, "upserts")
-    table = VersionedTable(spark, root)
-    table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, v string"), tag="base")
-    table.upsert(spark.createDataFrame([(2,), (3,)], "id long"),
-                 spark.createDataFrame([(2, "B"), (4, "d")], "id long, v string"), "id", tag="d1")
-    # a later delta may replace a row an earlier delta added
-    table.upsert(spark.createDataFrame([(4,)], "id long"),
-                 spark.createDataFrame([(4, "D")], "id long, v string"), "id", tag="d2")
-    table.upsert(spark.createDataFrame([(4,)], "id long"),
-                 spark.createDataFrame([(4, "X")], "id long, v string"), "id", tag="d2")
-    want = [(1, "a"), (2, "B"), (4, "D")]
-    assert sorted(map(tuple, table.read().collect())) == want
-    base = table.live_paths()[0]
-    table.fold(tag="f1")
-    assert table.unfolded() == 0
-    assert table.live_paths()[0] == base and len(table.live_paths()) == 2  # older data stays in place
-    assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
-    table.upsert(spark.createDataFrame([(1,), (4,)], "id long"),
-                 spark.createDataFrame([(4, "E")], "id long, v string"), "id", tag="d3")
-    table.append(spark.createDataFrame([(5, "e")], "id long, v string"), tag="a1")
-    table.fold(tag="f2")
-    want = [(2, "B"), (4, "E"), (5, "e")]
-    assert len(table.live_paths()) == 3
-    assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
-    table.compact(tag="c1")
-    assert len(table.live_paths()) == 1 and table.unfolded() == 0
-    assert sorted(map(tuple, VersionedTable(spark, root).read().collect())) == want
-
-
 def test_csv_export_round_trip(spark, odd, scratch):
     from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA
     from tablecraft.sources.sinks import write_csv
@@ -272,17 +166,14 @@ def test_mismatch_rules_on_built_rows(spark):
 def test_loaded_backlog_passes_every_check(spark, sf001, scratch):
     from tablecraft.plans import checks
 
-    log = VersionedTable(spark, os.path.join(scratch, "backlog-checked"))
     existing = load(spark, sf001, "project_progress")
-    log.replace(existing, tag="existing")
     ws = load(spark, sf001, "water_source")
     args = [ws] + [load(spark, sf001, t) for t in ("well_pollution", "visits", "location")]
-    load_backlog(spark, log, *args, quarantine_root=os.path.join(scratch, "backlog-checked-q"))
-    new = log.read(PROJECT_PROGRESS_SCHEMA).join(existing.select("Project_id"), "Project_id", "left_anti")
+    full = load_backlog(spark, existing, *args, os.path.join(scratch, "backlog-checked"))
+    new = full.join(existing.select("Project_id"), "Project_id", "left_anti")
     assert new.count() > 0
     assert new.filter(F.col("Source_status") != "Backlog").count() == 0
     assert new.filter(F.col("Date_of_completion").isNotNull() | F.col("Comments").isNotNull()).count() == 0
-    full = log.read(PROJECT_PROGRESS_SCHEMA)
     assert checks.progress_key_check(full).count() == checks.progress_key_check(existing).count()
     for check in (checks.progress_required_check, checks.progress_status_check, checks.progress_length_check):
         assert check(new).count() == 0
@@ -290,9 +181,95 @@ def test_loaded_backlog_passes_every_check(spark, sf001, scratch):
 
 
 def test_command_line_runs_a_job(spark, sf001, scratch):
-    from tablecraft.__main__ import job_names, main
+    from tablecraft.__main__ import job_parameters, main
 
-    assert {"province_access", "housing_clean", "visits_stream_ingest"} <= set(job_names())
+    assert {"province_access", "housing_clean", "visits_stream_ingest"} <= set(job_parameters())
     out = os.path.join(scratch, "cli-province-access")
     assert main(["province_access", sf001, out]) == 0
     _same(spark.read.parquet(out), jobs.province_access(spark, sf001))
+    staff = os.path.join(scratch, "cli-staff")
+    assert main(["staff_lookup", sf001, staff, "--set", "ids=[2, 1, 2]"]) == 0
+    everyone = load(spark, sf001, "employee")
+    _same(spark.read.parquet(staff), everyone.filter("assigned_employee_id IN (1, 2)"))
+    with pytest.raises(SystemExit):
+        main(["staff_lookup", sf001, staff + "-2", "--set", "k=1"])
+
+
+def test_merge_rewrites_only_touched_buckets(spark, sf001, scratch):
+    raw = load(spark, sf001, "housing")
+    table = os.path.join(scratch, "merged-sales")
+    small = raw.filter("UniqueID % 500 = 7")
+    merge_sales(spark, raw.filter("UniqueID % 500 != 7"), table, "2021")
+    stamp = lambda: {f: os.path.getmtime(os.path.join(table, "clean", f)) for f in os.listdir(os.path.join(table, "clean"))
+                     if f.startswith("bucket=")}
+    before = stamp()
+    merged = merge_sales(spark, small, table, "2022")
+    touched = {f for f, t in stamp().items() if before.get(f) != t}
+    assert 0 < len(touched) < len(before)
+    _same(merged, housing.clean_sales(raw))
+    merge_sales(spark, small, table, "2022")
+    _same(read_clean_sales(spark, table), housing.clean_sales(raw))
+
+
+def test_merge_completes_after_a_stop(spark, sf001, scratch, monkeypatch):
+    from tablecraft.plans import merge
+
+    raw = load(spark, sf001, "housing")
+    table = os.path.join(scratch, "stopped-merge")
+    early, late = raw.filter("UniqueID % 3 = 0"), raw.filter("UniqueID % 3 != 0")
+    merge_sales(spark, early, table, "early")
+    write = merge.write_buckets
+
+    def stop_before_clean(df, path, *columns):
+        if path.endswith("/clean"):
+            raise RuntimeError("stopped")
+        write(df, path, *columns)
+
+    monkeypatch.setattr(merge, "write_buckets", stop_before_clean)
+    try:
+        merge_sales(spark, late, table, "late")
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    _same(merge_sales(spark, late, table, "late"), housing.clean_sales(raw))
+
+
+def test_backlog_loads_are_restartable_and_follow_each_other(spark, sf001, scratch):
+    existing = load(spark, sf001, "project_progress")
+    args = [load(spark, sf001, t) for t in ("water_source", "well_pollution", "visits", "location")]
+    folder = os.path.join(scratch, "backlog-log")
+    # a stopped load left some rows under its name
+    write_part(existing.limit(3), f"{folder}/log", "first")
+    once = load_backlog(spark, existing, *args, folder, "first")
+    new = once.join(existing.select("Project_id"), "Project_id", "left_anti")
+    top = existing.agg(F.max("Project_id")).first()[0]
+    ids = sorted(r.Project_id for r in new.collect())
+    assert ids == list(range(top + 1, top + 1 + len(ids))) and once.count() == existing.count() + len(ids)
+    assert new.filter(F.length("Address") > 50).count() == 0
+    assert spark.read.parquet(f"{folder}/quarantine").filter(F.col("rule").isNull()).count() == 0
+    rows = sorted(map(tuple, once.collect()), key=str)
+    assert sorted(map(tuple, load_backlog(spark, existing, *args, folder, "first").collect()), key=str) == rows
+    twice = load_backlog(spark, existing, *args, folder, "second")
+    assert sorted(r.Project_id for r in twice.collect())[-1] == top + 2 * len(ids)
+
+
+WRITING = ["housing_clean", "sales_summary_table", "staff_contact_update", "auditor_report_load", "sales_export_load",
+           "project_log_load", "quality_score_correction", "improvement_backlog_load"]
+
+
+@pytest.mark.parametrize("name", WRITING)
+def test_stopped_jobs_are_completed_by_running_them_again(spark, sf001, scratch, name):
+    job, out = getattr(jobs, name), os.path.join(scratch, f"again-{name}")
+    rows = sorted(map(tuple, job(spark, sf001, out=out).collect()), key=str)
+    # a stop while writing: the tables lack their last file and the mark of a finished write
+    for folder, _, files in os.walk(out):
+        if "_SUCCESS" in files:
+            data = sorted(f for f in files if f.endswith(".parquet"))
+            for f in ["_SUCCESS", "._SUCCESS.crc", data[-1], f".{data[-1]}.crc"]:
+                os.remove(os.path.join(folder, f))
+    assert sorted(map(tuple, job(spark, sf001, out=out).collect()), key=str) == rows
+
+
+def test_no_job_writes_into_its_dataset(spark, sf001):
+    with pytest.raises(ValueError):
+        jobs.housing_clean(spark, sf001, out=f"{sf001}/housing.parquet")

@@ -10,7 +10,9 @@ PLANNED = [
     "address_fill", "sales_dedupe", "audit_mismatches", "audit_reconciliation", "province_access",
     "first_visit_combined", "queue_pivot", "queue_by_hour", "visits_orphan_check", "record_link_check",
     "sources_people_pct", "staff_top_recorders", "well_latest_test", "address_fill_preview", "progress_orphan_check",
-    "queue_by_source_type", "audit_coverage", "repeat_visit_queue_change",
+    "queue_by_source_type", "audit_coverage", "repeat_visit_queue_change", "visit_delay_report",
+    "surveyor_double_presence", "missed_contamination", "source_breakdown_after_repair", "sale_price_anomalies",
+    "quality_score_correction", "project_log_load", "sales_export_load",
 ]
 
 
@@ -40,8 +42,8 @@ def test_first_visit_filter_and_pruning_reach_scan(spark, sf001):
     assert "SortAggregate" not in plan
 
 
-def test_hot_key_lookups_are_broadcast(spark, sf001):
+def test_reference_checks_are_anti_joins(spark, sf001):
+    # plain anti joins, which adaptive execution can split where one key is hot
     plan = _plan(jobs.visits_orphan_check(spark, sf001))
-    # each reference check splits off its hot keys (a bounded set) and broadcasts them
-    assert plan.count("BroadcastHashJoin") >= 3
+    assert plan.count("LeftAnti") == 3
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from tablecraft.operators.integrity import orphans
-from tablecraft.operators.skew import join_split_hot, semi_join_split_hot
+from tablecraft.operators.skew import join_split_hot
 
 
 @contextmanager
@@ -40,17 +40,6 @@ def _visits_like(spark, n=24000):
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "record_id long, location_id string")
 
 
-def test_semi_join_spreads_a_hot_key(spark):
-    visits = _visits_like(spark)
-    keys = spark.createDataFrame([("HOT",), ("L5",), ("L7",)], "location_id string")
-    with _plain_planning(spark):
-        plain = visits.join(keys, "location_id", "left_semi")
-        ours = semi_join_split_hot(visits, keys, "location_id")
-        assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, plain.select(*ours.columns).collect()))
-        assert _largest_task_share(plain) > 0.9
-        assert _largest_task_share(ours) < 0.25
-
-
 def test_join_to_dimension_spreads_a_hot_key(spark):
     visits = _visits_like(spark)
     places = spark.createDataFrame([(f"L{i}", f"P{i % 5}") for i in range(997)] + [("HOT", "P0")],
@@ -93,3 +82,18 @@ def test_numbering_spreads_a_hot_group(spark):
             assert _largest_task_share(ours) < 0.15
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_running_totals_spread_a_hot_group(spark):
+    from tablecraft.operators.ranking import running_totals
+
+    rows = [(i, "HOT" if i % 3 else f"L{i % 97}") for i in range(12000)]
+    df = spark.createDataFrame(rows, "n long, place string")
+    with _plain_planning(spark):
+        totals = running_totals(df, "n", [F.col("n").asc()], "place", "upto")
+        sums, expected = {}, set()
+        for n, place in rows:
+            sums[place] = sums.get(place, 0) + n
+            expected.add((n, place, sums[place]))
+        assert set(map(tuple, totals.collect())) == expected
+        assert _largest_task_share(totals) < 0.4

@@ -8,16 +8,17 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tablecraft.plans import audit, exploration
-from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA
-from tablecraft.sources.store import VersionedTable
+from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA, VISITS_SCHEMA
 from tablecraft.sources.tables import load
 from tablecraft.streaming.visits import (
     StreamSource,
     daily_visits,
-    read_table,
+    latest_visits,
+    location_status,
     start_audit_mismatches,
     start_daily_visits,
     start_ingest,
+    start_location_status,
     start_queue_by_hour,
     use_rocksdb_state,
 )
@@ -59,7 +60,9 @@ def test_streams_restart_without_loss_or_repeats(spark, odd, scratch):
     wq, emp = load(spark, odd, "water_quality"), load(spark, odd, "employee")
 
     def run_all():
-        start_ingest(spark, source, out).awaitTermination()
+        for query in start_ingest(spark, source, out):
+            query.awaitTermination()
+        start_location_status(spark, source, out).awaitTermination()
         start_queue_by_hour(spark, source, out).awaitTermination()
         start_daily_visits(spark, source, out).awaitTermination()
         start_audit_mismatches(spark, source, auditor, wq, emp, out).awaitTermination()
@@ -74,14 +77,15 @@ def test_streams_restart_without_loss_or_repeats(spark, odd, scratch):
 
     bad = (F.col("source_id").isNull() | F.col("time_in_queue").isNull() | (F.col("time_in_queue") < 0)
            | (F.col("visit_count") < 1))
-    accepted = read_table(spark, os.path.join(out, "visits"))
+    accepted = spark.read.parquet(os.path.join(out, "visits"))
     _same(accepted, visits.filter(~F.coalesce(bad, F.lit(False))).dropDuplicates(["record_id"]))
-    quarantined = read_table(spark, os.path.join(out, "quarantine"))
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     _same(quarantined, visits.filter(F.coalesce(bad, F.lit(False))))
-    hourly = VersionedTable(spark, os.path.join(out, "queue_by_hour")).read()
+    hourly = spark.read.parquet(os.path.join(out, "queue_by_hour"))
     _same(hourly, exploration.queue_by_hour(visits))
-    daily = VersionedTable(spark, os.path.join(out, "daily_visits")).read()
+    daily = spark.read.parquet(os.path.join(out, "daily_visits"))
     _same(daily, daily_visits(visits))
+    _same(location_status(spark, out), latest_visits(visits))
     found = spark.read.parquet(os.path.join(out, "mismatches"))
     _same(found, audit.audit_mismatches(auditor, visits, wq, emp))
 
@@ -97,11 +101,26 @@ def test_stream_source_for_file_and_folder_tables(spark, sf001, scratch):
     many = table_stream_source(spark, folder, max_files_per_trigger=1)
     assert many.pattern is None and many.folder == folder
     out = os.path.join(scratch, f"folder-ingest-{uuid.uuid4().hex[:6]}")
-    # one file per batch and a fold after every two batches
-    start_ingest(spark, many, out, fold_every=2).awaitTermination()
+    for query in start_ingest(spark, many, out):
+        query.awaitTermination()
     visits = load(spark, sf001, "visits")
     bad = (F.col("source_id").isNull() | F.col("time_in_queue").isNull() | (F.col("time_in_queue") < 0)
            | (F.col("visit_count") < 1))
-    _same(read_table(spark, os.path.join(out, "visits")),
+    _same(spark.read.parquet(os.path.join(out, "visits")),
           visits.filter(~F.coalesce(bad, F.lit(False))).dropDuplicates(["record_id"]))
-    assert any(c.since is not None for c in VersionedTable(spark, os.path.join(out, "visits")).commits())
+
+
+def test_location_status_does_not_depend_on_the_order_of_arrival(spark, scratch):
+    import datetime as dt
+
+    day = lambda n: dt.datetime(2022, 1, n)
+    rows = [(1, "A", "S1", day(1), 1, 5, 7), (2, "A", None, day(3), 2, None, 7), (3, "A", "S1", day(2), 3, 9, 7),
+            (5, "B", "S2", day(4), 1, 0, 8), (4, "B", "S2", day(4), 1, 3, 8), (5, "B", "S2", day(4), 1, 0, 8)]
+    expected = {("A", 2, day(3), None, None, 7), ("B", 5, day(4), "S2", 0, 8)}
+    for name, order in (("forward", rows), ("backward", rows[::-1])):
+        base = os.path.join(scratch, f"status-{name}")
+        for n, row in enumerate(order):
+            spark.createDataFrame([row], VISITS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+            if n % 2:  # a restart after every second file
+                start_location_status(spark, StreamSource(f"{base}/in", "*.parquet", 1), f"{base}/out").awaitTermination()
+        assert set(map(tuple, location_status(spark, f"{base}/out").collect())) == expected
