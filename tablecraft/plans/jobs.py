@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.plans import audit, backlog, checks, exploration, fieldwork, housing, intake, inventory, planning, prices
+from tablecraft.plans import audit, backlog, checks, exploration, fieldwork, housing, intake, inventory, planning, prices, spelling, survey
 from tablecraft.sources.schemas import AUDITOR_REPORT_SCHEMA, VISITS_SCHEMA
 from tablecraft.sources.sinks import write_table
 from tablecraft.sources.tables import SALES_TABLES, SURVEY_TABLES, load, table_path
@@ -113,6 +113,28 @@ def sales_export_load(spark, root, out=None):
     return write_table(sales, f"{folder}/sales")
 
 
+def land_use_standardize(spark, root, out=None):
+    """Each sale's land use in standard spelling; the replaced texts are listed in ``out``."""
+    sales, replaced = spelling.land_use_standardize(_t(spark, root, "housing"))
+    write_table(replaced, f"{output_folder(spark, 'land_use_standardize', root, out)}/replaced")
+    return sales
+
+
+def parcel_register(spark, root, out=None):
+    """Write the register of parcels, with what is known of each from its latest sales, and return it as stored."""
+    return write_table(prices.parcel_register(_t(spark, root, "housing")), output_folder(spark, "parcel_register", root, out))
+
+
+def assessment_ratio_study(spark, root):
+    """How assessed values follow sale prices in each tax district."""
+    return prices.assessment_ratio_study(_t(spark, root, "housing"))
+
+
+def repeat_sales_index(spark, root):
+    """Price level of each quarter, from parcels sold more than once."""
+    return prices.repeat_sales_index(_t(spark, root, "housing"))
+
+
 def sale_price_anomalies(spark, root, k=prices.DEFAULT_RANGES):
     """Sales priced more than ``k`` interquartile ranges outside the usual prices of their land use."""
     return prices.sale_price_anomalies(_t(spark, root, "housing"), k)
@@ -355,6 +377,30 @@ def source_breakdown_after_repair(spark, root):
 
 # --- fieldwork ----------------------------------------------------------------
 
+def survey_clean(spark, root, out=None):
+    """Write the consistent table of ``visits`` and, for broken references, ``quarantine`` in ``out``."""
+    folder = output_folder(spark, "survey_clean", root, out)
+    clean, broken = survey.survey_clean(*[_t(spark, root, t) for t in ("visits", "location", "water_source", "employee")])
+    write_table(broken, f"{folder}/quarantine")
+    return write_table(clean, f"{folder}/visits")
+
+
+def project_effect_report(spark, root):
+    """Queues and scores at each completed project's source before and after."""
+    return survey.project_effect_report(*[_t(spark, root, t) for t in ("project_progress", "visits", "water_quality")])
+
+
+def surveyor_score_bias(spark, root):
+    """How high each surveyor scores, compared with colleagues at the same places."""
+    return survey.surveyor_score_bias(_t(spark, root, "visits"), _t(spark, root, "water_quality"))
+
+
+def suspect_statement_words(spark, root):
+    """Words of witnesses' statements about suspected surveyors and about others."""
+    suspects = audit.audit_suspects(audit.audit_error_counts(_mismatches(spark, root)))
+    return survey.suspect_statement_words(_auditor(spark, root), _t(spark, root, "visits"), _t(spark, root, "employee"), suspects)
+
+
 def quality_score_correction(spark, root, out=None):
     """Correct quality scores that audits prove wrong: ``scores`` and the record of ``changes`` in ``out``."""
     folder = output_folder(spark, "quality_score_correction", root, out)
@@ -470,6 +516,11 @@ def table_inventory(spark, root):
     return inventory.table_inventory({n: _t(spark, root, n) for n in names})
 
 
+def column_profile(spark, root):
+    """Missing, blank, padded and distinct values of every column of the sales and survey tables."""
+    return inventory.column_profile({n: _t(spark, root, n) for n in SALES_TABLES + SURVEY_TABLES})
+
+
 # --- streaming ----------------------------------------------------------------
 
 def _visit_source(spark, root: str):

@@ -1,10 +1,12 @@
 """Raw deliveries and fieldwork reports on small built rows with hand-worked results."""
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 
-from tablecraft.plans import fieldwork, intake, prices
+from tablecraft.plans import fieldwork, intake, prices, spelling, survey
 from tablecraft.sources.schemas import HOUSING_SCHEMA, PROJECT_PROGRESS_SCHEMA
 
 DAY = dt.datetime(2022, 3, 1)
@@ -169,3 +171,76 @@ def test_staff_lookup_defaults_to_those_with_most_visits(spark, scratch):
         f"{root}/employee.parquet")
     assert sorted(r[0] for r in jobs.staff_lookup(spark, root).collect()) == [1, 3, 4]
     assert [r[0] for r in jobs.staff_lookup(spark, root, ids=[2, 2, 77]).collect()] == [2]
+
+
+def _bias_by_least_squares(scores):
+    """Mean score plus bias of each surveyor, from one dense least-squares problem."""
+    places, people = sorted({p for p, _, _ in scores}), sorted({w for _, w, _ in scores})
+    rows, right = [], []
+    for place, who, score in scores:
+        row = np.zeros(len(places) + len(people))
+        row[places.index(place)] = row[len(places) + people.index(who)] = 1
+        rows.append(row)
+        right.append(score)
+    for k in range(len(people)):
+        row = np.zeros(len(places) + len(people))
+        row[len(places) + k] = 1
+        rows.append(row)
+        right.append(0)
+    solved = np.linalg.lstsq(np.array(rows), np.array(right, float), rcond=None)[0][len(places):]
+    return {who: np.mean([s for *_, s in scores]) + bias for who, bias in zip(people, solved)}
+
+
+def test_surveyor_bias_is_that_of_least_squares(spark):
+    rng = random.Random(8)
+    made = [(n, f"L{rng.randint(0, 25)}", rng.randint(1, 9)) for n in range(150)]
+    made += [(200 + n, "ALONE", 77) for n in range(3)] + [(300 + n, "HOT", n % 9 + 1) for n in range(80)]
+    scores = [(n, rng.randint(0, 10), 1) for n, _, _ in made]
+    visits = spark.createDataFrame([(n, place, "S", DAY, 1, 0, who) for n, place, who in made + made[:5]], VISITS)
+    quality = spark.createDataFrame(scores + [(999, 3, 1)], "record_id long, subjective_quality_score int, visit_count int")
+    found = {r.assigned_employee_id: r for r in survey.surveyor_score_bias(visits, quality).collect()}
+    rows = [(place, who, score) for (_, place, who), (_, score, _) in zip(made, scores)]
+    expected = _bias_by_least_squares(rows)
+    assert {who: r.comparable_score for who, r in found.items()} == pytest.approx(expected, abs=1e-8)
+    assert found[77].comparable_score == pytest.approx(np.mean([s for *_, s in rows])) and found[77].scores == 3
+    assert found[77].mean_score == pytest.approx(np.mean([s for _, who, s in rows if who == 77]))
+
+
+def test_price_index_follows_parcels_sold_again(spark):
+    date = lambda quarter: dt.datetime(2010 + quarter // 4, quarter % 4 * 3 + 2, 5)
+    sales = [(n, f"P{n // 3}", date(q), 100.0 * (1 + n // 3) * factor)
+             for n, (q, factor) in enumerate([(0, 1.0), (1, 1.1), (3, 1.5)] * 20)]
+    sales += [(90, "X", date(9), 5.0), (91, "X", date(10), 50.0), (92, "Y", date(1), 7.0), (93, "Y", date(1), 9.0),
+              (94, None, date(0), 1.0), (95, "P0", date(2), None), (96, "Z", date(2), 3.0)]
+    df = spark.createDataFrame(sales, "UniqueID long, ParcelID string, SaleDate timestamp_ntz, SalePrice double")
+    found = {r.quarter: (r.pairs, r.price_index) for r in prices.repeat_sales_index(df).collect()}
+    day = lambda quarter: dt.date(2010 + quarter // 4, quarter % 4 * 3 + 1, 1)
+    assert {d: p for d, (p, _) in found.items()} == {day(0): 20, day(1): 40, day(3): 20, day(9): 1, day(10): 1}
+    assert [found[day(q)][1] for q in (0, 1, 3)] == pytest.approx([100, 110, 150]) and found[day(9)][1] is found[day(10)][1] is None
+    assert prices.repeat_sales_index(df.where("false")).count() == 0
+
+
+def test_levels_fit_contradicting_changes_best():
+    rng = np.random.default_rng(3)
+    a, b = rng.integers(0, 6, 40), rng.integers(6, 12, 40)
+    n, change = rng.integers(1, 5, 40).astype(float), rng.normal(size=40)
+    rows = np.zeros((40, 12))
+    rows[np.arange(40), b], rows[np.arange(40), a] = 1, -1
+    solved = np.linalg.lstsq(rows * np.sqrt(n)[:, None], change * np.sqrt(n), rcond=None)[0]
+    found = prices.linked_levels(a, b, n, n * change)
+    first = min(found)
+    assert found == pytest.approx({k: solved[k] - solved[first] for k in found})
+
+
+def test_land_uses_get_one_spelling(spark):
+    rows = ["VACANT RESIDENTIAL LAND"] * 9 + ["Vacant  Res Land "] * 4 + ["VACANT RES LANDS"] * 2 + ["VACANT RESIENTIAL LAND"] + [
+        "DUPLEX"] * 3 + ["TRIPLEX"] * 2 + ["A"] * 2 + ["", "B", "CHURCH", "CHIRCH"]
+    df = spark.createDataFrame(list(enumerate(rows)), "UniqueID long, LandUse string")
+    sales, replaced = spelling.land_use_standardize(df)
+    found = {r.LandUse: r.land_use_standard for r in sales.collect()}
+    assert sales.count() == len(rows)
+    whole = "VACANT RESIDENTIAL LAND"
+    assert found == {whole: whole, "Vacant  Res Land ": whole, "VACANT RES LANDS": whole, "VACANT RESIENTIAL LAND": whole,
+                     "DUPLEX": "DUPLEX", "TRIPLEX": "TRIPLEX", "A": "A", "": "A", "B": "A", "CHURCH": "CHURCH", "CHIRCH": "CHIRCH"}
+    assert {tuple(r) for r in replaced.select("text", "standard", "n").collect()} == {
+        ("VACANT RES LAND", whole, 4), ("VACANT RES LANDS", whole, 2), ("VACANT RESIENTIAL LAND", whole, 1), ("", "A", 1), ("B", "A", 1)}

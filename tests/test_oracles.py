@@ -14,7 +14,8 @@ from tablecraft.plans import intake
 from tablecraft.plans import inventory as inv
 from tablecraft.plans import jobs
 from tablecraft.plans import planning as pl
-from tablecraft.plans import prices
+from tablecraft.plans import prices, spelling, survey
+from tablecraft.sources.tables import SALES_TABLES, SURVEY_TABLES, load
 from tablecraft.streaming import visits as sv
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
@@ -98,6 +99,12 @@ CASES = {
     "location_status_stream": sv.LOCATION_STATUS_STREAM_SQL,
     "sales_export_load": intake.SALES_EXPORT_LOAD_SQL,
     "project_log_load": intake.PROJECT_LOG_LOAD_SQL,
+    "parcel_register": prices.PARCEL_REGISTER_SQL,
+    "assessment_ratio_study": prices.ASSESSMENT_RATIO_STUDY_SQL,
+    "land_use_standardize": spelling.LAND_USE_STANDARDIZE_SQL,
+    "survey_clean": survey.SURVEY_CLEAN_SQL,
+    "project_effect_report": survey.PROJECT_EFFECT_REPORT_SQL,
+    "suspect_statement_words": survey.SUSPECT_STATEMENT_WORDS_SQL,
     "sale_price_anomalies": prices.SALE_PRICE_ANOMALIES_SQL,
     "quality_score_correction": fw.QUALITY_SCORE_CORRECTION_SQL,
     "missed_contamination": fw.MISSED_CONTAMINATION_SQL,
@@ -131,3 +138,24 @@ def test_sorted_reports_are_in_order(spark, sf001):
     rows = jobs.locations_per_province_town(spark, sf001).collect()
     keys = [(r.province_name or "", -r.locations_count) for r in rows]
     assert keys == sorted(keys)
+
+
+def _profile_sql(columns):
+    """The profile as SQL, for ``columns``: table to column to whether it holds text."""
+    parts = []
+    for table, found in columns.items():
+        for c, text in found.items():
+            top = f"coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY {c})), 0)"
+            spaces = (f"count(*) FILTER (trim({c}, ' ') = ''), count(*) FILTER ({c} <> trim({c}, ' ') AND trim({c}, ' ') <> ''), "
+                      f"min(length({c})), max(length({c}))") if text else "NULL, NULL, NULL, NULL"
+            parts.append(f"SELECT '{table}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}), {top}, {spaces} FROM {table}")
+    names = "table_name, column_name, row_count, null_count, distinct_count, top_count, blank_count, padded_count, min_length, max_length"
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) AS profile({names})"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_profile_matches_sql(spark, scale):
+    tables = SALES_TABLES + SURVEY_TABLES
+    columns = {t: {f.name: f.dataType.simpleString() == "string" for f in load(spark, data_dir(scale), t).schema.fields} for t in tables}
+    ok, msg = compare(jobs.column_profile(spark, data_dir(scale)), _con(scale), _profile_sql(columns))
+    assert ok, msg
