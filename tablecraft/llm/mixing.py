@@ -3,10 +3,11 @@
 Each document gets a rate, the number of times that the mix should take it.  Of
 all rates under which every source gives its target number of words, entropy
 balancing takes those that stay closest to one, in the sense of relative
-entropy.  They are exponential tilts, ``exp(a)`` with one parameter for each
-source, and Newton's method finds the parameters from the convex dual problem.
-The rates are then rounded into whole copies so that each source meets its
-target in words.
+entropy, and no higher than the limit of copies.  They are exponential tilts,
+``exp(a * size)`` with one parameter for each source: a source that must grow
+repeats its long documents, one that must shrink drops them.  Newton's method
+finds the parameters from the convex dual problem.  The rates are then rounded
+into whole copies so that each source meets its target in words.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.workspace import ensure_checkpoint_dir
+from ..sources.workspace import ensure_checkpoint_dir, stored
 
 #: The mix takes a document at most so many times.
 MOST_COPIES = 3
 #: Documents that are rounded together, about.
 ROUNDED_TOGETHER = 20_000
-_STEPS = 60
+_STEPS = 200
+#: How near, as a share of its target, the words of each source come to it before rounding.
+_PRECISION = 1e-9
 
 
 def count_words(text: Column) -> Column:
@@ -57,18 +60,42 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) ->
     )
 
 
-def balanced_rates(targets: DataFrame) -> DataFrame:
-    """Add ``rate``, the tilt of each source's documents.
+def balanced_rates(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """``source``, ``source_size``, ``target``, ``tilt`` and ``mean``: a document of ``size`` words gets ``rate_of_size``.
 
-    The dual problem minimizes ``size * exp(a) - target * a`` for each source.
-    Newton's steps start from the largest rate allowed and run in every row of
-    the distributed table.
+    The dual problem has one unknown a source, the tilt at which the words taken meet the target.  Every Newton step is
+    one aggregation over the documents, which are counted by source and size before, as equal sizes have equal rates.  A
+    step that leaves the range known to hold the solution is replaced by halving the range.
     """
-    step = lambda a, _: a + F.col("target") / F.col("source_size") * F.exp(-a) - 1
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS)), F.log(F.lit(float(MOST_COPIES))), step)
-    usable = (F.col("source_size") > 0) & (F.col("target") > 0)
-    return targets.withColumn(
-        "rate", F.when(usable, F.least(F.exp(solved), F.lit(float(MOST_COPIES)))).otherwise(F.lit(0.0)))
+    counts = stored(sized.where("size > 0").groupBy(F.col("source").alias("of"), "size").agg(F.count("*").alias("n")), "source-mix")
+    sources = counts.groupBy("of").agg(F.min("size").alias("shortest"), (F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
+    full = F.log(F.lit(float(MOST_COPIES))) * F.col("mean") / F.col("shortest")  # from here on, all rates are at the limit
+    least = F.log(F.col("target") / F.col("source_size")) * F.col("mean") / F.col("shortest")
+    state = targets.where("target > 0").join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+        "source", "source_size", "target", "mean", F.least(F.lit(0.0), least).alias("low"), full.alias("high"),
+        F.when(F.col("target") >= F.col("source_size") * MOST_COPIES * (1 - 1e-12), full).otherwise(F.lit(0.0)).alias("tilt"))
+    rate = rate_of_size(F.col("size"))
+    slope = F.when(rate < MOST_COPIES, rate).otherwise(F.lit(0.0)) * F.col("size") / F.col("mean")
+    for _ in range(_STEPS):
+        sums = state.join(counts, F.col("source").eqNullSafe(F.col("of"))).groupBy(F.col("source").alias("of")).agg(
+            F.sum(F.col("n") * F.col("size") * rate).alias("taken"), F.sum(F.col("n") * F.col("size") * slope).alias("slope"))
+        judged = stored(state.join(sums, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn(
+            "off", F.col("taken") - F.col("target")), "source-mix")
+        if judged.where(F.abs("off") > _PRECISION * F.col("target")).isEmpty():
+            break
+        low = F.when(F.col("off") < 0, F.col("tilt")).otherwise(F.col("low"))
+        high = F.when(F.col("off") > 0, F.col("tilt")).otherwise(F.col("high"))
+        newton = F.col("tilt") - F.try_divide("off", "slope")
+        state = judged.withColumns({"low": low, "high": high, "next": newton}).withColumn("tilt", F.when(
+            (F.col("next") > F.col("low")) & (F.col("next") < F.col("high")), F.col("next")).otherwise(
+                (F.col("low") + F.col("high")) / 2)).select(*state.columns)
+    return state.select("source", "source_size", "target", "mean", "tilt")
+
+
+def rate_of_size(size: Column) -> Column:
+    """How often a document of ``size`` words is taken under its source's ``tilt``; texts without words never are."""
+    tilted = F.exp(F.col("tilt") * size / F.col("mean"))
+    return F.when(size > 0, F.least(tilted, F.lit(float(MOST_COPIES)))).otherwise(F.lit(0.0))
 
 
 def _rounded(group: pd.DataFrame) -> pd.DataFrame:
@@ -99,11 +126,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -> Data
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).checkpoint()
-    rates = balanced_rates(source_targets(sized, weights)).withColumnRenamed("source", "of_source")
+    targets = stored(source_targets(sized, weights), "source-mix")
+    tilts = balanced_rates(sized, targets).select(F.col("source").alias("tilted"), "tilt", "mean")
+    rates = targets.join(tilts, F.col("source").eqNullSafe(F.col("tilted")), "left").withColumnRenamed("source", "of_source")
     order = F.xxhash64("doc_id", "size")
     groups = F.ceil(F.col("documents") / ROUNDED_TOGETHER)
     rated = (
         sized.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("rate", F.coalesce(rate_of_size(F.col("size")), F.lit(0.0)))
         .withColumn("order", order)
         .withColumn("part", F.pmod("order", groups))
         .select("doc_id", "source", "part", "order", "size", "source_size", "target", "rate")
