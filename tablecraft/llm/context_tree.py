@@ -195,9 +195,9 @@ def _by_ending(grams: DataFrame, rows: int) -> DataFrame:
     return grams.repartition(rows // _TASK_GRAMS + 8, ending)
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    parts = [(b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches if b.num_rows]
-    return tuple(np.concatenate(c) for c in zip(*parts)) if parts else (np.empty(0, np.int64),) * 2
+def _whole(batches: Iterator[pa.RecordBatch], *columns: str) -> tuple[np.ndarray, ...]:
+    parts = [[b.column(c).to_numpy() for c in columns] for b in batches if b.num_rows]
+    return tuple(np.concatenate(c) for c in zip(*parts)) if parts else (np.empty(0, np.int64),) * len(columns)
 
 
 @dataclass
@@ -209,17 +209,25 @@ class ContextTree:
     short: list[list]
 
     def log10(self, asked: DataFrame) -> DataFrame:
-        """``gram`` and its ``log10`` probability, for every distinct ``gram`` of ``asked``."""
-        every = self.grams.unionByName(asked.select("gram", F.lit(0).cast("bigint").alias("n")))
-        every = stored(every.groupBy("gram").agg(F.sum("n").alias("n")), "contexts")
+        """The rows of ``asked`` (``gram`` and ``block``) with the ``log10`` probability of each gram.
+
+        A block is a number of 0 or more that tells for whom a gram is asked, 0 if left out.  Training and asked grams
+        meet in one shuffle.
+        """
+        if "block" not in asked.columns:
+            asked = asked.withColumn("block", F.lit(0).cast("bigint"))
+        asked = asked.select("gram", F.lit(0).cast("bigint").alias("n"), "block")
+        every = self.grams.select("gram", "n", F.lit(-1).cast("bigint").alias("block")).unionByName(asked)
         short = asked.sparkSession.sparkContext.broadcast(self.short)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            grams, n = _whole(batches)
-            order = np.argsort(grams)
-            yield from _batches(gram=grams[order], log10=gram_log10(grams[order], n[order], short.value))
+            rows, n, block = _whole(batches, "gram", "n", "block")
+            grams, where = np.unique(rows, return_inverse=True)
+            log10 = gram_log10(grams, np.bincount(where, n, len(grams)), short.value)
+            wanted = block >= 0
+            yield from _batches(block=block[wanted], gram=rows[wanted], log10=log10[where[wanted]])
 
-        return _by_ending(every, every.count()).mapInArrow(look_up, "gram bigint, log10 double")
+        return _by_ending(every, self.size + asked.count()).mapInArrow(look_up, "block bigint, gram bigint, log10 double")
 
 
 def learn_context_tree(docs: DataFrame) -> ContextTree:
@@ -228,7 +236,7 @@ def learn_context_tree(docs: DataFrame) -> ContextTree:
     size = grams.count()
 
     def weigh_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = _whole(batches)
+        found, n = _whole(batches, "gram", "n")
         levels = _levels(found, n, SHARED) if len(found) else []
         for bit in range(8 if levels else 0):
             decisions = [_decisions(*level, bit) for level in levels]

@@ -97,11 +97,13 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
         return pa.table({"block": pa.repeat(key[0], len(grams)), "gram": grams})
 
     asked = stored(texts.groupBy("block").applyInArrow(ask, "block bigint, gram bigint"), "asked")
-    answers = asked.join(tree.log10(asked), "gram")
+    answers = tree.log10(asked)
 
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         frequent, number = shared.value
         grams, log10 = answers.column("gram").combine_chunks(), answers.column("log10").to_numpy()
+        # numbered by id and text, so a repeated task gives its texts the same numbers
+        texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         row, out = key[0].as_py() << 32, []
         for part in slices(texts.to_batches(), "text"):
             texts = raw_texts(part.column("text"))

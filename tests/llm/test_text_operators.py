@@ -204,6 +204,34 @@ def test_mix_meets_targets(spark):
     assert abs(sum(r.target for r in by) - total) < 1e-6 * total
 
 
+def test_rates_are_those_of_entropy_balancing(spark):
+    rng = random.Random(2)
+    rows = [(k, rng.choice("abc"), int(rng.lognormvariate(3, 1))) for k in range(900)] + [(900, None, 5), (901, None, 50), (902, "a", 0)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(5)
+    sizes = {source: np.array([s for _, of, s in rows if of == source and s]) for source in ("a", "b", "c", None)}
+    goals = {"a": 2.2, "b": 0.3, "c": 1.0, None: 3.0}
+    targets = spark.createDataFrame([(s, int(v.sum()), float(goals[s] * v.sum())) for s, v in sizes.items()],
+                                    "source string, source_size long, target double")
+    found = {r.source: r for r in mixing.balanced_rates(sized, targets).collect()}
+    for source, size in sizes.items():
+        low, high = -50.0, 50.0  # of the tilt for one word, by halving
+        for _ in range(200):
+            tilt = (low + high) / 2
+            taken = (size * np.minimum(np.exp(np.minimum(tilt * size, 700)), 3)).sum()
+            low, high = (tilt, high) if taken < goals[source] * size.sum() else (low, tilt)
+        rates = np.minimum(np.exp(np.minimum(found[source].tilt * size / found[source].mean, 700)), 3)
+        assert rates == pytest.approx(np.minimum(np.exp(np.minimum(tilt * size, 700)), 3), rel=1e-5)
+
+
+def test_scores_do_not_depend_on_the_order_of_rows(docs):
+    def scores(rows):
+        tree = context_tree.learn_context_tree(rows)
+        found = lm_scoring.score_texts(rows, tree, lm_scoring.count_tokens(rows)).collect()
+        return sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 9), round(r.score, 9)) for r in found)
+
+    assert scores(docs.repartition(7)) == scores(docs.orderBy("text").coalesce(1))
+
+
 def test_language_network_on_held_out_texts():
     # made-up languages of different syllables
     rng = random.Random(3)
