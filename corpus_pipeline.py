@@ -33,26 +33,29 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
     Rows that repeat both id and text count as copies, too.  Rows without an id stay.
     """
-    groups = jaccard.similar_groups(docs)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    groups = jaccard.similar_groups(docs, text_ids=True)
+    copies = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id", "text_id").distinct())
+    # an id may stand on different texts, of which only one is a copy
+    same = (docs["doc_id"] == copies["doc_id"]) & F.xxhash64(docs["text"]).eqNullSafe(copies["text_id"])
+    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of ``PASSAGE_WORDS`` words or more that a document with a smaller id has, too."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cleaned = substrings.remove_repeated(docs, PASSAGE_WORDS, keep_spacing=True, carry=others)
-    cleaned = cleaned.withColumnRenamed("kept", "text")
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    # they travel as one column under plain names, so that none can clash with those of the result
+    nested = docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"].alias(f"c{k}") for k, c in enumerate(others)] or [F.lit(0)]).alias("others"))
+    cleaned = substrings.remove_repeated(nested, PASSAGE_WORDS, keep_spacing=True, carry=("others",))
+    made = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": F.length("kept")}
+    made |= {c: F.col(f"others.c{k}") for k, c in enumerate(others)}
+    return cleaned.select(*[made[f.name].cast(f.dataType).alias(f.name) for f in docs.schema.fields])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop and repeat documents so that the sources' words meet their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max("copies").alias("copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    copies = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = docs.select(F.struct("*").alias("document")).join(copies, F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
