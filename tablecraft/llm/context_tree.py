@@ -216,16 +216,16 @@ class ContextTree:
         """
         if "block" not in asked.columns:
             asked = asked.withColumn("block", F.lit(0).cast("bigint"))
-        asked = asked.select("gram", F.lit(0).cast("bigint").alias("n"), "block")
-        every = self.grams.select("gram", "n", F.lit(-1).cast("bigint").alias("block")).unionByName(asked)
+        # one number says how often training met a gram or, below 0, which block asks for it
+        every = self.grams.select("gram", "n").unionByName(asked.select("gram", (-1 - F.col("block")).alias("n")))
         short = asked.sparkSession.sparkContext.broadcast(self.short)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows, n, block = _whole(batches, "gram", "n", "block")
+            rows, n = _whole(batches, "gram", "n")
             grams, where = np.unique(rows, return_inverse=True)
-            log10 = gram_log10(grams, np.bincount(where, n, len(grams)), short.value)
-            wanted = block >= 0
-            yield from _batches(block=block[wanted], gram=rows[wanted], log10=log10[where[wanted]])
+            log10 = gram_log10(grams, np.bincount(where, np.maximum(n, 0), len(grams)), short.value)
+            wanted = n < 0
+            yield from _batches(block=-1 - n[wanted], gram=rows[wanted], log10=log10[where[wanted]])
 
         return _by_ending(every, self.size + asked.count()).mapInArrow(look_up, "block bigint, gram bigint, log10 double")
 

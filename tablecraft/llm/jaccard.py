@@ -216,12 +216,12 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.where("group_a is null or group_b is null or group_a != group_b").select("a", "b")
 
 
-def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, text_ids: bool = False) -> DataFrame:
     """The group of each document under "at least ``percent`` % similar, directly or through others".
 
     Returns ``doc_id``, ``n_shingles`` (size of its set of ``length``-word
     n-grams) and ``component_id``, the smallest id in its group, a row for each
-    row of ``docs``.  Texts without words (or null) are alone.  Rows without an
+    row of ``docs``; with ``text_ids`` also ``text_id``, the xxhash64 of its text.  Texts without words (or null) are alone.  Rows without an
     id are grouped, too, but never name a group.  Other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -278,4 +278,4 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     named = labelled.join(smallest, "component").select("node", "component_id")
     return members.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *["text_id"] * text_ids)
