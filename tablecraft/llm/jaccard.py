@@ -18,9 +18,10 @@ number of them.  Two sets differ in as many elements as their profiles do in bit
 or more, which rules out most pairs before their texts are read.
 
 Equal sets are one node.  Each key has a centre, one of its sets.  Each set is first
-compared with one centre, then with the centres that are in other groups; at last
-other sets of different groups are compared where they meet.  So a large group of
-near copies takes about one comparison a set.
+compared with one centre, then with the centres that are in other groups.  Where groups
+still meet under a key, one set of each is compared, in rounds with other sets each time,
+until a round joins no groups.  At last the sets of different groups are compared where
+they meet.  So a large group of near copies takes about one comparison a set.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from .components import connected_components
 from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 
 
+#: Rounds that compare one set of each group, at most; what they leave apart is compared whole.
+ROUNDS = 4
 #: 64-bit integers in the profile of a set.
 PROFILE = 32
 
@@ -237,10 +240,10 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, text_ids
     enough = ranges.groupBy("centre", "last", "n", "mixed", "sum").agg(F.min("key").alias("key"))
     meeting = stored(dealt.join(enough.select("key", "centre"), "key").distinct(), "similar-groups")
 
-    nodes = members.groupBy("node").agg(
+    nodes = stored(members.groupBy("node").agg(
         F.min("doc_id").alias("first"),
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("source"),
-        F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about"))
+        F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about")), "similar-groups")
     # Rows of a key with what is known of their sets, so that pairs can be judged where they meet.
     known = stored(meeting.join(nodes.select("node", "about"), "node"), "similar-groups")
     of_centre = nodes.select(F.col("node").alias("centre"), F.col("about").alias("about_centre"))
@@ -258,6 +261,27 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, text_ids
         links = stored(links.unionByName(more), "similar-groups")
         groups = connected_components(links)
 
+    about = nodes.select("node", "about")
+    for number in range(ROUNDS):
+        # Of each group under a key one set; that of the largest group is compared with the others.
+        drawn = stored(meeting.join(groups, "node", "left").groupBy("key", F.coalesce("component", "node").alias("component")).agg(
+            F.min_by("node", F.xxhash64("node", F.lit(number))).alias("one"), F.count("*").alias("sets")), "similar-groups")
+        against = drawn.groupBy("key").agg(F.max(F.struct("sets", "component", "one")).alias("with"))
+        met = drawn.join(against, "key").where("component != with.component").select(
+            F.least("one", "with.one").alias("a"), F.greatest("one", "with.one").alias("b")).distinct()
+        met = met.join(about.withColumnsRenamed({"node": "a", "about": "about_a"}), "a").join(
+            about.withColumnsRenamed({"node": "b", "about": "about_b"}), "b").where(
+                _may_be_similar("about_a", "about_b", percent)).select("a", "b")
+        met = stored(met.join(tried, ["a", "b"], "left_anti"), "similar-groups")
+        if met.isEmpty():
+            break
+        more = stored(_similar(met, _texts_of(met, nodes, texts), length, percent), "similar-groups")
+        tried = stored(tried.unionByName(met), "similar-groups")
+        if more.isEmpty():
+            break
+        links = stored(links.unionByName(more), "similar-groups")
+        groups = connected_components(links)
+
     # Sets that met under a key, but are still in different groups.
     placed = known.where("node != centre").join(groups, "node", "left").select(
         "key", "node", "about", F.coalesce("component", "node").alias("component"))
