@@ -1,12 +1,8 @@
 """Structured Streaming jobs over the visit log.
 
-Every job reads the visit log as a file stream with its declared schema,
-keeps each record id once with streaming deduplication (no watermark: late
-rows are never cut off, so the dedup state holds every id seen; use the
-RocksDB state store provider for large logs), and writes exactly once:
-through the file sink for appended mismatches, as batch-tagged appends for
-the ingest (accepted and quarantined rows from one read), or as a committed
-snapshot per micro-batch for running aggregates.  All state lives in the checkpoint
-folder given by the caller, so a stopped job restarts where it left off
-without losing or repeating rows.
+Every job reads the visit log as a file stream with its declared schema and
+keeps late rows however late they are.  Where each record must count once, the
+stream's state holds every record id seen; use the RocksDB state store provider
+for large logs.  Results are plain Parquet, and a job that is started again with
+the same output folder goes on where it stopped, without losing or repeating rows.
 """
