@@ -39,7 +39,7 @@ from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 
 
 #: Rounds that compare one set of each group, at most; what they leave apart is compared whole.
-ROUNDS = 4
+ROUNDS = 1
 #: 64-bit integers in the profile of a set.
 PROFILE = 32
 
