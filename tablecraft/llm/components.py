@@ -5,38 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import ensure_checkpoint_dir
+from ..sources.workspace import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (``a``, ``b``).
 
-    Alternating star contraction: every node's larger neighbours are linked to
-    its smallest neighbour, then its smaller ones, until each component is a
-    star around its smallest node.  The number of rounds grows with the
-    logarithm of the component size, and no step gathers a component.  Edges
-    with a null end and loops are ignored.
+    In each round every group joins the smallest of the groups it has an edge
+    to, if that is smaller than itself, and edges within a group are dropped.
+    The number of rounds grows slowly with the size of the components, and no
+    step gathers a component.  Edges with a null end and loops are ignored.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(
-        "a is not null and b is not null and a != b").distinct().checkpoint()
-    state = None
+    left = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where(
+        "a is not null and b is not null and a != b").distinct(), "components")
+    groups = None
+    while groups is None or not left.isEmpty():
+        moves = _roots(left.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component")))
+        # Groups are named by their smallest node, so a node that moves now was alone or named its group.
+        groups = moves if groups is None else stored(_moved(groups, "component", moves).unionByName(moves), "components")
+        left = stored(_moved(_moved(left, "u", moves), "v", moves).where("u != v").select(
+            F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "components")
+    return groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _roots(moves: DataFrame) -> DataFrame:
+    """Follow ``component`` of each ``node``, always a smaller node, to one that does not move itself."""
     while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _starred(both, F.col("v") > F.col("u"))
-        links = _starred(large, F.lit(True)).checkpoint()
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
-        if now == state:
-            break
-        state = now
-    stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
-
-
-def _starred(links: DataFrame, which) -> DataFrame:
-    """Link the neighbours of each node that ``which`` selects, and the node, to the least of it and its neighbours."""
-    centre = links.groupBy("u").agg(F.min("v").alias("least")).select(
-        F.col("u").alias("of"), F.least("u", "least").alias("centre"))
-    moved = links.where(which).join(centre, F.col("u") == F.col("of")).select(F.col("v").alias("u"), F.col("centre").alias("v"))
-    own = centre.select(F.col("of").alias("u"), F.col("centre").alias("v"))
-    return moved.unionByName(own).where("u > v").distinct()
+        further = moves.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        moves = stored(moves.join(further, "component", "left").select(
+            "node", F.coalesce("next", "component").alias("component"), F.col("next").isNotNull().alias("moved")), "components")
+        if moves.where("moved").isEmpty():
+            return moves.select("node", "component")
+        moves = moves.select("node", "component")
+
+
+def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with the nodes in ``column`` replaced by the groups that they move to."""
+    target = moves.select(F.col("node").alias("moving"), F.col("component").alias("target"))
+    return rows.join(target, F.col(column) == F.col("moving"), "left").withColumn(
+        column, F.coalesce("target", column)).drop("moving", "target")

@@ -17,11 +17,11 @@ Sets that meet can still be far apart.  Each set has a profile: for each of
 number of them.  Two sets differ in as many elements as their profiles do in bits,
 or more, which rules out most pairs before their texts are read.
 
-Equal sets are one node.  Each key has a centre, one of its sets.  Each set is first
-compared with one centre, then with the centres that are in other groups.  Where groups
-still meet under a key, one set of each is compared, in rounds with other sets each time,
-until a round joins no groups.  At last the sets of different groups are compared where
-they meet.  So a large group of near copies takes about one comparison a set.
+Equal sets are one node.  Each key has a centre, one of its sets, and each set is first
+compared with one centre.  Where groups still meet under a key, one set of each is
+compared with one of the largest group.  At last the sets outside the largest group of
+a key are compared with those of other groups there.  So a large group of near copies
+takes about one comparison a set.
 """
 
 from __future__ import annotations
@@ -211,12 +211,41 @@ def _texts_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     return stored(named.dropDuplicates(["node"]).select("node", "text"), "similar-groups")
 
 
-def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that ``groups`` (``node``, ``component``) does not have in one group."""
-    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    placed = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return placed.where("group_a is null or group_b is null or group_a != group_b").select("a", "b")
+def _near(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that may be similar by what ``about`` (``node``, ``about``) says of their sets."""
+    of_a, of_b = (about.select(F.col("node").alias(c), F.col("about").alias(f"about_{c}")) for c in "ab")
+    return pairs.join(of_a, "a").join(of_b, "b").where(_may_be_similar("about_a", "about_b", percent)).select("a", "b")
+
+
+def _groups_of_keys(meeting: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+    """``key``, ``component`` and ``one`` of its sets for each group under a key where groups meet, beside the ``largest``.
+
+    Another ``number`` draws other sets.
+    """
+    drawn = stored(_placed(meeting, groups).groupBy("key", "component").agg(
+        F.count("*").alias("sets"), F.min_by("node", F.xxhash64("node", F.lit(number))).alias("one")), "similar-groups")
+    largest = drawn.groupBy("key").agg(
+        F.max(F.struct("sets", "component", "one")).alias("largest"), F.count("*").alias("n")).where("n > 1")
+    return drawn.join(largest.drop("n"), "key")
+
+
+def _placed(meeting: DataFrame, groups: DataFrame) -> DataFrame:
+    return meeting.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+
+
+def _apart(meeting: DataFrame, groups: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets that share a key, are in different groups and may be similar.
+
+    One of them at least is outside the largest group of the key, so only such sets are compared with all others.
+    """
+    largest = _groups_of_keys(meeting, groups, 0).select("key", F.col("largest.component").alias("main")).distinct()
+    placed = stored(_placed(meeting, groups).join(largest, "key").join(about, "node"), "similar-groups")
+    named = lambda c: placed.select("key", "main", *[F.col(x).alias(f"{x}_{c}") for x in ("node", "component", "about")])
+    one, two = named("a").where("component_a != main").drop("main"), named("b")
+    once = (F.col("component_b") == F.col("main")) | (F.col("node_a") < F.col("node_b"))
+    met = one.join(two, "key").where((F.col("component_a") != F.col("component_b")) & once)
+    return met.where(_may_be_similar("about_a", "about_b", percent)).select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, text_ids: bool = False) -> DataFrame:
@@ -244,58 +273,28 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, text_ids
         F.min("doc_id").alias("first"),
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("source"),
         F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about")), "similar-groups")
-    # Rows of a key with what is known of their sets, so that pairs can be judged where they meet.
-    known = stored(meeting.join(nodes.select("node", "about"), "node"), "similar-groups")
-    of_centre = nodes.select(F.col("node").alias("centre"), F.col("about").alias("about_centre"))
-    tried = stored(
-        known.where("node != centre").select("centre", "node", "about").dropDuplicates(["centre", "node"])
-        .join(of_centre, "centre").where(_may_be_similar("about", "about_centre", percent))
-        .select(F.col("centre").alias("a"), F.col("node").alias("b")), "similar-groups")
-    # Most sets of a group come together through their smallest centre; other centres matter where groups still differ.
-    first_try = tried.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(_similar(first_try, _texts_of(first_try, nodes, texts), length, percent), "similar-groups")
+    about = nodes.select("node", "about")
+    first_try = meeting.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    # Most sets of a group come together through their smallest centre.
+    tried = stored(_near(first_try, about, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "similar-groups")
+    links = stored(_similar(tried, _texts_of(tried, nodes, texts), length, percent), "similar-groups")
     groups = connected_components(links)
-    second_try = stored(_between_groups(tried.join(first_try, ["a", "b"], "left_anti"), groups), "similar-groups")
-    if not second_try.isEmpty():
-        more = _similar(second_try, _texts_of(second_try, nodes, texts), length, percent)
-        links = stored(links.unionByName(more), "similar-groups")
-        groups = connected_components(links)
 
-    about = nodes.select("node", "about")
     for number in range(ROUNDS):
-        # Of each group under a key one set; that of the largest group is compared with the others.
-        drawn = stored(meeting.join(groups, "node", "left").groupBy("key", F.coalesce("component", "node").alias("component")).agg(
-            F.min_by("node", F.xxhash64("node", F.lit(number))).alias("one"), F.count("*").alias("sets")), "similar-groups")
-        against = drawn.groupBy("key").agg(F.max(F.struct("sets", "component", "one")).alias("with"))
-        met = drawn.join(against, "key").where("component != with.component").select(
-            F.least("one", "with.one").alias("a"), F.greatest("one", "with.one").alias("b")).distinct()
-        met = met.join(about.withColumnsRenamed({"node": "a", "about": "about_a"}), "a").join(
-            about.withColumnsRenamed({"node": "b", "about": "about_b"}), "b").where(
-                _may_be_similar("about_a", "about_b", percent)).select("a", "b")
-        met = stored(met.join(tried, ["a", "b"], "left_anti"), "similar-groups")
-        if met.isEmpty():
-            break
+        largest = _groups_of_keys(meeting, groups, number)
+        met = largest.where("component != largest.component").select(
+            F.least("one", "largest.one").alias("a"), F.greatest("one", "largest.one").alias("b")).distinct()
+        met = stored(_near(met.join(tried, ["a", "b"], "left_anti"), about, percent), "similar-groups")
         more = stored(_similar(met, _texts_of(met, nodes, texts), length, percent), "similar-groups")
-        tried = stored(tried.unionByName(met), "similar-groups")
+        tried = tried.unionByName(met)
         if more.isEmpty():
             break
-        links = stored(links.unionByName(more), "similar-groups")
+        links = links.unionByName(more)
         groups = connected_components(links)
 
-    # Sets that met under a key, but are still in different groups.
-    placed = known.where("node != centre").join(groups, "node", "left").select(
-        "key", "node", "about", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = placed.join(mixed, "key")
-    one = apart.select("key", F.col("node").alias("a"), F.col("component").alias("group_a"), F.col("about").alias("about_a"))
-    two = apart.select("key", F.col("node").alias("b"), F.col("component").alias("group_b"), F.col("about").alias("about_b"))
-    near = (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")) & _may_be_similar("about_a", "about_b", percent)
-    rest = one.join(two, (one["key"] == two["key"]) & near).select("a", "b").distinct()
-    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "similar-groups")
+    rest = stored(_apart(meeting, groups, about, percent), "similar-groups").join(tried, ["a", "b"], "left_anti")
     if not rest.isEmpty():
-        more = _similar(rest, _texts_of(rest, nodes, texts), length, percent)
-        groups = connected_components(links.unionByName(more))
+        groups = connected_components(links.unionByName(_similar(rest, _texts_of(rest, nodes, texts), length, percent)))
 
     labelled = nodes.where("node is not null").join(groups, "node", "left").select(
         "node", "first", F.coalesce("component", "node").alias("component"))
