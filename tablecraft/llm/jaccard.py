@@ -27,6 +27,7 @@ takes about one comparison a set.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ from .textbytes import mix, raw_texts, sequence_hashes, slices, word_hashes
 ROUNDS = 1
 #: 64-bit integers in the profile of a set.
 PROFILE = 32
+#: 64-bit integers in its short form, which most pairs are judged by.
+SHORT = 8
 
 
 def shingle_sets(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,12 +156,21 @@ def _described(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, profile array<bigint>")
 
 
+def _about() -> Column:
+    """What pairs of sets are judged by: the size, the profile, and a short one whose parts are joined parts of it."""
+    short = [reduce(Column.bitwiseXOR, [F.get("profile", F.lit(k)) for k in range(j, PROFILE, SHORT)]).alias(f"short_{j}")
+             for j in range(SHORT)]
+    return F.struct(F.col("n_shingles").alias("size"), "profile", *short)
+
+
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether the profiles of two sets (structs of ``size`` and ``profile``) leave room for the similarity."""
+    """Whether the profiles of two sets (made by ``_about``) leave room for the similarity."""
     apart = F.zip_with(f"{a}.profile", f"{b}.profile", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     allowed = (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
     by_size = F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) * (100 + percent) <= allowed
-    return by_size & (F.aggregate(apart, F.lit(0), lambda total, x: total + x) * (100 + percent) <= allowed)
+    # Plain fields are compiled, unlike functions over arrays.
+    roughly = sum((F.bit_count(F.col(f"{a}.short_{j}").bitwiseXOR(F.col(f"{b}.short_{j}"))) for j in range(SHORT)), F.lit(0))
+    return by_size & (roughly * (100 + percent) <= allowed) & (F.aggregate(apart, F.lit(0), lambda total, x: total + x) * (100 + percent) <= allowed)
 
 
 def _keyed(docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -272,7 +284,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80, text_ids
     nodes = stored(members.groupBy("node").agg(
         F.min("doc_id").alias("first"),
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("source"),
-        F.first(F.struct(F.col("n_shingles").alias("size"), "profile")).alias("about")), "similar-groups")
+        F.first(_about()).alias("about")), "similar-groups")
     about = nodes.select("node", "about")
     first_try = meeting.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     # Most sets of a group come together through their smallest centre.
