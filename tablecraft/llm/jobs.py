@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import load
-from ..sources.workspace import new_run_folder
+from ..sources.workspace import new_run_folder, stored
 from . import (
     context_tree, jaccard, language, lexical_search, lm_scoring, mixing, neighbours, pieces, secrets, simhash, substrings,
     toxicity, warc,
@@ -72,7 +72,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, and how alike it, the copy and the next document are.
 
     The edited copy ends with the first characters of the next document (in
-    descending order of id) in place of the last third of its own.
+    descending order of id) in place of the last third of its own.  ``n_near`` counts
+    the other fingerprints of documents that are nearly the same.
     """
     length = F.length("text")
     third = F.floor(length / 3).cast("int")
@@ -80,11 +81,12 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     docs = simhash.with_next(load(spark, root, "documents")).select(
         "doc_id", length.cast("bigint").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"),
         F.col("text").alias("fingerprint"), edited.alias("edited_fingerprint"), F.col("next_text").alias("next"))
-    return simhash.fingerprint_texts(
+    prints = simhash.fingerprint_texts(
         docs, ["fingerprint", "edited_fingerprint", "next"],
         near=[("fingerprint", "edited_fingerprint"), ("fingerprint", "next")],
     ).select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
              F.col("near_edited_fingerprint").alias("near_edited"), "near_next")
+    return simhash.count_near(stored(prints, "fingerprints"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

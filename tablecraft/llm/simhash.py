@@ -18,9 +18,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.workspace import broadcast_if_small, stored
 from .textbytes import mix, raw_texts, slices, word_hashes
 
 BITS = 128
+#: Bits in which near fingerprints differ at most: long texts with a few words changed.
+RADIUS = 3
 #: Votes that fit into one byte.
 _BYTEFUL = 255
 
@@ -116,7 +119,7 @@ def with_next(docs: DataFrame) -> DataFrame:
             .where("not guest").select("doc_id", "text", "next_text"))
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
+def near_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs ``a < b`` of different fingerprints of ``prints`` (``fingerprint``) within ``radius`` bits.
 
     The digits are dealt into ``radius + 2`` blocks.  Two fingerprints within the
@@ -127,12 +130,28 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     blocks, digits = radius + 2, BITS // 4
     edges = [digits * k // blocks for k in range(blocks + 1)]
     cut = lambda k: F.substring("fingerprint", edges[k] + 1, edges[k + 1] - edges[k])
-    keys = F.array(*[F.concat(F.lit(f"{i},{j}:"), cut(i), cut(j)) for i, j in combinations(range(blocks), 2)])
+    keys = F.array(*[F.xxhash64(F.lit(i), F.lit(j), cut(i), cut(j)) for i, j in combinations(range(blocks), 2)])
+    # shuffled as bytes and a hashed key, a third of the size of the digits
     table = prints.where("fingerprint is not null").select("fingerprint").distinct().select(
-        "fingerprint", F.explode(keys).alias("key"))
-    left, right = table.withColumnRenamed("fingerprint", "a"), table.withColumnRenamed("fingerprint", "b")
-    pairs = left.join(right, "key").where("a < b").where(different_bits(F.col("a"), F.col("b")) <= radius)
-    return pairs.select("a", "b", different_bits(F.col("a"), F.col("b")).alias("bits")).distinct()
+        F.unhex("fingerprint").alias("bits"), F.explode(keys).alias("key"))
+    left, right = table.withColumnRenamed("bits", "a"), table.withColumnRenamed("bits", "b")
+    pairs = left.join(right, "key").where("a < b").select(F.lower(F.hex("a")).alias("a"), F.lower(F.hex("b")).alias("b"))
+    return pairs.withColumn("bits", different_bits(F.col("a"), F.col("b"))).where(F.col("bits") <= radius).distinct()
+
+
+def count_near(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """``prints`` with ``n_near``: how many other fingerprints of the table lie within ``radius`` bits of the row's own.
+
+    Rows with equal fingerprints have equal counts and do not count for each
+    other; a null fingerprint has none.  A column ``n_near`` of ``prints`` is replaced,
+    others stay.  ``prints`` is read twice, so store it first if it is costly.
+    """
+    pairs = near_fingerprints(prints, radius)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("end")).groupBy("end").agg(F.count("*").alias("n_near"))
+    ends = broadcast_if_small(stored(ends, "near-fingerprints"))
+    rows = prints.drop("n_near")
+    found = rows.join(ends, rows["fingerprint"] == ends["end"], "left")
+    return found.select(*[rows[f"`{c}`"] for c in rows.columns], F.coalesce(ends["n_near"], F.lit(0)).alias("n_near"))
 
 
 def different_bits(a: Column, b: Column) -> Column:

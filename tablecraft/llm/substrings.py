@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.workspace import ensure_checkpoint_dir
 from .textbytes import raw_texts, sequence_hashes, slices, word_hashes, word_spans
 
 #: Words in a window.
 WINDOW = 13
 
 
-def level_lengths(window: int, doublings: int = 1) -> list[int]:
+def level_lengths(window: int, doublings: int = 2) -> list[int]:
     """Lengths from the first level to the window's own, each about twice the one before."""
     lengths = [window]
     while len(lengths) <= doublings and lengths[0] > 1:
@@ -116,7 +115,7 @@ def _shared(occurrences: DataFrame, earlier_only: bool) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW, doublings: int = 1, keep_spacing: bool = False,
+def remove_repeated(docs: DataFrame, window: int = WINDOW, doublings: int = 2, keep_spacing: bool = False,
                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Take out the words that lie in a window which a document with a smaller id has, too.
 
@@ -129,18 +128,14 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, doublings: int = 1, k
     earlier than each other.  The columns in ``carry`` follow as they are; others
     are not read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", *[F.col(c).alias(f"carried_{k}") for k, c in enumerate(carry)])
     carried = texts.schema.fields[2:]
     lengths = level_lengths(window, doublings)
     shared, before = None, None
     for length in lengths:
-        # The same join as at the end, so that both use one shuffle of the texts.
+        # The same join at every level and at the end, in one job, so that all use one shuffle of the texts.
         source = texts if shared is None else texts.join(shared, "doc_id", "left")
-        last = length == window
-        shared = _shared(_occurrences(source, window, length, before), earlier_only=last)
-        if not last:
-            shared = shared.checkpoint()
+        shared = _shared(_occurrences(source, window, length, before), earlier_only=length == window)
         before = length
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,7 +44,7 @@ def _rows(docs):
     return [(r.doc_id, r.text) for r in docs.collect()]
 
 
-@pytest.mark.parametrize("window,doublings", [(13, 1), (4, 2), (1, 1)])
+@pytest.mark.parametrize("window,doublings", [(13, 2), (13, 1), (9, 4), (4, 2), (1, 1)])
 def test_repeated_windows_are_removed_where_an_earlier_document_has_them(docs, window, doublings):
     rows = _rows(docs)
     first = {}
@@ -288,6 +288,10 @@ def test_near_fingerprints_equal_all_pairs(spark):
     expected = {(a, b, bits(a, b)) for a in texts for b in texts if a < b and bits(a, b) <= 3}
     found = simhash.near_fingerprints(spark.createDataFrame([(t,) for t in texts + texts[:3]], "fingerprint string"))
     assert {tuple(r) for r in found.collect()} == expected
+    rows = [(k, t, "clash") for k, t in enumerate(texts + texts[:3] + [None])]
+    counted = simhash.count_near(spark.createDataFrame(rows, "a bigint, fingerprint string, end string"))
+    near = Counter(t for a, b, _ in expected for t in (a, b))
+    assert sorted(map(tuple, counted.collect())) == [(*row, near[row[1]]) for row in rows]
 
 
 def test_empty_tables(docs):
