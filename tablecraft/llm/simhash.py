@@ -22,8 +22,8 @@ from ..sources.workspace import broadcast_if_small, stored
 from .textbytes import mix, raw_texts, slices, word_hashes
 
 BITS = 128
-#: Bits in which near fingerprints differ at most: long texts with a few words changed.
-RADIUS = 3
+#: Bits in which near fingerprints differ at most: texts with about one word in a hundred changed.
+RADIUS = 5
 #: Votes that fit into one byte.
 _BYTEFUL = 255
 

@@ -281,11 +281,11 @@ def test_near_fingerprints_equal_all_pairs(spark):
     base = rng.integers(0, 256, (6, simhash.BITS // 8), np.uint8)
     prints = [base[k % 6].copy() for k in range(40)]
     for p in prints:
-        for _ in range(rng.integers(0, 4)):
+        for _ in range(rng.integers(0, 6)):
             p[rng.integers(len(p))] ^= 1 << rng.integers(8)
     texts = sorted({p.tobytes().hex() for p in prints})
     bits = lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count()
-    expected = {(a, b, bits(a, b)) for a in texts for b in texts if a < b and bits(a, b) <= 3}
+    expected = {(a, b, bits(a, b)) for a in texts for b in texts if a < b and bits(a, b) <= simhash.RADIUS}
     found = simhash.near_fingerprints(spark.createDataFrame([(t,) for t in texts + texts[:3]], "fingerprint string"))
     assert {tuple(r) for r in found.collect()} == expected
     rows = [(k, t, "clash") for k, t in enumerate(texts + texts[:3] + [None])]
