@@ -225,7 +225,9 @@ class ContextTree:
             grams, where = np.unique(rows, return_inverse=True)
             log10 = gram_log10(grams, np.bincount(where, np.maximum(n, 0), len(grams)), short.value)
             wanted = n < 0
-            yield from _batches(block=-1 - n[wanted], gram=rows[wanted], log10=log10[where[wanted]])
+            # seven digits are enough for sums over a text, and shuffled rows compress better with them
+            yield from _batches(block=-1 - n[wanted], gram=rows[wanted],
+                                log10=log10[where[wanted]].astype(np.float32).astype(float))
 
         return _by_ending(every, self.size + asked.count()).mapInArrow(look_up, "block bigint, gram bigint, log10 double")
 
