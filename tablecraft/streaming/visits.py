@@ -120,10 +120,13 @@ def start_audit_mismatches(
 
 
 def _start_report(report: DataFrame, out_root: str, name: str, available_now: bool) -> StreamingQuery:
-    """Keep the small table ``out_root/name`` equal to the running aggregate ``report``."""
+    """Keep the small table ``out_root/name`` equal to the running aggregate ``report``, in the order of its first column.
+
+    Only the finished rows are brought together in one file: each partition of the state is summed up in a task of its own.
+    """
 
     def commit(batch: DataFrame, _: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/{name}")
+        batch.repartition(1).sortWithinPartitions(batch.columns[0]).write.mode("overwrite").parquet(f"{out_root}/{name}")
 
     return _start(report, out_root, name, available_now, "complete", commit)
 

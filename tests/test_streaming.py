@@ -124,3 +124,20 @@ def test_location_status_does_not_depend_on_the_order_of_arrival(spark, scratch)
             if n % 2:  # a restart after every second file
                 start_location_status(spark, StreamSource(f"{base}/in", "*.parquet", 1), f"{base}/out").awaitTermination()
         assert set(map(tuple, location_status(spark, f"{base}/out").collect())) == expected
+
+
+def test_reports_sum_up_each_partition_of_their_state_in_its_own_task(spark, scratch):
+    import datetime as dt
+
+    rows = [(n, "A", "S", dt.datetime(2022, 1, 1 + n % 28, n % 24), 1, 5, 7) for n in range(200)]
+    base = os.path.join(scratch, "report-tasks")
+    spark.createDataFrame(rows, VISITS_SCHEMA).coalesce(1).write.parquet(f"{base}/in")
+    query = start_daily_visits(spark, StreamSource(f"{base}/in", "*.parquet"), f"{base}/out")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds}
+    tasks = [tracker.getStageInfo(s).numCompletedTasks for s in stages]
+    # one stage knows the records, one keeps the sums
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
+    days = [r.visit_date.day for r in spark.read.parquet(f"{base}/out/daily_visits").collect()]
+    assert days == list(range(1, 29))
