@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scan."""
 
 import pytest
 
-from tablecraft.plans import housing, jobs
+from tablecraft.plans import housing, jobs, survey
 from tablecraft.sources.tables import load
 
 PLANNED = [
@@ -47,3 +47,17 @@ def test_reference_checks_are_anti_joins(spark, sf001):
     plan = _plan(jobs.visits_orphan_check(spark, sf001))
     assert plan.count("LeftAnti") == 3
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_steps_of_the_surveyor_bias_shuffle_only_sums_by_surveyor(spark):
+    rows = [(f"L{n % 5}", n % 3, 2, 9) for n in range(15)]
+    shared = survey.shared_places(spark.createDataFrame(rows, "location_id string, assigned_employee_id long, n long, s long")).persist()
+    assert shared.count() == 15
+    values = spark.createDataFrame([(n, n / 2) for n in range(3)], "assigned_employee_id long, p double")
+    pulled = survey.mean_at_places(shared, values)
+    plan = _plan(pulled)
+    # the persisted table's own plan stands in it, too
+    assert plan.count("Exchange hashpartitioning") == _plan(shared).count("Exchange hashpartitioning") + 1
+    assert plan.count("Exchange hashpartitioning(assigned_employee_id") == 1
+    assert {tuple(r) for r in pulled.collect()} == {(n, 5.0) for n in range(3)}
+    shared.unpersist()
