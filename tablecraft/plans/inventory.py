@@ -35,29 +35,27 @@ TABLE_INVENTORY_SQL = " UNION ALL ".join(
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing, blank, padded, distinct and most frequent values of every column of ``tables``.
 
-    Each table is read once: the values of all columns are counted together, and the profile is made from those counts,
-    so a frequent value is summed up before the shuffle.  Lengths and spaces are given for text columns only.
+    Each column is read once, by itself: its values are counted in their own type, and the profile is made from those
+    counts.  So a frequent value is summed up before the shuffle, and a task holds the values of one column at most.
+    Lengths and spaces are given for text columns only.
     """
-    return reduce(DataFrame.unionByName, [_profile(name, table) for name, table in tables.items()])
-
-
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    texts = [f.name for f in table.schema.fields if isinstance(f.dataType, T.StringType)]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in table.columns])
-    counts = table.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(F.count("*").alias("n"))
-    value, text = F.col("value"), F.col("column_name").isin(texts)
-    blank = value.isNotNull() & (F.trim(value) == "")
-    padded = (value != F.trim(value)) & ~blank
-    total = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
-    found = counts.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"), total(value.isNull()).alias("null_count"), F.count("value").alias("distinct_count"),
-        F.coalesce(F.max(F.when(value.isNotNull(), F.col("n"))), F.lit(0)).alias("top_count"),
-        total(blank).alias("blank_count"), total(padded).alias("padded_count"),
-        F.min(F.length(value)).alias("min_length"), F.max(F.length(value)).alias("max_length"))
-    # a table without rows has its columns, too
-    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
-    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "distinct_count", "top_count")]
-    spaces = [F.when(text, F.coalesce(c, F.lit(0))).alias(c) for c in ("blank_count", "padded_count")]
-    lengths = [F.when(text, F.col(c)).alias(c) for c in ("min_length", "max_length")]
-    return columns.join(F.broadcast(found), "column_name", "left").select(
-        F.lit(name).alias("table_name"), "column_name", *numbers, *spaces, *lengths)
+    return reduce(DataFrame.unionByName, [_profile(name, table, f) for name, table in tables.items() for f in table.schema.fields])
+
+
+def _profile(name: str, table: DataFrame, field: T.StructField) -> DataFrame:
+    value = F.col("value")
+    # as text, since grouping takes 0.0 and -0.0 for one value
+    own = F.col(f"`{field.name}`").cast("string") if isinstance(field.dataType, T.FractionalType) else F.col(f"`{field.name}`")
+    counts = table.select(own.alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n")).otherwise(0)), F.lit(0))
+    texts = {"blank_count": F.lit(None).cast("long"), "padded_count": F.lit(None).cast("long"),
+             "min_length": F.lit(None).cast("int"), "max_length": F.lit(None).cast("int")}
+    if isinstance(field.dataType, T.StringType):
+        blank = value.isNotNull() & (F.trim(value) == "")
+        texts = {"blank_count": total(blank), "padded_count": total((value != F.trim(value)) & ~blank),
+                 "min_length": F.min(F.length(value)), "max_length": F.max(F.length(value))}
+    found = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), total(value.isNull()).alias("null_count"),
+        F.count("value").alias("distinct_count"), F.coalesce(F.max(F.when(value.isNotNull(), F.col("n"))), F.lit(0)).alias("top_count"),
+        *[column.alias(c) for c, column in texts.items()])
+    return found.select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), *found.columns)

@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scan."""
 
 import pytest
 
-from tablecraft.plans import housing, jobs, survey
+from tablecraft.plans import housing, inventory, jobs, survey
 from tablecraft.sources.tables import load
 
 PLANNED = [
@@ -61,3 +61,13 @@ def test_steps_of_the_surveyor_bias_shuffle_only_sums_by_surveyor(spark):
     assert plan.count("Exchange hashpartitioning(assigned_employee_id") == 1
     assert {tuple(r) for r in pulled.collect()} == {(n, 5.0) for n in range(3)}
     shared.unpersist()
+
+
+def test_column_profile_counts_each_column_by_itself(spark):
+    rows = [(1, 0.0, " a"), (1, -0.0, "  "), (2, None, None), (None, 0.0, "bc")]
+    found = inventory.column_profile({"t": spark.createDataFrame(rows, "id long, size double, name string")})
+    plan = _plan(found)
+    assert "Generate" not in plan and plan.count("Scan") == 3
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        ("id", 4, 1, 2, 2, None, None, None, None), ("size", 4, 1, 2, 2, None, None, None, None),
+        ("name", 4, 1, 3, 1, 1, 1, 2, 2)}
