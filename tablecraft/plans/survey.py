@@ -21,13 +21,15 @@ def survey_clean(
     """(visits with their place and source, visits whose references are broken, with ``broken_references``).
 
     Each visit is taken once.  Labels lose outer spaces, source types are written in one way, and a missing location
-    type follows from the town.
+    type follows from the town.  The joined visits are stored once, and both results are read from there.
     """
-    found = {"location_id": location, "source_id": water_source, "assigned_employee_id": employee.select("assigned_employee_id")}
+    found = {"location_id": location, "source_id": water_source,
+             "assigned_employee_id": broadcast_if_small(employee.select("assigned_employee_id"))}
     joined = visits.distinct()
     for key, table in found.items():
         joined = joined.join(table.withColumn(f"_has_{key}", F.lit(True)), key, "left")
-    checked = joined.withColumn("broken_references", broken_rules({key: F.col(f"_has_{key}").isNull() for key in found}))
+    broken = broken_rules({key: F.col(f"_has_{key}").isNull() for key in found}).alias("broken_references")
+    checked = stored(joined.select(*CLEAN_VISIT_COLUMNS, broken), "checked-visits")
     town = F.trim("town_name")
     clean = checked.where(F.size("broken_references") == 0).select(
         *visits.columns, F.trim("province_name").alias("province_name"), town.alias("town_name"),

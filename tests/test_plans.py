@@ -71,3 +71,11 @@ def test_column_profile_counts_each_column_by_itself(spark):
     assert {tuple(r)[1:] for r in found.collect()} == {
         ("id", 4, 1, 2, 2, None, None, None, None), ("size", 4, 1, 2, 2, None, None, None, None),
         ("name", 4, 1, 3, 1, 1, 1, 2, 2)}
+
+
+def test_clean_visits_and_quarantine_come_from_one_join(spark, sf001):
+    tables = [load(spark, sf001, t) for t in ("visits", "location", "water_source", "employee")]
+    clean, broken = survey.survey_clean(*tables)
+    for part in (clean, broken):
+        assert "Join" not in _plan(part) and part.count() > 0
+    assert clean.count() + broken.count() == tables[0].distinct().count()
